@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas as S
 from quotelake.functions.spread import spread_pct as spread_expr
+from quotelake.functions import json_codec as jc
 from quotelake.operators import aggregates as agg
+from quotelake.operators import audits as aud
 from quotelake.operators import cleaning as clean
 from quotelake.operators import ingest as ing
+from quotelake.operators import export as exp
 from quotelake.operators import quality as qual
+from quotelake.operators import topics as tp
 from quotelake.plans import layers
 from quotelake.session import read_table, work_dir
+from quotelake.sources import lake
 from quotelake.sources import quote_files as qf
 from quotelake.sources.tables import overwrite_table, read_parquet
 
@@ -252,3 +257,145 @@ def quarantine_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per registered file: header text, verdict and data line count."""
     return qual.file_header_check(*_files(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- export
+
+EXTRACT_AFTER = "2024-03-01 00:00:00"
+EXTRACT_BEFORE = "2024-03-08 00:00:00"
+
+
+def incremental_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows stamped strictly inside the extract window, oldest first."""
+    return exp.incremental_extract(_bronze(spark, tables_dir), EXTRACT_AFTER, EXTRACT_BEFORE)
+
+
+def _written_gold(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    path = f"{work_dir(spark, name)}/gold"
+    layers.run_gold(spark, _silver(spark, tables_dir), path)
+    return read_parquet(spark, path)
+
+
+def snapshot_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two polls of the stored gold table, each a full copy tagged with its snapshot id."""
+    return exp.snapshot_polls(_written_gold(spark, tables_dir, "snapshot_extract"), [1, 2])
+
+
+def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bronze row as a schemaless JSON record value."""
+    return jc.json_encode(_bronze(spark, tables_dir))
+
+
+def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows as records on the topic of their class."""
+    return exp.topic_publish(_bronze(spark, tables_dir))
+
+
+def bronze_incremental_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records for the bronze rows of the extract window, oldest first."""
+    return exp.bronze_incremental_export(_bronze(spark, tables_dir), EXTRACT_AFTER, EXTRACT_BEFORE)
+
+
+def gold_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two polls of the written gold table published to the gold topics."""
+    return exp.gold_snapshot_export(_written_gold(spark, tables_dir, "gold_snapshot_export"), [1, 2])
+
+
+def resumable_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows a strict time-mark export sends when bronze is polled after every load."""
+    return exp.resumable_extract_rows(_bronze(spark, tables_dir))
+
+
+def extract_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load, the rows a strict time-mark export never sends."""
+    return exp.extract_loss_audit(_bronze(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- topics and lake
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "topic_records")
+
+
+def topic_record_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per (topic, partition, offset)."""
+    return tp.topic_record_dedup(_records(spark, tables_dir))
+
+
+def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed fields of the bronze records."""
+    return tp.json_decode(_records(spark, tables_dir))
+
+
+def sink_schema_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze PRE records checked against the declared schema."""
+    return tp.sink_schema_compat(_records(spark, tables_dir))
+
+
+def topic_schema_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types the record values carry, per topic."""
+    return tp.topic_schema_infer(_records(spark, tables_dir))
+
+
+def gold_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserts, updates and deletes between consecutive gold snapshots."""
+    return tp.gold_change_feed(_records(spark, tables_dir))
+
+
+def gold_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current gold table rebuilt from the gold topics."""
+    return tp.gold_latest_snapshot(_records(spark, tables_dir))
+
+
+def sink_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records each sink copies after restarting from its committed position."""
+    return tp.sink_resume(_records(spark, tables_dir), read_table(spark, tables_dir, "offset_commits"))
+
+
+def sink_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed position, end offset and backlog per sink partition."""
+    return tp.sink_lag(_records(spark, tables_dir), read_table(spark, tables_dir, "offset_commits"))
+
+
+def lake_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows against exported bronze records per class and day."""
+    return tp.lake_reconcile(_bronze(spark, tables_dir), _records(spark, tables_dir))
+
+
+def _lake_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    recs = tp.topic_record_dedup(_records(spark, tables_dir))
+    return recs.where(F.col("value").isNotNull()).select("topic", "value")
+
+
+def json_lake_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record values written as JSON lines, one directory per topic, read back."""
+    root = f"{work_dir(spark, 'json_lake_sink')}/lake"
+    lake.write_json_lake(_lake_records(spark, tables_dir), root)
+    return lake.read_json_lake(spark, root)
+
+
+def file_rollover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record values written as JSON lines, at most two records per file, read back."""
+    root = f"{work_dir(spark, 'file_rollover')}/lake"
+    lake.write_json_lake(_lake_records(spark, tables_dir), root, max_records_per_file=2)
+    return lake.read_json_lake(spark, root)
+
+
+def partitioned_lake_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold written as JSON by date and class directories, read back."""
+    root = f"{work_dir(spark, 'partitioned_lake_sink')}/gold_lake"
+    lake.write_partitioned_lake(_gold(spark, tables_dir), root)
+    return lake.read_partitioned_lake(spark, root, S.GOLD_SCHEMA)
+
+
+# ---------------------------------------------------------------- audits
+
+def late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing delays of quote files per run day."""
+    return aud.late_row_audit(read_table(spark, tables_dir, "quote_files"))
+
+
+def stamp_overflow_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose simulated stamps pass midnight or the run time."""
+    files, lines = _files(spark, tables_dir)
+    return aud.stamp_overflow_audit(ing.stamp_sequence_time(layers.wanted_rows(files, lines)))

@@ -219,3 +219,237 @@ FILE_HEADER_CHECK_SQL = _with(FILE_LINES_CTE) + """
 SELECT i.file_id, i.header, i.header_ok, coalesce(c.n, 0) AS n_data_lines
 FROM finfo i LEFT JOIN (SELECT file_id, count(*) AS n FROM quote_lines WHERE line_no > 1 GROUP BY file_id) c
 USING (file_id)"""
+
+
+# ---------------------------------------------------------------- export
+
+def _jnum(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN '\"NaN\"'::JSON ELSE to_json({c}) END"
+
+
+def _jdays(c: str) -> str:
+    return f"to_json(CAST({c} - DATE '1970-01-01' AS BIGINT))"
+
+
+def _jmillis(c: str) -> str:
+    return f"to_json(CAST(floor(epoch_us({c}) / 1000) AS BIGINT))"
+
+
+_BRONZE_JSON = (
+    "json_object('load_id', load_id, "
+    + ", ".join(f"'{m}', {_jnum(m)}" for m in _M)
+    + f", 'bond_class', bond_class, 'updated_at', {_jmillis('updated_at')}, "
+    f"'maturity_date', {_jdays('maturity_date')}, 'quote_date', {_jdays('quote_date')})"
+)
+
+_WINDOW = "updated_at > TIMESTAMP '2024-03-01 00:00:00' AND updated_at < TIMESTAMP '2024-03-08 00:00:00'"
+
+_BRONZE_TOPIC = (
+    "CASE upper(trim(bond_class)) WHEN 'IPCA' THEN 'quotes.bronze.ipca' "
+    "WHEN 'PRE-FIXADOS' THEN 'quotes.bronze.pre' END"
+)
+
+INCREMENTAL_EXTRACT_SQL = f"SELECT * FROM bronze_quotes WHERE {_WINDOW} ORDER BY updated_at"
+
+SNAPSHOT_EXTRACT_SQL = _with(SILVER_CTE, GOLD_CTE) + (
+    "SELECT CAST(1 AS BIGINT) AS snapshot_id, * FROM gold UNION ALL SELECT CAST(2 AS BIGINT), * FROM gold"
+)
+
+JSON_ENCODE_SQL = f"SELECT CAST(NULL AS VARCHAR) AS key, CAST({_BRONZE_JSON} AS VARCHAR) AS value FROM bronze_quotes"
+
+TOPIC_PUBLISH_SQL = f"""SELECT topic, key, value FROM (
+  SELECT {_BRONZE_TOPIC} AS topic, CAST(NULL AS VARCHAR) AS key, CAST({_BRONZE_JSON} AS VARCHAR) AS value
+  FROM bronze_quotes) t WHERE topic IS NOT NULL"""
+
+BRONZE_INCREMENTAL_EXPORT_SQL = f"""SELECT topic, key, value FROM (
+  SELECT {_BRONZE_TOPIC} AS topic, CAST(NULL AS VARCHAR) AS key, CAST({_BRONZE_JSON} AS VARCHAR) AS value
+  FROM bronze_quotes WHERE {_WINDOW}) t WHERE topic IS NOT NULL"""
+
+_GOLD_JSON = (
+    f"json_object('base_date', {_jdays('base_date')}, 'bond_class', bond_class, 'n_records', n_records, "
+    + ", ".join(f"'avg_{m}', avg_{m}" for m in _M)
+    + ", 'avg_spread_pct', avg_spread_pct)"
+)
+
+GOLD_SNAPSHOT_EXPORT_SQL = _with(SILVER_CTE, GOLD_CTE) + f"""SELECT topic, snapshot_id, key, value FROM (
+  SELECT CASE bond_class WHEN 'IPCA' THEN 'quotes.gold.ipca' WHEN 'PRE-FIXADOS' THEN 'quotes.gold.pre' END AS topic,
+         s.snapshot_id, CAST(NULL AS VARCHAR) AS key, CAST({_GOLD_JSON} AS VARCHAR) AS value
+  FROM gold, (SELECT CAST(1 AS BIGINT) AS snapshot_id UNION ALL SELECT CAST(2 AS BIGINT)) s) t
+WHERE topic IS NOT NULL"""
+
+_MARKS_CTE = """per_load AS (SELECT load_id, max(updated_at) AS mx FROM bronze_quotes GROUP BY load_id),
+marks AS (
+  SELECT load_id, max(mx) OVER (ORDER BY load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+  FROM per_load
+)"""
+
+RESUMABLE_EXTRACT_SQL = _with(_MARKS_CTE) + """SELECT b.* FROM bronze_quotes b JOIN marks m ON b.load_id = m.load_id
+WHERE b.updated_at IS NOT NULL AND (m.mark IS NULL OR b.updated_at > m.mark)"""
+
+EXTRACT_LOSS_AUDIT_SQL = _with(_MARKS_CTE) + """SELECT b.load_id, count(*) AS n_rows,
+  count(*) FILTER (WHERE b.updated_at IS NOT NULL AND b.updated_at <= m.mark) AS n_missed,
+  count(*) FILTER (WHERE b.updated_at IS NULL) AS n_null_stamp
+FROM bronze_quotes b JOIN marks m ON b.load_id = m.load_id GROUP BY b.load_id"""
+
+
+# ---------------------------------------------------------------- topics
+
+_RECS_CTE = """recs AS (SELECT DISTINCT * FROM topic_records),
+objs AS (
+  SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS v FROM recs
+)"""
+
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'HUGEINT', 'UHUGEINT', 'DOUBLE')"
+_INTEGER_TYPES = "('BIGINT', 'UBIGINT', 'HUGEINT', 'UHUGEINT')"
+
+
+def _jt(f: str) -> str:
+    return f"json_type(v, '$.\"{f}\"')"
+
+
+def _jget(f: str, kind: str) -> str:
+    raw = f"json_extract(v, '$.\"{f}\"')"
+    if kind == "number":
+        return f"CASE WHEN {_jt(f)} IN {_NUMBER_TYPES} THEN CAST({raw} AS DOUBLE) END"
+    if kind == "string":
+        return f"CASE WHEN {_jt(f)} = 'VARCHAR' THEN json_extract_string(v, '$.\"{f}\"') END"
+    if kind == "integer":
+        return f"CASE WHEN {_jt(f)} IN {_INTEGER_TYPES} THEN CAST({raw} AS BIGINT) END"
+    if kind == "millis":
+        return f"CASE WHEN {_jt(f)} IN {_INTEGER_TYPES} THEN epoch_ms(CAST({raw} AS BIGINT)) END"
+    if kind == "days":
+        return f"CASE WHEN {_jt(f)} IN {_INTEGER_TYPES} THEN DATE '1970-01-01' + CAST({raw} AS INTEGER) END"
+    raise ValueError(kind)
+
+
+def _jconforms(f: str, kind: str) -> str:
+    types = {"number": _NUMBER_TYPES, "string": "('VARCHAR')", "integer": _INTEGER_TYPES}[kind]
+    return f"({_jt(f)} IS NULL OR {_jt(f)} = 'NULL' OR {_jt(f)} IN {types})"
+
+
+_BRONZE_DECODE = [(m, "number") for m in _M] + [("bond_class", "string"), ("updated_at", "millis"),
+                                                ("maturity_date", "days"), ("quote_date", "days")]
+_DECLARED = [(m, "number") for m in _M] + [("bond_class", "string"), ("updated_at", "integer")]
+_GOLD_DECODE = [("base_date", "days"), ("bond_class", "string"), ("n_records", "integer")] + [
+    (f"avg_{m}", "number") for m in _M] + [("avg_spread_pct", "number")]
+
+TOPIC_RECORD_DEDUP_SQL = "SELECT DISTINCT * FROM topic_records"
+
+JSON_DECODE_SQL = _with(_RECS_CTE) + "SELECT topic, partition, \"offset\", " + ", ".join(
+    f"{_jget(f, k)} AS {f}" for f, k in _BRONZE_DECODE
+) + " FROM objs WHERE topic IN ('quotes.bronze.ipca', 'quotes.bronze.pre')"
+
+SINK_SCHEMA_COMPAT_SQL = _with(_RECS_CTE) + f"""SELECT partition, "offset", accepted, """ + ", ".join(
+    f"CASE WHEN accepted THEN {_jget(f, 'millis' if f == 'updated_at' else k)} END AS {f}" for f, k in _DECLARED
+) + f""" FROM (SELECT *, coalesce(v IS NOT NULL AND {' AND '.join(_jconforms(f, k) for f, k in _DECLARED)}, false)
+  AS accepted FROM objs WHERE topic = 'quotes.bronze.pre') a"""
+
+TOPIC_SCHEMA_INFER_SQL = _with(_RECS_CTE) + """SELECT topic, field_name, CASE t
+    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+  count(*) AS n_records
+FROM (SELECT topic, k AS field_name, json_type(v, '$."' || k || '"') AS t
+      FROM (SELECT topic, v, unnest(json_keys(v)) AS k FROM objs WHERE v IS NOT NULL) e) x
+GROUP BY ALL"""
+
+_GOLD_RECS_CTE = _RECS_CTE + """,
+gold_recs AS (
+  SELECT topic, partition, "offset", published_at, value, """ + ", ".join(
+    f"{_jget(f, k)} AS {f}" for f, k in _GOLD_DECODE
+) + """ FROM objs WHERE topic IN ('quotes.gold.ipca', 'quotes.gold.pre')
+),
+gold_ok AS (SELECT * FROM gold_recs WHERE base_date IS NOT NULL AND bond_class IS NOT NULL)"""
+
+_GOLD_FIELDS = ", ".join(f for f, _ in _GOLD_DECODE[2:])
+
+GOLD_LATEST_SNAPSHOT_SQL = _with(_GOLD_RECS_CTE) + f"""SELECT base_date, bond_class, {_GOLD_FIELDS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY base_date, bond_class
+                               ORDER BY published_at DESC, partition DESC, "offset" DESC) AS rn
+  FROM gold_ok) r WHERE rn = 1"""
+
+GOLD_CHANGE_FEED_SQL = _with(_GOLD_RECS_CTE) + f""",
+snap_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, partition, published_at, base_date, bond_class
+                                 ORDER BY "offset" DESC) AS rn FROM gold_ok) x WHERE rn = 1
+),
+snaps AS (SELECT DISTINCT topic, partition, published_at FROM snap_rows),
+chain AS (
+  SELECT topic, partition, published_at,
+         lag(published_at) OVER (PARTITION BY topic, partition ORDER BY published_at) AS prev_at
+  FROM snaps
+),
+cur AS (SELECT s.*, c.prev_at FROM snap_rows s JOIN chain c USING (topic, partition, published_at)),
+prev AS (
+  SELECT c.published_at AS at, s.* FROM snap_rows s JOIN chain c
+    ON s.topic = c.topic AND s.partition = c.partition AND s.published_at = c.prev_at
+)
+SELECT coalesce(cur.topic, prev.topic) AS topic, coalesce(cur.partition, prev.partition) AS partition,
+       coalesce(cur.published_at, prev.at) AS published_at,
+       coalesce(cur.base_date, prev.base_date) AS base_date, coalesce(cur.bond_class, prev.bond_class) AS bond_class,
+       CASE WHEN prev.topic IS NULL THEN 'insert' WHEN cur.topic IS NULL THEN 'delete' ELSE 'update' END AS change,
+       cur.value AS value
+FROM cur FULL OUTER JOIN prev
+  ON cur.topic = prev.topic AND cur.partition = prev.partition AND cur.published_at = prev.at
+ AND cur.base_date = prev.base_date AND cur.bond_class = prev.bond_class
+WHERE prev.topic IS NULL OR cur.topic IS NULL OR NOT (""" + " AND ".join(
+    f"cur.{f} IS NOT DISTINCT FROM prev.{f}" for f, _ in _GOLD_DECODE[2:]
+) + ")"
+
+_POSITIONS_CTE = """positions AS (
+  SELECT sink_name, topic, partition, arg_max(next_offset, (committed_at, next_offset)) AS position
+  FROM offset_commits GROUP BY ALL
+)"""
+
+SINK_RESUME_SQL = _with(_POSITIONS_CTE, "recs AS (SELECT DISTINCT * FROM topic_records)") + """
+SELECT p.sink_name, r.topic, r.partition, r."offset", r.value
+FROM recs r JOIN positions p ON r.topic = p.topic AND r.partition = p.partition
+WHERE r."offset" >= p.position AND r.value IS NOT NULL"""
+
+SINK_LAG_SQL = _with(_POSITIONS_CTE, 'offs AS (SELECT DISTINCT topic, partition, "offset" FROM topic_records)') + """
+SELECT p.sink_name, p.topic, p.partition, p.position,
+  coalesce((SELECT max(o."offset") + 1 FROM offs o WHERE o.topic = p.topic AND o.partition = p.partition), 0)
+    AS end_offset,
+  (SELECT count(*) FROM offs o WHERE o.topic = p.topic AND o.partition = p.partition AND o."offset" >= p.position)
+    AS n_behind
+FROM positions p"""
+
+LAKE_RECONCILE_SQL = _with(_RECS_CTE) + f""",
+src AS (
+  SELECT upper(trim(bond_class)) AS bond_class, CAST(updated_at AS DATE) AS day, count(*) AS n_source
+  FROM bronze_quotes WHERE updated_at IS NOT NULL AND upper(trim(bond_class)) IN ('IPCA', 'PRE-FIXADOS')
+  GROUP BY ALL
+),
+tp AS (
+  SELECT CASE topic WHEN 'quotes.bronze.ipca' THEN 'IPCA' ELSE 'PRE-FIXADOS' END AS bond_class,
+         CAST({_jget('updated_at', 'millis')} AS DATE) AS day, count(*) AS n_topic
+  FROM objs WHERE topic IN ('quotes.bronze.ipca', 'quotes.bronze.pre') AND {_jget('updated_at', 'millis')} IS NOT NULL
+  GROUP BY ALL
+)
+SELECT coalesce(s.bond_class, t.bond_class) AS bond_class, coalesce(s.day, t.day) AS day,
+       coalesce(n_source, 0) AS n_source, coalesce(n_topic, 0) AS n_topic,
+       coalesce(n_source, 0) - coalesce(n_topic, 0) AS n_diff
+FROM src s FULL OUTER JOIN tp t ON s.bond_class = t.bond_class AND s.day = t.day"""
+
+JSON_LAKE_SINK_SQL = "SELECT topic, value FROM (SELECT DISTINCT * FROM topic_records) r WHERE value IS NOT NULL"
+
+FILE_ROLLOVER_SQL = JSON_LAKE_SINK_SQL
+
+PARTITIONED_LAKE_SINK_SQL = _with(SILVER_CTE, GOLD_CTE) + "SELECT * FROM gold"
+
+LATE_ROW_AUDIT_SQL = """SELECT CAST(run_at AS DATE) AS run_day, count(*) AS n_files,
+  count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(run_at) > 600000000) AS n_late,
+  count(*) FILTER (WHERE landed_at IS NULL) AS n_unknown,
+  CAST(floor(max(epoch_us(landed_at) - epoch_us(run_at)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM (SELECT DISTINCT * FROM quote_files) f GROUP BY ALL"""
+
+STAMP_OVERFLOW_AUDIT_SQL = _with(FILE_LINES_CTE) + """SELECT file_id, bond_class, count(*) AS n_rows,
+  count(*) FILTER (WHERE CAST(seq_at AS DATE) > CAST(run_at - INTERVAL 1 HOUR AS DATE)) AS n_next_day,
+  count(*) FILTER (WHERE seq_at > run_at) AS n_future
+FROM stamped GROUP BY ALL"""
+
+# Queries whose value column holds JSON text: compare the parsed objects.
+JSON_VALUED = {
+    "json_encode", "topic_publish", "bronze_incremental_export", "gold_snapshot_export", "gold_change_feed",
+    "json_lake_sink", "file_rollover",
+}

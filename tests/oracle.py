@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -78,9 +79,45 @@ def compare_rows(got: list[tuple], want: list[tuple], ordered: bool = False, rel
         assert len(g) == len(w) and all(_same(x, y, rel) for x, y in zip(g, w)), (g, w)
 
 
-def assert_same(df, tables_dir: str, sql: str, ordered: bool = False, rel: float = 1e-9) -> None:
-    """Equal as multisets (or lists when ``ordered``); floats within a relative tolerance."""
+def _canon(x):
+    if isinstance(x, bool) or x is None or isinstance(x, str):
+        return x
+    if isinstance(x, (int, float)):
+        return float(f"{float(x):.12g}")
+    if isinstance(x, dict):
+        return {k: _canon(v) for k, v in x.items()}
+    if isinstance(x, list):
+        return [_canon(v) for v in x]
+    return x
+
+
+def canonical_json(v):
+    """JSON text as a canonical string: sorted keys, numbers to 12 significant digits."""
+    if v is None:
+        return None
+    try:
+        obj = json.loads(v)
+    except ValueError:
+        return "invalid:" + v
+    return json.dumps(_canon(obj), sort_keys=True)
+
+
+def _parse_json_cols(rows: list[tuple], cols: list[str], json_cols: set[str]) -> list[tuple]:
+    idx = [i for i, c in enumerate(cols) if c in json_cols]
+    return [tuple(canonical_json(v) if i in idx else v for i, v in enumerate(r)) for r in rows]
+
+
+def assert_same(df, tables_dir: str, sql: str, ordered: bool = False, rel: float = 1e-9,
+                json_cols: set[str] | None = None) -> None:
+    """Equal as multisets (or lists when ``ordered``); floats within a relative tolerance.
+
+    Columns in ``json_cols`` hold JSON text and are compared as parsed objects.
+    """
     cols, got = spark_rows(df)
     expected_pdf = duck(tables_dir, sql)
     assert list(expected_pdf.columns) == cols, (list(expected_pdf.columns), cols)
-    compare_rows(got, rows_of(expected_pdf, cols), ordered, rel)
+    want = rows_of(expected_pdf, cols)
+    if json_cols:
+        got = _parse_json_cols(got, cols, json_cols)
+        want = _parse_json_cols(want, cols, json_cols)
+    compare_rows(got, want, ordered, rel)
