@@ -23,7 +23,7 @@ from quotelake.operators import export as exp
 from quotelake.operators import quality as qual
 from quotelake.operators import topics as tp
 from quotelake.plans import layers
-from quotelake.session import read_table, work_dir
+from quotelake.session import read_table, table_path, work_dir
 from quotelake.sources import lake
 from quotelake.sources import quote_files as qf
 from quotelake.sources.tables import overwrite_table, read_parquet
@@ -399,3 +399,51 @@ def stamp_overflow_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose simulated stamps pass midnight or the run time."""
     files, lines = _files(spark, tables_dir)
     return aud.stamp_overflow_audit(ing.stamp_sequence_time(layers.wanted_rows(files, lines)))
+
+
+# ---------------------------------------------------------------- streams
+
+def topic_subscribe(spark: SparkSession, tables_dir: str, topic: str = "quotes.bronze.pre") -> DataFrame:
+    """One topic consumed as a checkpointed stream; a restart with no new input adds nothing."""
+    from quotelake.streaming import topics as st
+
+    base = work_dir(spark, "topic_subscribe")
+    source = table_path(tables_dir, "topic_records")
+    for _ in range(2):
+        st.run_subscription(spark, source, topic, f"{base}/out", f"{base}/checkpoint")
+    return read_parquet(spark, f"{base}/out", S.TOPIC_RECORD_SCHEMA)
+
+
+def topic_lake_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four topics streamed into the JSON lake (at most two records per file), read back."""
+    from quotelake.streaming import topics as st
+
+    base = work_dir(spark, "topic_lake_sink")
+    source = table_path(tables_dir, "topic_records")
+    topics = list(S.BRONZE_TOPIC_BY_CLASS.values()) + list(S.GOLD_TOPIC_BY_CLASS.values())
+    for _ in range(2):
+        st.run_topic_lake_sink(spark, source, topics, f"{base}/lake", f"{base}/rejects", f"{base}/checkpoint")
+    return st.read_lake_topics(spark, f"{base}/lake")
+
+
+def streaming_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quote lines ingested into bronze as a stream, file by file; a restart adds nothing."""
+    from quotelake.streaming import ingest as si
+
+    base = work_dir(spark, "streaming_bronze_ingest")
+    files = read_table(spark, tables_dir, "quote_files")
+    source = table_path(tables_dir, "quote_lines")
+    for _ in range(2):
+        si.run_streaming_bronze_ingest(spark, source, files, f"{base}/bronze", f"{base}/state")
+    return si.read_bronze_loads(spark, f"{base}/bronze").select(*S.BRONZE_COLUMNS)
+
+
+def streaming_gold_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold kept current from bronze read as a stream; a restart changes nothing."""
+    from quotelake.streaming import gold as sg
+
+    base = work_dir(spark, "streaming_gold_daily")
+    source = table_path(tables_dir, "bronze_quotes")
+    for _ in range(2):
+        sg.run_streaming_gold(spark, source, f"{base}/gold", f"{base}/state")
+    return layers.read_gold(spark, f"{base}/gold")

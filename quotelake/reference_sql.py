@@ -451,5 +451,13 @@ FROM stamped GROUP BY ALL"""
 # Queries whose value column holds JSON text: compare the parsed objects.
 JSON_VALUED = {
     "json_encode", "topic_publish", "bronze_incremental_export", "gold_snapshot_export", "gold_change_feed",
-    "json_lake_sink", "file_rollover",
+    "json_lake_sink", "file_rollover", "topic_lake_sink",
 }
+
+TOPIC_SUBSCRIBE_SQL = "SELECT DISTINCT * FROM topic_records WHERE topic = 'quotes.bronze.pre'"
+
+TOPIC_LAKE_SINK_SQL = _with(_RECS_CTE) + "SELECT topic, value FROM objs WHERE v IS NOT NULL"
+
+STREAMING_BRONZE_INGEST_SQL = BRONZE_INGEST_SQL
+
+STREAMING_GOLD_DAILY_SQL = GOLD_DAILY_METRICS_SQL
