@@ -52,8 +52,9 @@ def schema_validate(files: DataFrame, lines: DataFrame, expected_header: str = E
     )
 
 
-def rejection_reason(header_ok: Column = F.col("header_ok")) -> Column:
+def rejection_reason(header_ok: Column | None = None) -> Column:
     """The first reason a line is invalid: header, field_count, unparsable or missing; null if valid."""
+    header_ok = F.col("header_ok") if header_ok is None else header_ok
     unparsable = F.lit(False)
     for i, name in enumerate(FILE_COLUMNS):
         if name in DATE_FIELDS or name in MEASURES:

@@ -1,8 +1,10 @@
 """Table stores for the layers: Parquet folders by default, JDBC as an alternative.
 
-Bronze is append-only and laid out by ``load_id``: each load writes one
-partition, and rewriting the same load replaces just that partition, so a
-retried load never adds its rows twice.  Silver and gold are replaced as a
+Bronze is append-only and laid out by ``append_id``: each append job writes
+one partition, and rerunning the same append replaces just that partition,
+so a retried load never adds its rows twice.  The partition count grows
+with the number of append jobs, not with the data; ``load_id`` stays an
+ordinary column.  Silver and gold are replaced as a
 whole (or, for gold, date by date).
 """
 
@@ -21,17 +23,20 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def write_load(df: DataFrame, path: str, load_id: int) -> None:
-    """Append one load to a bronze table laid out by ``load_id``.
+def write_load(df: DataFrame, path: str, load_id: int, append_id: int | None = None) -> None:
+    """Append one load to a bronze table laid out by ``append_id``.
 
-    Dynamic partition overwrite touches only this load's partition: the
-    first write appends it, a retry of the same load replaces it.
+    Rows without a ``load_id`` column get ``load_id``.  Dynamic partition
+    overwrite touches only this append's partition: the first write appends
+    it, a retry of the same append replaces it.
     """
+    if "load_id" not in df.columns:
+        df = df.withColumn("load_id", F.lit(load_id).cast("long"))
     (
-        df.withColumn("load_id", F.lit(load_id).cast("long"))
+        df.withColumn("append_id", F.lit(load_id if append_id is None else append_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
+        .partitionBy("append_id")
         .parquet(path)
     )
 
