@@ -13,14 +13,17 @@ import pandas as pd
 TABLES = ["quote_files", "quote_lines", "bronze_quotes", "topic_records", "offset_commits"]
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Columns and rows (Python values, NULL as None) of DuckDB SQL over the table folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
 
 
 def _norm(v):
@@ -66,8 +69,7 @@ def _same(a, b, rel: float) -> bool:
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    pdf = pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns)
-    return df.columns, rows_of(pdf, df.columns)
+    return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
 def compare_rows(got: list[tuple], want: list[tuple], ordered: bool = False, rel: float = 1e-9) -> None:
@@ -114,9 +116,8 @@ def assert_same(df, tables_dir: str, sql: str, ordered: bool = False, rel: float
     Columns in ``json_cols`` hold JSON text and are compared as parsed objects.
     """
     cols, got = spark_rows(df)
-    expected_pdf = duck(tables_dir, sql)
-    assert list(expected_pdf.columns) == cols, (list(expected_pdf.columns), cols)
-    want = rows_of(expected_pdf, cols)
+    want_cols, want = duck(tables_dir, sql)
+    assert want_cols == cols, (want_cols, cols)
     if json_cols:
         got = _parse_json_cols(got, cols, json_cols)
         want = _parse_json_cols(want, cols, json_cols)
