@@ -23,7 +23,7 @@ from quotelake.operators import export as exp
 from quotelake.operators import quality as qual
 from quotelake.operators import topics as tp
 from quotelake.plans import layers
-from quotelake.session import read_table, table_path, work_dir
+from quotelake.session import read_table, spread_small_input, table_path, work_dir
 from quotelake.sources import lake
 from quotelake.sources import quote_files as qf
 from quotelake.sources.tables import overwrite_table, read_parquet
@@ -34,7 +34,8 @@ def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables_dir, "quote_files"), read_table(spark, tables_dir, "quote_lines")
+    lines = spread_small_input(read_table(spark, tables_dir, "quote_lines"))
+    return read_table(spark, tables_dir, "quote_files"), lines
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,7 +315,7 @@ def extract_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- topics and lake
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_records")
+    return spread_small_input(read_table(spark, tables_dir, "topic_records"))
 
 
 def topic_record_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.parsing import has_field_count, is_dayfirst_date, is_decimal_comma
 from quotelake.schemas import DATE_FIELDS, EXPECTED_HEADER, FILE_COLUMNS, MEASURES
-from quotelake.sources.quote_files import file_headers, file_lines, registered_files, well_formed_lines
+from quotelake.sources.quote_files import file_headers, file_lines, registered_files, split_lines, well_formed_lines
 
 
 def file_header_check(files: DataFrame, lines: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
@@ -52,9 +52,8 @@ def schema_validate(files: DataFrame, lines: DataFrame, expected_header: str = E
     )
 
 
-def rejection_reason(header_ok: Column | None = None) -> Column:
-    """The first reason a line is invalid: header, field_count, unparsable or missing; null if valid."""
-    header_ok = F.col("header_ok") if header_ok is None else header_ok
+def line_reason() -> Column:
+    """The first line-level reason a split line is invalid: field_count, unparsable or missing."""
     unparsable = F.lit(False)
     for i, name in enumerate(FILE_COLUMNS):
         if name in DATE_FIELDS or name in MEASURES:
@@ -62,17 +61,19 @@ def rejection_reason(header_ok: Column | None = None) -> Column:
     missing = F.lit(False)
     for i, _ in enumerate(FILE_COLUMNS):
         missing = missing | (_field(i) == "")
-    return (
-        F.when(~header_ok, "header")
-        .when(~has_field_count("fields"), "field_count")
-        .when(unparsable, "unparsable")
-        .when(missing, "missing")
-    )
+    return F.when(~has_field_count("fields"), "field_count").when(unparsable, "unparsable").when(missing, "missing")
 
 
 def classify_lines(files: DataFrame, lines: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
-    """Every data line of a registered file with its rejection reason (null when valid)."""
-    return file_lines(files, lines, expected_header).withColumn("reason", rejection_reason())
+    """Every data line of a registered file with its rejection reason (null when valid).
+
+    A wrong header outranks every line-level reason.  The line-level reason
+    is computed before the join with the (small) file table.
+    """
+    checked = split_lines(lines).withColumn("line_reason", line_reason())
+    joined = file_lines(files, lines, expected_header, checked=checked)
+    reason = F.when(~F.col("header_ok"), F.lit("header")).otherwise(F.col("line_reason"))
+    return joined.withColumn("reason", reason).drop("line_reason")
 
 
 def quarantine_invalid(files: DataFrame, lines: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:

@@ -32,23 +32,32 @@ def file_headers(files: DataFrame, lines: DataFrame, expected_header: str = EXPE
     )
 
 
-def file_lines(files: DataFrame, lines: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Data lines (after line 1) with their ``;``-separated ``fields``, split once per line."""
+    return lines.where(F.col("line_no") > 1).withColumn("fields", split_fields("line"))
+
+
+def file_info(files: DataFrame, lines: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
+    """One row per registered file: run time and header verdict (small next to the lines)."""
+    return file_headers(files, lines, expected_header).select("file_id", "run_at", "header_ok")
+
+
+def file_lines(files: DataFrame, lines: DataFrame, expected_header: str = EXPECTED_HEADER,
+               checked: DataFrame | None = None) -> DataFrame:
     """Every line after the header of every registered file, with its file's run time and header verdict.
 
-    Lines of unregistered files are dropped by the inner join.  The line is
-    split once; ``fields`` holds its ``;``-separated fields.
+    Lines of unregistered files are dropped by the inner join.  Line-level
+    work (splitting, and any checks in ``checked``) happens below the join,
+    so it runs once per line and never inside the join condition.
     """
-    info = file_headers(files, lines, expected_header).select("file_id", "run_at", "header_ok")
-    return (
-        lines.where(F.col("line_no") > 1)
-        .join(info, "file_id", "inner")
-        .withColumn("fields", split_fields("line"))
-    )
+    split = split_lines(lines) if checked is None else checked
+    return split.join(file_info(files, lines, expected_header), "file_id", "inner")
 
 
 def well_formed_lines(files: DataFrame, lines: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
     """Data lines of files with the expected header that have exactly eight fields."""
-    return file_lines(files, lines, expected_header).where(F.col("header_ok") & has_field_count("fields"))
+    eight = split_lines(lines).where(has_field_count("fields"))
+    return file_lines(files, lines, expected_header, checked=eight).where(F.col("header_ok"))
 
 
 def raw_fields(lines: DataFrame) -> DataFrame:

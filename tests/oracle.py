@@ -51,7 +51,9 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 def _sort_key(row: tuple):
     key = []
     for v in row:
-        if isinstance(v, float):
+        if isinstance(v, JsonValue):
+            key.append((2, v.key))
+        elif isinstance(v, float):
             key.append((1, "nan" if math.isnan(v) else f"{v:.6e}"))
         else:
             key.append((0, repr(v)))
@@ -59,6 +61,8 @@ def _sort_key(row: tuple):
 
 
 def _same(a, b, rel: float) -> bool:
+    if isinstance(a, JsonValue) and isinstance(b, JsonValue):
+        return a.same(b, rel)
     if isinstance(a, float) and isinstance(b, float):
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
@@ -93,15 +97,50 @@ def _canon(x):
     return x
 
 
+class JsonValue:
+    """Parsed JSON text: sorts by a coarse canonical form, compares numbers with a tolerance."""
+
+    def __init__(self, text: str):
+        try:
+            self.obj = json.loads(text)
+        except ValueError:
+            self.obj = "invalid:" + text
+        self.key = json.dumps(_canon6(self.obj), sort_keys=True)
+
+    def same(self, other: "JsonValue", rel: float) -> bool:
+        return _json_same(self.obj, other.obj, rel)
+
+    def __repr__(self) -> str:
+        return self.key
+
+
+def _canon6(x):
+    if isinstance(x, bool) or x is None or isinstance(x, str):
+        return x
+    if isinstance(x, int):
+        return x
+    if isinstance(x, float):
+        return int(x) if x.is_integer() and abs(x) < 2**53 else float(f"{x:.8g}")
+    if isinstance(x, dict):
+        return {k: _canon6(v) for k, v in x.items()}
+    if isinstance(x, list):
+        return [_canon6(v) for v in x]
+    return x
+
+
+def _json_same(a, b, rel: float) -> bool:
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_json_same(a[k], b[k], rel) for k in a)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(_json_same(x, y, rel) for x, y in zip(a, b))
+    num = (int, float)
+    if isinstance(a, num) and isinstance(b, num) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
 def canonical_json(v):
-    """JSON text as a canonical string: sorted keys, numbers to 12 significant digits."""
-    if v is None:
-        return None
-    try:
-        obj = json.loads(v)
-    except ValueError:
-        return "invalid:" + v
-    return json.dumps(_canon(obj), sort_keys=True)
+    return None if v is None else JsonValue(v)
 
 
 def _parse_json_cols(rows: list[tuple], cols: list[str], json_cols: set[str]) -> list[tuple]:
