@@ -31,11 +31,11 @@ def number_rows(
     """
     blk = "_seq_block"
     keyed = df.withColumn(blk, F.floor(F.col(order_by) / F.lit(block_span)))
-    in_block = Window.partitionBy(*partition_by, blk)
-    numbered = keyed.withColumn("_seq_in_block", F.row_number().over(in_block.orderBy(order_by)) - 1).withColumn(
-        "_seq_block_rows", F.count(F.lit(1)).over(in_block)
-    )
-    blocks = numbered.groupBy(*partition_by, blk).agg(F.max("_seq_block_rows").alias("_seq_block_rows"))
+    in_block = Window.partitionBy(*partition_by, blk).orderBy(order_by)
+    numbered = keyed.withColumn("_seq_in_block", F.row_number().over(in_block) - 1)
+    # Counted from the un-windowed rows: only the key columns are read for this side,
+    # and the partial aggregate leaves one row per block before the shuffle.
+    blocks = keyed.groupBy(*partition_by, blk).agg(F.count(F.lit(1)).alias("_seq_block_rows"))
     before = Window.partitionBy(*partition_by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         *partition_by, blk, F.coalesce(F.sum("_seq_block_rows").over(before), F.lit(0)).alias("_seq_offset")
@@ -43,7 +43,7 @@ def number_rows(
     return (
         numbered.join(offsets, partition_by + [blk], "inner")
         .withColumn(out_col, (F.col("_seq_offset") + F.col("_seq_in_block")).cast("long"))
-        .drop(blk, "_seq_in_block", "_seq_block_rows", "_seq_offset")
+        .drop(blk, "_seq_in_block", "_seq_offset")
     )
 
 

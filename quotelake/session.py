@@ -60,9 +60,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than there are cores.
 
-    A small table stored as one file with a few row groups would otherwise
-    be parsed by a few tasks.  Large tables already split into far more
-    partitions than cores and are returned unchanged (no extra shuffle).
+    A table stored as one file with a few row groups is otherwise parsed by
+    a few tasks.  Large tables already split into far more partitions than
+    cores and are returned unchanged, with no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
