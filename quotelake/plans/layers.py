@@ -12,15 +12,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators.aggregates import gold_daily_metrics, sort_rows
 from quotelake.operators.cleaning import silver_clean, silver_clean_quote_basis
 from quotelake.operators.ingest import classify_rows, split_by_class, stamp_batch_time, stamp_sequence_time
-from quotelake.operators.quality import quarantine_invalid
+from quotelake.operators.quality import rejected_file_lines
 from quotelake.schemas import BRONZE_COLUMNS, BRONZE_QUOTE_COLUMNS, GOLD_SCHEMA, WANTED_CLASSES
-from quotelake.sources.quote_files import csv_scan, rejected_files
+from quotelake.sources.quote_files import csv_scan, file_lines, rejected_files, typed_from_file_lines
 from quotelake.sources.tables import overwrite_table, read_parquet, write_load
 
 BASES = ("ingest", "quote")
@@ -37,9 +38,14 @@ def ingest_rows(files: DataFrame, lines: DataFrame, date_basis: str = "ingest")
     ``'ingest'``: the seven bronze columns with sequence stamps.
     ``'quote'``: the same plus both business dates, stamped with the run time.
     """
+    return ingest_from_file_lines(file_lines(files, lines), date_basis)
+
+
+def ingest_from_file_lines(joined: DataFrame, date_basis: str = "ingest") -> DataFrame:
+    """:func:`ingest_rows` from lines already split and joined with their file's verdict."""
     if date_basis not in BASES:
         raise ValueError(f"date_basis must be one of {BASES}")
-    rows = wanted_rows(files, lines)
+    rows = split_by_class(classify_rows(typed_from_file_lines(joined)))
     if date_basis == "ingest":
         return stamp_sequence_time(rows).select(*BRONZE_COLUMNS)
     return stamp_batch_time(rows).select(*BRONZE_QUOTE_COLUMNS)
@@ -83,14 +89,31 @@ def run_bronze_ingest(
     valid go to ``quarantine`` with a reason; the per-class row counts are
     observed during the append itself.
     """
-    rows = ingest_rows(files, lines, date_basis)
-    obs, exprs = class_counts(f"bronze_{load_id}")
-    write_load(rows.observe(obs, *exprs), bronze_path, load_id)
     rejected_path = f"{reports_dir}/rejected_files/load_id={load_id}"
     quarantine_path = f"{reports_dir}/quarantine/load_id={load_id}"
-    overwrite_table(rejected_files(files, lines), rejected_path)
-    overwrite_table(quarantine_invalid(files, lines), quarantine_path)
-    return IngestResult(load_id, dict(obs.get), rejected_path, quarantine_path)
+    counts = append_files(files, lines, bronze_path, load_id, rejected_path, quarantine_path, date_basis)
+    return IngestResult(load_id, counts, rejected_path, quarantine_path)
+
+
+def append_files(files: DataFrame, lines: DataFrame, bronze_path: str, load_id: int, rejected_path: str,
+                 quarantine_path: str, date_basis: str = "ingest", append_id: int | None = None) -> dict:
+    """Append the files' rows to bronze and write their rejected files and lines.
+
+    The lines are split and joined with their files once and kept (memory,
+    spilling to disk) for the length of this append, so the bronze rows and
+    the quarantine come from one pass over the input; one append only
+    covers newly landed files, so what is kept is bounded by the batch.
+    """
+    joined = file_lines(files, lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        obs, exprs = class_counts(f"bronze_{load_id}_{append_id}")
+        rows = ingest_from_file_lines(joined, date_basis)
+        write_load(rows.observe(obs, *exprs), bronze_path, load_id, append_id)
+        overwrite_table(rejected_file_lines(joined), quarantine_path)
+        overwrite_table(rejected_files(files, lines), rejected_path)
+        return dict(obs.get)
+    finally:
+        joined.unpersist()
 
 
 def run_silver(spark: SparkSession, bronze: DataFrame, silver_path: str, date_basis: str = "ingest") -> dict:

@@ -85,6 +85,12 @@ def typed_rows(named: DataFrame) -> DataFrame:
     )
 
 
+def typed_from_file_lines(joined: DataFrame) -> DataFrame:
+    """csv_scan rows from lines already split and joined with their file's verdict (see :func:`file_lines`)."""
+    good = joined.where(F.col("header_ok") & has_field_count("fields"))
+    return typed_rows(rename_columns(raw_fields(good)))
+
+
 def csv_scan(files: DataFrame, lines: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
     """Typed quote rows, one per well-formed data line of each file with the expected header.
 

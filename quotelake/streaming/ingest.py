@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.operators.quality import quarantine_invalid
 from quotelake.plans import layers
 from quotelake.schemas import QUOTE_FILES_SCHEMA, QUOTE_LINES_SCHEMA
-from quotelake.sources.quote_files import rejected_files
-from quotelake.sources.tables import read_parquet, write_load
+from quotelake.sources.tables import read_parquet
 from quotelake.streaming.common import earlier_batches, start, stream_table, write_batch_partition
 
 LOADED_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("batch_id", T.LongType())])
@@ -40,10 +38,8 @@ def files_not_loaded(spark: SparkSession, files: DataFrame, loaded_log: str, bat
 
 def _append_batch(spark, files, lines, batch_id, bronze_path, loaded_log, reports_dir, load_base):
     load_id = stream_load_id(batch_id, load_base)
-    rows = layers.ingest_rows(files, lines)
-    write_load(rows, bronze_path, load_id)
-    write_batch_partition(rejected_files(files, lines), f"{reports_dir}/rejected_files", batch_id)
-    write_batch_partition(quarantine_invalid(files, lines), f"{reports_dir}/quarantine", batch_id)
+    layers.append_files(files, lines, bronze_path, load_id, f"{reports_dir}/rejected_files/batch_id={batch_id}",
+                        f"{reports_dir}/quarantine/batch_id={batch_id}")
     write_batch_partition(files.select("file_id"), loaded_log, batch_id)
 
 
