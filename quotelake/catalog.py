@@ -293,8 +293,12 @@ def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_incremental_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records for the bronze rows of the extract window, oldest first."""
-    return exp.bronze_incremental_export(_bronze(spark, tables_dir), EXTRACT_AFTER, EXTRACT_BEFORE)
+    """Records for the bronze rows of the extract window, published oldest first; the mark is then saved."""
+    from quotelake.plans import marks
+
+    base = work_dir(spark, "bronze_incremental_export")
+    return marks.publish_window(spark, _bronze(spark, tables_dir), EXTRACT_AFTER, EXTRACT_BEFORE,
+                                f"{base}/topics", f"{base}/state")
 
 
 def gold_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,12 +91,8 @@ def gold_snapshot_export(gold: DataFrame, snapshot_ids: list[int]) -> DataFrame:
 
 
 def load_marks(bronze: DataFrame, load_col: str = "load_id", ts_col: str = "updated_at") -> DataFrame:
-    """Per load: its row counts and the largest stamp of all earlier loads (the mark it is polled from)."""
-    per_load = bronze.groupBy(load_col).agg(
-        F.max(ts_col).alias("_load_max"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col(ts_col).isNull()).alias("n_null_stamp"),
-    )
+    """Per load: the largest stamp of all earlier loads, the mark it is polled from."""
+    per_load = bronze.groupBy(load_col).agg(F.max(ts_col).alias("_load_max"))
     return exclusive_running_max(per_load, load_col, "_load_max", "mark_before").drop("_load_max")
 
 
@@ -117,12 +113,14 @@ def resumable_extract_rows(bronze: DataFrame, load_col: str = "load_id", ts_col:
 def extract_loss_audit(bronze: DataFrame, load_col: str = "load_id", ts_col: str = "updated_at") -> DataFrame:
     """Per load: rows, rows a strict mark misses (stamp not after earlier loads'), and null stamps."""
     marks = load_marks(bronze, load_col, ts_col)
-    missed = (
+    stamp = F.col(ts_col)
+    return (
         bronze.select(load_col, ts_col)
-        .join(marks.select(load_col, "mark_before"), load_col, "inner")
+        .join(marks, load_col, "inner")
         .groupBy(load_col)
-        .agg(F.count_if(F.col(ts_col).isNotNull() & (F.col(ts_col) <= F.col("mark_before"))).alias("n_missed"))
-    )
-    return marks.join(missed, load_col, "inner").select(
-        load_col, "n_rows", F.col("n_missed").cast("long"), F.col("n_null_stamp").cast("long")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(stamp.isNotNull() & (stamp <= F.col("mark_before"))).cast("long").alias("n_missed"),
+            F.count_if(stamp.isNull()).cast("long").alias("n_null_stamp"),
+        )
     )

@@ -75,6 +75,13 @@ def sink_schema_compat(
     )
 
 
+def split_by_compat(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted records projected on the declared schema, rejected positions) from :func:`sink_schema_compat`."""
+    accepted = checked.where(F.col("accepted")).drop("accepted")
+    rejected = checked.where(~F.col("accepted")).select("partition", "offset")
+    return accepted, rejected
+
+
 def topic_schema_infer(records: DataFrame) -> DataFrame:
     """Per topic, field name and JSON type: how many records carry that field with that type."""
     recs = topic_record_dedup(records).select("topic", J.parse_object("value").alias("_f")).where(F.col("_f").isNotNull())

@@ -63,3 +63,29 @@ def poll_once(spark: SparkSession, source: DataFrame, state_dir: str, out_root:
 def exported(spark: SparkSession, out_root: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(out_root).drop("poll")
+
+
+def publish_window(spark: SparkSession, bronze: DataFrame, after, before, topic_dir: str, state_dir: str,
+                   ts_col: str = "updated_at") -> DataFrame:
+    """Publish the bronze rows of one time window to their class topics, then save the mark.
+
+    The records are written under ``topic_dir/poll=<n>`` (replaced if the
+    poll is retried) and read back oldest first; the mark saved afterwards is
+    the largest exported stamp, or ``after`` when nothing was exported.
+    """
+    from quotelake.operators.export import topic_publish
+
+    poll, _ = saved_mark(spark, state_dir)
+    window = incremental_extract(bronze, after, before, ts_col)
+    records = topic_publish(window, extra=[ts_col])
+    target = f"{topic_dir}/poll={poll}"
+    records.write.mode("overwrite").parquet(target)
+    written = spark.read.parquet(target)
+    last = written.agg(F.max(ts_col).alias("m")).first()["m"]
+    mark = last if last is not None else (F.lit(after).cast("timestamp") if after is not None else None)
+    if not isinstance(mark, (dt.datetime, type(None))):
+        mark = spark.range(1).select(mark.alias("m")).first()["m"]
+    spark.createDataFrame([(poll, mark)], MARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{state_dir}/marks/poll={poll}"
+    )
+    return written.orderBy(ts_col).select("topic", "key", "value")

@@ -170,3 +170,25 @@ def test_publish_topic_by_class(spark, cls, topic):
     df = spark.createDataFrame([(1.0, cls)], "buy_rate double, bond_class string")
     got = [r.topic for r in export.topic_publish(df).collect()]
     assert got == ([topic] if topic else [])
+
+
+def test_read_landed_csv_files(spark, scratch_dir):
+    from quotelake.sources.quote_files import read_landed_files
+    from tests.fixtures import GOLDEN_LINES
+
+    path = os.path.join(scratch_dir, "quotes_20240301T1200_001.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(GOLDEN_LINES) + "\n")
+    rows = read_landed_files(spark, scratch_dir).orderBy("line_no").collect()
+    assert [r.line for r in rows] == GOLDEN_LINES
+    assert [r.line_no for r in rows] == list(range(1, len(GOLDEN_LINES) + 1))
+
+
+def test_compat_split_keeps_rejected_positions(spark):
+    values = ['{"buy_rate":1.5}', '{"buy_rate":"x"}']
+    recs = spark.createDataFrame(
+        [("quotes.bronze.pre", 3, i, None, v, dt.datetime(2024, 3, 1)) for i, v in enumerate(values)], TOPIC_RECORD_SCHEMA
+    )
+    accepted, rejected = topics.split_by_compat(topics.sink_schema_compat(recs))
+    assert [r.offset for r in accepted.collect()] == [0]
+    assert [(r.partition, r.offset) for r in rejected.collect()] == [(3, 1)]

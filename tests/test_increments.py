@@ -60,3 +60,19 @@ def test_silver_merge_equals_full_clean(spark, small_dir, scratch_dir):
     want = silver_clean(bronze)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert again.count() == got.count()
+
+
+def test_window_publish_saves_the_mark(spark, small_dir, scratch_dir):
+    from quotelake import catalog
+
+    bronze = read_table(spark, small_dir, "bronze_quotes")
+    out = marks.publish_window(spark, bronze, catalog.EXTRACT_AFTER, catalog.EXTRACT_BEFORE,
+                               f"{scratch_dir}/topics", f"{scratch_dir}/state")
+    window = bronze.where((F.col("updated_at") > catalog.EXTRACT_AFTER) & (F.col("updated_at") < catalog.EXTRACT_BEFORE))
+    poll, mark = marks.saved_mark(spark, f"{scratch_dir}/state")
+    assert poll == 1
+    import datetime as dt
+
+    last = window.where(F.upper(F.trim("bond_class")).isin("IPCA", "PRE-FIXADOS")).agg(F.max("updated_at")).first()[0]
+    assert mark == (last or dt.datetime.fromisoformat(catalog.EXTRACT_AFTER))
+    assert out.count() == window.where(F.upper(F.trim("bond_class")).isin("IPCA", "PRE-FIXADOS")).count()
