@@ -452,3 +452,14 @@ def streaming_gold_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         sg.run_streaming_gold(spark, source, f"{base}/gold", f"{base}/state")
     return layers.read_gold(spark, f"{base}/gold")
+
+
+def quote_repeat_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many landed files repeat each quote series, and whether its values ever change."""
+    files, lines = _files(spark, tables_dir)
+    return aud.quote_repeat_audit(layers.wanted_rows(files, lines))
+
+
+def class_variant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze class spellings with their rows and the class each denotes."""
+    return aud.class_variant_audit(_bronze(spark, tables_dir), S.WANTED_CLASSES)

@@ -28,3 +28,60 @@ def stamp_overflow_audit(stamped: DataFrame) -> DataFrame:
         F.count_if(F.to_date("updated_at") > start_day).cast("long").alias("n_next_day"),
         F.count_if(F.col("updated_at") > F.col("run_at")).cast("long").alias("n_future"),
     )
+
+
+SERIES_KEYS = ["bond_class", "maturity_date", "quote_date"]
+
+
+def quote_repeat_audit(rows: DataFrame) -> DataFrame:
+    """Per quote series (class, maturity, quote date) of wanted rows: how often files repeat it.
+
+    ``n_files`` counts the distinct files carrying the series, ``n_rows`` its
+    rows, ``n_versions`` the distinct (measure) value tuples it was quoted
+    with, and the first and last run times that carried it.  Reloads make a
+    series recur in many files; more than one version means the quote was
+    revised.  Both counts are two-stage aggregates (per series and file,
+    then per series), so a series carried by a tenth of all files is still
+    combined by many tasks.
+    """
+    per_file = rows.groupBy(*SERIES_KEYS, "file_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("run_at").alias("_run_at")
+    )
+    files = per_file.groupBy(*SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("_n").cast("long").alias("n_rows"),
+        F.min("_run_at").alias("first_run_at"),
+        F.max("_run_at").alias("last_run_at"),
+    )
+    versions = (
+        rows.select(*SERIES_KEYS, "buy_rate", "sell_rate", "buy_price", "sell_price", "base_price")
+        .distinct()
+        .groupBy(*SERIES_KEYS)
+        .agg(F.count(F.lit(1)).alias("n_versions"))
+    )
+    return files.alias("f").join(
+        versions.alias("v"), [F.col(f"f.{k}").eqNullSafe(F.col(f"v.{k}")) for k in SERIES_KEYS], "inner"
+    ).select(
+        *[F.col(f"f.{k}").alias(k) for k in SERIES_KEYS],
+        "n_files", "n_rows", "n_versions", "first_run_at", "last_run_at",
+    )
+
+
+# Accented capitals folded to plain ones when matching a class spelling to its class.
+ACCENTED = "ÁÀÂÃÉÈÊÍÓÔÕÚÇ"
+PLAIN = "AAAAEEEIOOOUC"
+
+
+def class_variant_audit(bronze: DataFrame, classes: list[str]) -> DataFrame:
+    """Each class spelling in bronze, its rows, and the class it denotes once case, padding and accents are ignored.
+
+    ``canonical_class`` is null when the spelling denotes no known class
+    (empty or null); ``is_exact`` tells whether the spelling already is the
+    class name, which is what silver and gold group by.
+    """
+    folded = F.translate(F.upper(F.trim(F.col("bond_class"))), ACCENTED, PLAIN)
+    canonical = F.when(folded.isin(*classes), folded)
+    return bronze.groupBy("bond_class").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        "bond_class", "n_rows", canonical.alias("canonical_class"),
+        F.coalesce(F.col("bond_class") == canonical, F.lit(False)).alias("is_exact"),
+    )

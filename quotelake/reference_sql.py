@@ -461,3 +461,18 @@ TOPIC_LAKE_SINK_SQL = _with(_RECS_CTE) + "SELECT topic, value FROM objs WHERE v
 STREAMING_BRONZE_INGEST_SQL = BRONZE_INGEST_SQL
 
 STREAMING_GOLD_DAILY_SQL = GOLD_DAILY_METRICS_SQL
+
+QUOTE_REPEAT_AUDIT_SQL = _with(FILE_LINES_CTE) + f"""SELECT f.bond_class, f.maturity_date, f.quote_date,
+  f.n_files, f.n_rows, v.n_versions, f.first_run_at, f.last_run_at
+FROM (SELECT bond_class, maturity_date, quote_date, count(DISTINCT file_id) AS n_files, count(*) AS n_rows,
+             min(run_at) AS first_run_at, max(run_at) AS last_run_at FROM wanted GROUP BY ALL) f
+JOIN (SELECT bond_class, maturity_date, quote_date, count(*) AS n_versions
+      FROM (SELECT DISTINCT bond_class, maturity_date, quote_date, {_MEASURES} FROM wanted) d GROUP BY ALL) v
+  ON f.bond_class IS NOT DISTINCT FROM v.bond_class AND f.maturity_date IS NOT DISTINCT FROM v.maturity_date
+ AND f.quote_date IS NOT DISTINCT FROM v.quote_date"""
+
+CLASS_VARIANT_AUDIT_SQL = """SELECT bond_class, n_rows, canonical_class, coalesce(bond_class = canonical_class, false) AS is_exact
+FROM (SELECT bond_class, count(*) AS n_rows,
+             CASE WHEN translate(upper(trim(bond_class)), 'ÁÀÂÃÉÈÊÍÓÔÕÚÇ', 'AAAAEEEIOOOUC') IN ('IPCA', 'PRE-FIXADOS')
+                  THEN translate(upper(trim(bond_class)), 'ÁÀÂÃÉÈÊÍÓÔÕÚÇ', 'AAAAEEEIOOOUC') END AS canonical_class
+      FROM bronze_quotes GROUP BY bond_class) g"""
