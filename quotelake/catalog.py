@@ -80,9 +80,9 @@ def spread_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver on the ingest basis, written as the silver table and read back."""
-    path = f"{work_dir(spark, 'silver_clean')}/silver"
-    layers.run_silver(spark, _bronze(spark, tables_dir), path, "ingest")
-    return read_parquet(spark, path)
+    base = work_dir(spark, "silver_clean")
+    layers.run_silver(spark, _bronze(spark, tables_dir), f"{base}/silver", "ingest", f"{base}/silver_counts")
+    return read_parquet(spark, f"{base}/silver")
 
 
 def silver_clean_quote_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,8 +171,12 @@ def spread_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- files to bronze
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed quote rows of every well-formed line of files with the expected header."""
+    """Typed quote rows of every well-formed line of files with the expected header.
+
+    The files skipped for a wrong header are written to a report first.
+    """
     files, lines = _files(spark, tables_dir)
+    overwrite_table(qf.rejected_files(files, lines), f"{work_dir(spark, 'csv_scan')}/rejected_files")
     return qf.csv_scan(files, lines).drop("run_at")
 
 

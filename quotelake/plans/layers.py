@@ -92,9 +92,16 @@ def run_bronze_ingest(
     rejected_path = f"{reports_dir}/rejected_files/load_id={load_id}"
     quarantine_path = f"{reports_dir}/quarantine/load_id={load_id}"
     counts = append_files(files, lines, bronze_path, load_id, rejected_path, quarantine_path, date_basis)
+    write_counts(spark, counts, f"{reports_dir}/load_counts/load_id={load_id}")
     return IngestResult(load_id, counts, rejected_path, quarantine_path)
 
 
+def write_counts(spark: SparkSession, counts: dict, path: str) -> None:
+    """Record observed counts as a one-file table of (name, n_rows)."""
+    rows = [(str(k), int(v)) for k, v in counts.items()]
+    overwrite_table(spark.createDataFrame(rows, "name string, n_rows long").coalesce(1), path)
+
+
 def append_files(files: DataFrame, lines: DataFrame, bronze_path: str, load_id: int, rejected_path: str,
                  quarantine_path: str, date_basis: str = "ingest", append_id: int | None = None) -> dict:
     """Append the files' rows to bronze and write their rejected files and lines.
@@ -116,14 +123,18 @@ def append_files(files: DataFrame, lines: DataFrame, bronze_path: str, load_id:
         joined.unpersist()
 
 
-def run_silver(spark: SparkSession, bronze: DataFrame, silver_path: str, date_basis: str = "ingest") -> dict:
-    """Rebuild silver from the whole of bronze; returns rows read and kept."""
+def run_silver(spark: SparkSession, bronze: DataFrame, silver_path: str, date_basis: str = "ingest",
+               counts_path: str | None = None) -> dict:
+    """Rebuild silver from the whole of bronze; returns (and optionally records) rows read and kept."""
     read_obs = Observation("silver_read")
     kept_obs = Observation("silver_kept")
     source = bronze.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     cleaned = silver_rows(source, date_basis).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
     overwrite_table(cleaned, silver_path)
-    return {"read": read_obs.get["rows"], "kept": kept_obs.get["rows"]}
+    counts = {"read": read_obs.get["rows"], "kept": kept_obs.get["rows"]}
+    if counts_path:
+        write_counts(spark, counts, counts_path)
+    return counts
 
 
 def run_gold(spark: SparkSession, silver: DataFrame, gold_path: str) -> int:

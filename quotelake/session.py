@@ -19,7 +19,9 @@ def build_session(app_name: str = "quotelake", master: str | None = None) -> Spa
     Timestamps in the data are zone-less wall-clock values, so the session
     runs in UTC.  AQE re-plans joins (broadcasting a side only when its
     measured size is below the threshold), coalesces small shuffle
-    partitions and splits skewed ones at run time.
+    partitions and splits skewed ones at run time.  Streaming state (the
+    record-position dedup of the topic consumers) lives in RocksDB, so it
+    can grow beyond executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +32,8 @@ def build_session(app_name: str = "quotelake", master: str | None = None) -> Spa
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 

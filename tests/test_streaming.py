@@ -91,3 +91,21 @@ def test_refresh_loads_a_twice_registered_file_once(spark, scratch_dir):
     assert read_parquet(spark, f"{scratch_dir}/bronze").count() == 7
     gold = {r.bond_class: r.n_records for r in layers.read_gold(spark, f"{scratch_dir}/gold").collect()}
     assert gold == {"IPCA": 4, "PRE-FIXADOS": 2}
+
+
+def test_subscription_with_rocksdb_state(spark, scratch_dir):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        rows = [("quotes.bronze.pre", 0, i % 3, None, "{}", dt.datetime(2024, 3, 1)) for i in range(6)]
+        spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/src/a")
+        for _ in range(2):
+            st.run_subscription(spark, f"{scratch_dir}/src/*", "quotes.bronze.pre", f"{scratch_dir}/out",
+                                f"{scratch_dir}/ck")
+        assert sorted(r.offset for r in spark.read.parquet(f"{scratch_dir}/out").collect()) == [0, 1, 2]
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
