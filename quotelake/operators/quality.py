@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.parsing import has_field_count, is_dayfirst_date, is_decimal_comma
 from quotelake.schemas import DATE_FIELDS, EXPECTED_HEADER, FILE_COLUMNS, MEASURES
-from quotelake.sources.quote_files import file_headers, file_lines, registered_files, split_lines, well_formed_lines
+from quotelake.sources.quote_files import file_headers, file_lines, split_lines, well_formed_lines
 
 
 def file_header_check(files: DataFrame, lines: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
@@ -95,8 +95,3 @@ def valid_lines(files: DataFrame, lines: DataFrame, expected_header: str = EXPEC
     """The lines that pass every check, for loading into bronze."""
     return classify_lines(files, lines, expected_header).where(F.col("reason").isNull()).drop("reason")
 
-
-__all__ = [
-    "file_header_check", "schema_validate", "quarantine_invalid", "valid_lines", "classify_lines",
-    "registered_files",
-]

@@ -131,13 +131,28 @@ def silver_incremental_merge(spark: SparkSession, bronze: DataFrame, silver_path
     new = bronze if done is None else bronze.where(F.col("load_id") > F.lit(done))
     last = new.agg(F.max("load_id").alias("m")).first()["m"]
     if last is not None:
-        stored = read_parquet(spark, silver_path, STORED_SILVER_SCHEMA).where(F.col("merge_id") != F.lit(last))
+        cleaned = stored_silver_rows(new)
+        stored = within_stamps(
+            read_parquet(spark, silver_path, STORED_SILVER_SCHEMA).where(F.col("merge_id") != F.lit(last)), cleaned
+        )
         keys = MEASURES + ["updated_at", "source_class"]
-        fresh = stored_silver_rows(new).join(stored.select(*keys), keys, "left_anti")
+        fresh = cleaned.join(stored.select(*keys), keys, "left_anti")
         write_silver_merge(fresh, silver_path, last)
         mark_merged(spark, silver_path, last)
     return read_silver(spark, silver_path)
 
 
+def within_stamps(stored: DataFrame, new: DataFrame, ts_col: str = "updated_at") -> DataFrame:
+    """The stored rows whose stamp lies in the new rows' stamp range.
+
+    A repeat shares its stamp, so only these rows can match; the range is a
+    plain comparison that the Parquet scan prunes row groups with.
+    """
+    bounds = new.agg(F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return stored.where(F.lit(False))
+    return stored.where((F.col(ts_col) >= F.lit(bounds["lo"])) & (F.col(ts_col) <= F.lit(bounds["hi"])))
+
+
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return read_parquet(spark, silver_path, STORED_SILVER_SCHEMA).select(*SILVER_COLUMNS)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.spread import spread_pct
 from quotelake.operators.cleaning import drop_incomplete
+from quotelake.plans.merges import within_stamps
 from quotelake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, BRONZE_TABLE_SCHEMA, GROUP_KEYS, MEASURES
 from quotelake.sources.tables import overwrite_table
 from quotelake.streaming.common import batch_ids, earlier_batches, start, stream_table, write_batch_partition
@@ -82,7 +83,7 @@ def run_streaming_gold(
         fresh = drop_incomplete(rows.select(*BRONZE_COLUMNS)).distinct()
         seen = earlier_batches(spark, seen_path, SEEN_SCHEMA, batch_id)
         if seen is not None:
-            fresh = fresh.join(seen.drop("batch_id"), BRONZE_COLUMNS, "left_anti")
+            fresh = fresh.join(within_stamps(seen, fresh).drop("batch_id"), BRONZE_COLUMNS, "left_anti")
         write_batch_partition(fresh, seen_path, batch_id)
         added = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).where(F.col("batch_id") == batch_id)
         silver = added.withColumn("base_date", F.to_date("updated_at")).withColumn("bond_class", F.upper("bond_class"))

@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from quotelake.functions.json_codec import json_encode
 from quotelake.functions.parsing import parse_dayfirst_date, parse_decimal_comma

@@ -16,7 +16,7 @@ from quotelake.sources.tables import read_parquet
 from quotelake.streaming import gold as sg
 from quotelake.streaming import ingest as si
 from quotelake.streaming import topics as st
-from tests.fixtures import RUN_AT, golden
+from tests.fixtures import golden
 from tests.oracle import compare_rows
 
 
