@@ -112,7 +112,7 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     into lines and numbered from 1, so line numbers are exact per file
     whatever the file sizes or splits.
     """
-    raw = spark.read.option("wholetext", "true").text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
     return raw.select(
