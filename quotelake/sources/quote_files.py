@@ -119,3 +119,25 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
         "file_name",
         F.posexplode(F.split(F.regexp_replace("value", r"(\r?\n)$", ""), r"\r?\n", -1)).alias("pos", "line"),
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def landed_tables(spark: SparkSession, path: str, run_at) -> tuple[DataFrame, DataFrame]:
+    """(quote_files, quote_lines) for CSV files landed under ``path`` and fetched by the run at ``run_at``.
+
+    A file's id is a 64-bit hash of its path, so re-reading the same files
+    gives the same ids, and its landing time is the file's modification
+    time.
+    """
+    lines = read_landed_files(spark, path).withColumn("file_id", F.xxhash64("file_name"))
+    landed = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+    files = landed.select(
+        F.xxhash64("file_name").alias("file_id"),
+        "file_name",
+        F.lit(None).cast("string").alias("source"),
+        F.lit(run_at).cast("timestamp").alias("run_at"),
+        "landed_at",
+    )
+    return files, lines.select("file_id", "line_no", "line")

@@ -191,3 +191,16 @@ def test_compat_split_keeps_rejected_positions(spark):
     accepted, rejected = topics.split_by_compat(topics.sink_schema_compat(recs))
     assert [r.offset for r in accepted.collect()] == [0]
     assert [(r.partition, r.offset) for r in rejected.collect()] == [(3, 1)]
+
+
+def test_landed_csv_files_into_bronze(spark, scratch_dir):
+    from quotelake.plans.layers import ingest_rows
+    from quotelake.sources.quote_files import landed_tables
+    from tests.fixtures import GOLDEN_LINES, RUN_AT
+
+    with open(os.path.join(scratch_dir, "quotes_a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(GOLDEN_LINES) + "\n")
+    files, lines = landed_tables(spark, scratch_dir, RUN_AT)
+    rows = ingest_rows(files, lines).collect()
+    assert len(rows) == 7
+    assert min(r.updated_at for r in rows) == RUN_AT - dt.timedelta(hours=1)
