@@ -81,16 +81,22 @@ def gold_upsert_merge(spark: SparkSession, bronze: DataFrame, gold_path: str) ->
     """Fold the bronze loads not yet merged into stored gold.
 
     The days the new loads' rows fall on are recomputed from all of bronze
-    (a semi-join keeps only those days' rows) and replace the stored rows of
-    those days; every other day's files are left as they are.
+    (a stamp range covering those days prunes the scan, a semi-join keeps
+    only those days' rows) and replace the stored rows of those days; every
+    other day's files are left as they are.
     """
     done = merged_through(spark, gold_path)
     new = bronze if done is None else bronze.where(F.col("load_id") > F.lit(done))
     touched = new.where(F.col("updated_at").isNotNull()).select(F.to_date("updated_at").alias("base_date")).distinct()
-    last = new.agg(F.max("load_id").alias("m")).first()["m"]
+    stats = new.agg(F.max("load_id").alias("m"), F.min("updated_at").alias("lo"), F.max("updated_at").alias("hi")).first()
+    last = stats["m"]
     if last is None:
         return read_stored_gold(spark, gold_path)
-    rows = bronze.withColumn("base_date", F.to_date("updated_at")).join(touched, "base_date", "left_semi")
+    candidates = bronze
+    if stats["lo"] is not None:
+        lo, hi = stats["lo"].date().isoformat(), stats["hi"].date().isoformat()
+        candidates = bronze.where(day_range_predicate(lo, hi))
+    rows = candidates.withColumn("base_date", F.to_date("updated_at")).join(touched, "base_date", "left_semi")
     gold = gold_daily_metrics(silver_clean(rows.drop("base_date")))
     write_gold_by_date(gold, gold_path)
     mark_merged(spark, gold_path, last)
