@@ -62,6 +62,7 @@ def exclusive_running_max(
     out_col: str,
     partition_by: list[str] | None = None,
     n_blocks: int | None = None,
+    splits_source: DataFrame | None = None,
 ) -> DataFrame:
     """For each row, the largest ``value`` among rows with a smaller ``order_by``.
 
@@ -71,11 +72,15 @@ def exclusive_running_max(
     running maximum, and a table of per-block maxima (at most
     ``n_blocks`` rows per partition) supplies the maximum of all earlier
     blocks.  The result is exact; only the block sizes are approximate.
+
+    ``splits_source`` may supply a cheaper frame with the same ``order_by``
+    column to take the block boundaries from (any boundaries give the exact
+    result; they only need to balance the blocks roughly).
     """
     partition_by = list(partition_by or [])
     if n_blocks is None:
         n_blocks = max(2, min(4096, 2 * df.sparkSession.sparkContext.defaultParallelism))
-    splits = _block_splits(df, order_by, n_blocks)
+    splits = _block_splits(splits_source if splits_source is not None else df, order_by, n_blocks)
     blk = "_rm_block"
     bucketed = Bucketizer(
         splits=splits, inputCol="_rm_key", outputCol=blk, handleInvalid="keep"

@@ -131,7 +131,12 @@ def gold_change_feed(records: DataFrame) -> DataFrame:
     payload = F.struct(*GOLD_COLUMNS[2:], "value")
     rows = gold.groupBy(*part, "published_at", *key).agg(F.max_by(payload, F.col("offset")).alias("_p"))
     snaps = rows.select(*part, "published_at").distinct().withColumn("_ts", F.unix_micros("published_at"))
-    chained = exclusive_running_max(snaps, "_ts", "published_at", "prev_at", partition_by=part).drop("_ts")
+    stamps = records.where(F.col("topic").isin(*GOLD_TOPIC_BY_CLASS.values())).select(
+        F.unix_micros("published_at").alias("_ts")
+    )
+    chained = exclusive_running_max(
+        snaps, "_ts", "published_at", "prev_at", partition_by=part, splits_source=stamps
+    ).drop("_ts")
     successor = chained.where(F.col("prev_at").isNotNull()).select(
         *part, F.col("prev_at").alias("published_at"), F.col("published_at").alias("next_at")
     )
