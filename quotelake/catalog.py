@@ -34,7 +34,7 @@ def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = spread_small_input(read_table(spark, tables_dir, "quote_lines"))
+    lines = spread_small_input(read_table(spark, tables_dir, "quote_lines"), ["file_id", "line_no"])
     return read_table(spark, tables_dir, "quote_files"), lines
 
 
