@@ -323,7 +323,7 @@ def extract_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- topics and lake
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_records")
+    return spread_small_input(read_table(spark, tables_dir, "topic_records"), ["topic", "partition", "offset"])
 
 
 def topic_record_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
