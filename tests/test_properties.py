@@ -90,3 +90,45 @@ def test_sequence_stamps_do_not_depend_on_layout(spark, small_dir):
     b = stamp_sequence_time(wanted_rows(files.repartition(5), lines.repartition(7, "line_no"))).select(
         "file_id", "line_no", "updated_at")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_one_huge_file_is_numbered_in_many_tasks(spark):
+    # A single made-up file holding every line: the numbering window still runs per block.
+    n = 20000
+    df = spark.range(2, n + 2).select(
+        F.lit(1).cast("long").alias("file_id"), F.col("id").cast("int").alias("line_no"),
+        F.lit("IPCA").alias("bond_class"),
+    )
+    numbered = number_rows(df, ["file_id", "bond_class"], "line_no", block_span=1000)
+    tasks = numbered.select(F.spark_partition_id().alias("p")).distinct().count()
+    got = numbered.agg(F.min("seq"), F.max("seq"), F.countDistinct("seq"), F.sum(F.col("seq") - F.col("line_no"))).first()
+    assert tuple(got) == (0, n - 1, n, -2 * n)
+    assert tasks > 1
+
+
+def _rank_ok(values: list[float], answer: float, q: float) -> bool:
+    """The answer is a value whose rank range (ties share consecutive ranks) comes within 0.01 n of ceil(q n)."""
+    import math
+
+    ordered = sorted(values)
+    n = len(ordered)
+    target = math.ceil(q * n)
+    ranks = [i + 1 for i, v in enumerate(ordered) if v == answer]
+    return bool(ranks) and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_spread_quantiles_against_brute_force(spark, small_dir, odd_dir):
+    from quotelake.functions.spread import spread_pct
+
+    for tables in (small_dir, odd_dir):
+        silver = cleaning.silver_clean(read_table(spark, tables, "bronze_quotes"))
+        spreads = {}
+        for r in silver.select("base_date", "bond_class", spread_pct().alias("s")).collect():
+            if r.s is not None:
+                spreads.setdefault((r.base_date, r.bond_class), []).append(r.s)
+        got = catalog.spread_quantiles_approx(spark, tables).collect()
+        assert {(r.base_date, r.bond_class) for r in got} == set(spreads)
+        for r in got:
+            values = spreads[(r.base_date, r.bond_class)]
+            assert r.n_spreads == len(values)
+            assert _rank_ok(values, r.p50_spread_pct, 0.5) and _rank_ok(values, r.p90_spread_pct, 0.9)
