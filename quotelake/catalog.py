@@ -467,3 +467,12 @@ def quote_repeat_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_variant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze class spellings with their rows and the class each denotes."""
     return aud.class_variant_audit(_bronze(spark, tables_dir), S.WANTED_CLASSES)
+
+
+def lake_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One lake export poll from an empty mark: every stamped bronze row and one gold snapshot, as JSON lines."""
+    from quotelake.plans.export import lake_export as export_poll
+
+    base = work_dir(spark, "lake_export")
+    gold = _written_gold(spark, tables_dir, "lake_export_gold")
+    return export_poll(spark, _bronze(spark, tables_dir), gold, f"{base}/lake", f"{base}/state", 1)

@@ -451,7 +451,7 @@ FROM stamped GROUP BY ALL"""
 # Queries whose value column holds JSON text: compare the parsed objects.
 JSON_VALUED = {
     "json_encode", "topic_publish", "bronze_incremental_export", "gold_snapshot_export", "gold_change_feed",
-    "json_lake_sink", "file_rollover", "topic_lake_sink",
+    "json_lake_sink", "file_rollover", "topic_lake_sink", "lake_export",
 }
 
 TOPIC_SUBSCRIBE_SQL = "SELECT DISTINCT * FROM topic_records WHERE topic = 'quotes.bronze.pre'"
@@ -476,3 +476,11 @@ FROM (SELECT bond_class, count(*) AS n_rows,
              CASE WHEN translate(upper(trim(bond_class)), 'ÁÀÂÃÉÈÊÍÓÔÕÚÇ', 'AAAAEEEIOOOUC') IN ('IPCA', 'PRE-FIXADOS')
                   THEN translate(upper(trim(bond_class)), 'ÁÀÂÃÉÈÊÍÓÔÕÚÇ', 'AAAAEEEIOOOUC') END AS canonical_class
       FROM bronze_quotes GROUP BY bond_class) g"""
+
+LAKE_EXPORT_SQL = _with(SILVER_CTE, GOLD_CTE) + f"""SELECT topic, value FROM (
+  SELECT {_BRONZE_TOPIC} AS topic, CAST({_BRONZE_JSON} AS VARCHAR) AS value FROM bronze_quotes
+  WHERE updated_at IS NOT NULL) b WHERE topic IS NOT NULL
+UNION ALL
+SELECT topic, value FROM (
+  SELECT CASE bond_class WHEN 'IPCA' THEN 'quotes.gold.ipca' WHEN 'PRE-FIXADOS' THEN 'quotes.gold.pre' END AS topic,
+         CAST({_GOLD_JSON} AS VARCHAR) AS value FROM gold) g WHERE topic IS NOT NULL"""

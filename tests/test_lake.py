@@ -36,3 +36,37 @@ def test_compaction_keeps_records_and_reduces_files(spark, scratch_dir):
     after = {r.topic: r.n_files for r in lake.lake_file_counts(spark, root).collect()}
     assert all(after[t] < before[t] for t in before)
     assert sorted(map(tuple, lake.read_json_lake(spark, root).collect())) == sorted(map(tuple, recs.collect()))
+
+
+def test_full_compatibility_rules(spark):
+    import pytest
+    from pyspark.sql import types as T
+
+    known = T.StructType([T.StructField("a", T.DoubleType()), T.StructField("b", T.StringType())])
+    added = T.StructType(known.fields + [T.StructField("c", T.LongType(), True)])
+    retyped = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    assert lake.schema_compatible(added, known, "FULL") == []
+    assert lake.schema_compatible(retyped, known, "FULL") != []
+    assert lake.schema_compatible(retyped, known, "NONE") == []
+    df = spark.createDataFrame([(1.0, 5)], "a double, c long")
+    assert lake.conform(df, known).collect()[0].asDict() == {"a": 1.0, "b": None}
+    with pytest.raises(lake.IncompatibleSchema):
+        lake.conform(spark.createDataFrame([("x",)], "a string"), known)
+
+
+def test_second_export_poll_sends_no_bronze_row_twice(spark, small_dir, scratch_dir):
+    from quotelake.operators.aggregates import gold_daily_metrics
+    from quotelake.operators.cleaning import silver_clean
+    from quotelake.plans.export import lake_export
+    from quotelake.session import read_table
+
+    bronze = read_table(spark, small_dir, "bronze_quotes")
+    gold = gold_daily_metrics(silver_clean(bronze))
+    first = lake_export(spark, bronze, gold, f"{scratch_dir}/lake", f"{scratch_dir}/state", 1)
+    counts1 = {r.topic: r["count"] for r in first.groupBy("topic").count().collect()}
+    second = lake_export(spark, bronze, gold, f"{scratch_dir}/lake", f"{scratch_dir}/state", 2)
+    counts2 = {r.topic: r["count"] for r in second.groupBy("topic").count().collect()}
+    for t in ("quotes.bronze.ipca", "quotes.bronze.pre"):
+        assert counts2[t] == counts1[t]
+    for t in ("quotes.gold.ipca", "quotes.gold.pre"):
+        assert counts2[t] == 2 * counts1[t]
