@@ -22,11 +22,15 @@ from quotelake.operators import ingest as ing
 from quotelake.operators import export as exp
 from quotelake.operators import quality as qual
 from quotelake.operators import topics as tp
-from quotelake.plans import layers
+from quotelake.plans import layers, marks
+from quotelake.plans.export import lake_export as export_poll
 from quotelake.session import read_table, spread_small_input, table_path, work_dir
 from quotelake.sources import lake
 from quotelake.sources import quote_files as qf
 from quotelake.sources.tables import overwrite_table, read_parquet
+from quotelake.streaming import gold as sg
+from quotelake.streaming import ingest as si
+from quotelake.streaming import topics as st
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,8 +302,6 @@ def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_incremental_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records for the bronze rows of the extract window, published oldest first; the mark is then saved."""
-    from quotelake.plans import marks
-
     base = work_dir(spark, "bronze_incremental_export")
     return marks.publish_window(spark, _bronze(spark, tables_dir), EXTRACT_AFTER, EXTRACT_BEFORE,
                                 f"{base}/topics", f"{base}/state")
@@ -414,8 +416,6 @@ def stamp_overflow_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_subscribe(spark: SparkSession, tables_dir: str, topic: str = "quotes.bronze.pre") -> DataFrame:
     """One topic consumed as a checkpointed stream; a restart with no new input adds nothing."""
-    from quotelake.streaming import topics as st
-
     base = work_dir(spark, "topic_subscribe")
     source = table_path(tables_dir, "topic_records")
     for _ in range(2):
@@ -425,8 +425,6 @@ def topic_subscribe(spark: SparkSession, tables_dir: str, topic: str = "quotes.b
 
 def topic_lake_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four topics streamed into the JSON lake (at most two records per file), read back."""
-    from quotelake.streaming import topics as st
-
     base = work_dir(spark, "topic_lake_sink")
     source = table_path(tables_dir, "topic_records")
     topics = list(S.BRONZE_TOPIC_BY_CLASS.values()) + list(S.GOLD_TOPIC_BY_CLASS.values())
@@ -437,8 +435,6 @@ def topic_lake_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote lines ingested into bronze as a stream, file by file; a restart adds nothing."""
-    from quotelake.streaming import ingest as si
-
     base = work_dir(spark, "streaming_bronze_ingest")
     files = read_table(spark, tables_dir, "quote_files")
     source = table_path(tables_dir, "quote_lines")
@@ -449,8 +445,6 @@ def streaming_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_gold_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold kept current from bronze read as a stream; a restart changes nothing."""
-    from quotelake.streaming import gold as sg
-
     base = work_dir(spark, "streaming_gold_daily")
     source = table_path(tables_dir, "bronze_quotes")
     for _ in range(2):
@@ -471,8 +465,6 @@ def class_variant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lake_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One lake export poll from an empty mark: every stamped bronze row and one gold snapshot, as JSON lines."""
-    from quotelake.plans.export import lake_export as export_poll
-
     base = work_dir(spark, "lake_export")
     gold = _written_gold(spark, tables_dir, "lake_export_gold")
     return export_poll(spark, _bronze(spark, tables_dir), gold, f"{base}/lake", f"{base}/state", 1)
