@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.functions import json_codec as J
 from quotelake.operators.sequencing import exclusive_running_max
 from quotelake.schemas import BRONZE_TOPIC_BY_CLASS, GOLD_COLUMNS, GOLD_TOPIC_BY_CLASS, MEASURES
+from quotelake.session import checkpoint_root
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -130,6 +131,11 @@ def gold_change_feed(records: DataFrame) -> DataFrame:
     gold = _gold_records(records)
     payload = F.struct(*GOLD_COLUMNS[2:], "value")
     rows = gold.groupBy(*part, "published_at", *key).agg(F.max_by(payload, F.col("offset")).alias("_p"))
+    # The snapshot rows feed the snapshot chain and both sides of the comparison; a
+    # reliable checkpoint in the shared folder decodes the records once and survives
+    # lost executors.
+    checkpoint_root(records.sparkSession)
+    rows = rows.checkpoint()
     snaps = rows.select(*part, "published_at").distinct().withColumn("_ts", F.unix_micros("published_at"))
     stamps = records.where(F.col("topic").isin(*GOLD_TOPIC_BY_CLASS.values())).select(
         F.unix_micros("published_at").alias("_ts")
