@@ -10,6 +10,7 @@ Two bases are supported:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -115,9 +116,16 @@ def append_files(files: DataFrame, lines: DataFrame, bronze_path: str, load_id:
     try:
         obs, exprs = class_counts(f"bronze_{load_id}_{append_id}")
         rows = ingest_from_file_lines(joined, date_basis)
-        write_load(rows.observe(obs, *exprs), bronze_path, load_id, append_id)
-        overwrite_table(rejected_file_lines(joined), quarantine_path)
-        overwrite_table(rejected_files(files, lines), rejected_path)
+        # The three writes are independent Spark jobs; submitted together they share the
+        # cluster instead of waiting for each other.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            jobs = [
+                pool.submit(write_load, rows.observe(obs, *exprs), bronze_path, load_id, append_id),
+                pool.submit(overwrite_table, rejected_file_lines(joined), quarantine_path),
+                pool.submit(overwrite_table, rejected_files(files, lines), rejected_path),
+            ]
+            for job in jobs:
+                job.result()
         return dict(obs.get)
     finally:
         joined.unpersist()
