@@ -76,3 +76,15 @@ def test_window_publish_saves_the_mark(spark, small_dir, scratch_dir):
     last = window.where(F.upper(F.trim("bond_class")).isin("IPCA", "PRE-FIXADOS")).agg(F.max("updated_at")).first()[0]
     assert mark == (last or dt.datetime.fromisoformat(catalog.EXTRACT_AFTER))
     assert out.count() == window.where(F.upper(F.trim("bond_class")).isin("IPCA", "PRE-FIXADOS")).count()
+
+
+def test_mark_skips_rows_at_or_below_it(spark, scratch_dir):
+    import datetime as dt
+
+    t = [dt.datetime(2024, 3, 1, h) for h in range(1, 5)]
+    first = spark.createDataFrame([(1, t[0]), (1, t[2])], "load_id long, updated_at timestamp")
+    state, out = f"{scratch_dir}/marks", f"{scratch_dir}/out"
+    assert marks.poll_once(spark, first, state, out) == 2
+    grown = first.unionByName(spark.createDataFrame([(2, t[1]), (2, t[2]), (2, t[3])], "load_id long, updated_at timestamp"))
+    assert marks.poll_once(spark, grown, state, out) == 1
+    assert sorted(r.updated_at for r in marks.exported(spark, out).where("load_id = 2").collect()) == [t[3]]
