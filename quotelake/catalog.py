@@ -468,3 +468,8 @@ def lake_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "lake_export")
     gold = _written_gold(spark, tables_dir, "lake_export_gold")
     return export_poll(spark, _bronze(spark, tables_dir), gold, f"{base}/lake", f"{base}/state", 1)
+
+
+def gold_export_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest exported gold snapshot per day and class against gold recomputed from bronze."""
+    return tp.gold_export_reconcile(_records(spark, tables_dir), _gold(spark, tables_dir))

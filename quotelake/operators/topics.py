@@ -229,3 +229,26 @@ def lake_reconcile(bronze: DataFrame, records: DataFrame) -> DataFrame:
         F.coalesce("n_topic", F.lit(0)).cast("long").alias("n_topic"),
     ).withColumn("n_diff", F.col("n_source") - F.col("n_topic"))
 
+
+
+def gold_export_reconcile(records: DataFrame, gold: DataFrame) -> DataFrame:
+    """The newest exported gold row of each day and class against gold recomputed now.
+
+    Only exactly named classes are exported, so only those are compared.
+    Counts are 0 on the side that lacks the key; ``n_diff`` is current minus
+    exported, and ``buy_rate_diff`` the difference of the mean buy rates.
+    """
+    exported = gold_latest_snapshot(records).select(
+        "base_date", "bond_class", F.col("n_records").alias("n_exported"), F.col("avg_buy_rate").alias("_e_buy")
+    )
+    current = gold.where(F.col("bond_class").isin(*GOLD_TOPIC_BY_CLASS)).select(
+        "base_date", "bond_class", F.col("n_records").alias("n_current"), F.col("avg_buy_rate").alias("_c_buy")
+    )
+    both = exported.join(current, ["base_date", "bond_class"], "full_outer")
+    return both.select(
+        "base_date", "bond_class",
+        F.coalesce("n_exported", F.lit(0)).cast("long").alias("n_exported"),
+        F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"),
+        (F.coalesce("n_current", F.lit(0)) - F.coalesce("n_exported", F.lit(0))).cast("long").alias("n_diff"),
+        (F.col("_c_buy") - F.col("_e_buy")).alias("buy_rate_diff"),
+    )

@@ -484,3 +484,17 @@ UNION ALL
 SELECT topic, value FROM (
   SELECT CASE bond_class WHEN 'IPCA' THEN 'quotes.gold.ipca' WHEN 'PRE-FIXADOS' THEN 'quotes.gold.pre' END AS topic,
          CAST({_GOLD_JSON} AS VARCHAR) AS value FROM gold) g WHERE topic IS NOT NULL"""
+
+GOLD_EXPORT_RECONCILE_SQL = _with(_GOLD_RECS_CTE, SILVER_CTE, GOLD_CTE) + """,
+latest AS (
+  SELECT base_date, bond_class, n_records AS n_exported, avg_buy_rate AS e_buy FROM (
+    SELECT *, row_number() OVER (PARTITION BY base_date, bond_class
+                                 ORDER BY published_at DESC, partition DESC, "offset" DESC) AS rn
+    FROM gold_ok) r WHERE rn = 1
+),
+cur AS (SELECT base_date, bond_class, n_records AS n_current, avg_buy_rate AS c_buy FROM gold
+        WHERE bond_class IN ('IPCA', 'PRE-FIXADOS'))
+SELECT coalesce(l.base_date, c.base_date) AS base_date, coalesce(l.bond_class, c.bond_class) AS bond_class,
+       coalesce(n_exported, 0) AS n_exported, coalesce(n_current, 0) AS n_current,
+       coalesce(n_current, 0) - coalesce(n_exported, 0) AS n_diff, c_buy - e_buy AS buy_rate_diff
+FROM latest l FULL OUTER JOIN cur c ON l.base_date = c.base_date AND l.bond_class = c.bond_class"""
