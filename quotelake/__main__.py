@@ -1,6 +1,6 @@
 """Command line: run a scheduled refresh or any named query.
 
-    python -m quotelake refresh --tables DIR --out DIR [--load-id N] [--basis ingest|quote]
+    python -m quotelake refresh --tables DIR --out DIR [--load-id N] [--basis ingest|quote] [--incremental]
     python -m quotelake query NAME --tables DIR [--out DIR] [--show N]
     python -m quotelake list
 """
@@ -30,6 +30,8 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--out", required=True, help="folder for the bronze, silver, gold and report tables")
     ref.add_argument("--load-id", type=int, default=int(time.strftime("%Y%m%d%H%M")))
     ref.add_argument("--basis", choices=["ingest", "quote"], default="ingest")
+    ref.add_argument("--incremental", action="store_true",
+                     help="merge only new loads into silver and recompute only the days they touch")
     q = sub.add_parser("query", help="run one named query")
     q.add_argument("name")
     q.add_argument("--tables", required=True)
@@ -51,6 +53,13 @@ def main(argv: list[str] | None = None) -> int:
 
         files, lines = read_table(spark, args.tables, "quote_files"), read_table(spark, args.tables, "quote_lines")
         out = args.out.rstrip("/")
+        if args.incremental:
+            from quotelake.plans.merges import incremental_refresh
+
+            gold = incremental_refresh(spark, files, lines, f"{out}/bronze", f"{out}/silver", f"{out}/gold",
+                                       f"{out}/reports", args.load_id)
+            print(f"gold rows {gold.count()}")
+            return 0
         result = layers.full_refresh(spark, files, lines, f"{out}/bronze", f"{out}/silver", f"{out}/gold",
                                      f"{out}/reports", args.load_id, args.basis)
         print(f"ingested {result.ingest.counts}, silver {result.silver}, gold rows {result.gold_rows}")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from quotelake.operators.aggregates import gold_daily_metrics
 from quotelake.operators.cleaning import drop_incomplete, silver_clean
 from quotelake.schemas import BRONZE_COLUMNS, GOLD_SCHEMA, MEASURES
-from quotelake.sources.tables import overwrite_partitions, read_parquet
+from quotelake.sources.tables import overwrite_partitions, read_parquet, table_exists
 
 MARKS_DIR = "_merged_through"
 
@@ -138,11 +138,13 @@ def silver_incremental_merge(spark: SparkSession, bronze: DataFrame, silver_path
     last = new.agg(F.max("load_id").alias("m")).first()["m"]
     if last is not None:
         cleaned = stored_silver_rows(new)
-        stored = within_stamps(
-            read_parquet(spark, silver_path, STORED_SILVER_SCHEMA).where(F.col("merge_id") != F.lit(last)), cleaned
-        )
-        keys = MEASURES + ["updated_at", "source_class"]
-        fresh = cleaned.join(stored.select(*keys), keys, "left_anti")
+        fresh = cleaned
+        if table_exists(spark, silver_path):
+            stored = within_stamps(
+                read_parquet(spark, silver_path, STORED_SILVER_SCHEMA).where(F.col("merge_id") != F.lit(last)), cleaned
+            )
+            keys = MEASURES + ["updated_at", "source_class"]
+            fresh = cleaned.join(stored.select(*keys), keys, "left_anti")
         write_silver_merge(fresh, silver_path, last)
         mark_merged(spark, silver_path, last)
     return read_silver(spark, silver_path)
@@ -162,3 +164,20 @@ def within_stamps(stored: DataFrame, new: DataFrame, ts_col: str = "updated_at")
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return read_parquet(spark, silver_path, STORED_SILVER_SCHEMA).select(*SILVER_COLUMNS)
+
+
+def incremental_refresh(spark: SparkSession, files: DataFrame, lines: DataFrame, bronze_path: str, silver_path: str,
+                        gold_path: str, reports_dir: str, load_id: int) -> DataFrame:
+    """A refresh whose cost follows the new data, not the history.
+
+    The files are appended to bronze as one load; only loads not yet merged
+    go into silver (compared with stored rows in their stamp range), and only
+    the days those loads touch are recomputed in gold.  The result equals a
+    full rebuild of silver and gold over the same bronze.
+    """
+    from quotelake.plans.layers import run_bronze_ingest
+
+    run_bronze_ingest(spark, files, lines, bronze_path, load_id, reports_dir)
+    bronze = read_parquet(spark, bronze_path)
+    silver_incremental_merge(spark, bronze, silver_path)
+    return gold_upsert_merge(spark, bronze, gold_path)

@@ -88,3 +88,22 @@ def test_mark_skips_rows_at_or_below_it(spark, scratch_dir):
     grown = first.unionByName(spark.createDataFrame([(2, t[1]), (2, t[2]), (2, t[3])], "load_id long, updated_at timestamp"))
     assert marks.poll_once(spark, grown, state, out) == 1
     assert sorted(r.updated_at for r in marks.exported(spark, out).where("load_id = 2").collect()) == [t[3]]
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, scratch_dir):
+    import datetime as dt
+
+    from quotelake.plans.layers import read_gold
+    from quotelake.sources.tables import read_parquet
+    from tests.fixtures import RUN_AT, golden
+
+    paths = [f"{scratch_dir}/{n}" for n in ("bronze", "silver", "gold", "reports")]
+    for i in range(3):
+        files, lines = golden(spark, file_id=i + 1, run_at=RUN_AT + dt.timedelta(hours=12 * i))
+        merged = merges.incremental_refresh(spark, files, lines, *paths, load_id=i + 1)
+    bronze = read_parquet(spark, paths[0])
+    want = gold_daily_metrics(silver_clean(bronze)).orderBy("base_date", "bond_class")
+    compare_rows([tuple(r) for r in merged.orderBy("base_date", "bond_class").collect()],
+                 [tuple(r) for r in want.collect()], ordered=True)
+    assert merges.read_silver(spark, paths[1]).count() == silver_clean(bronze).count()
+    assert read_gold(spark, paths[2]).count() == want.count()
