@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.plans import layers
+from quotelake.plans import layers, merges
 from quotelake.schemas import QUOTE_FILES_SCHEMA, QUOTE_LINES_SCHEMA
 from quotelake.sources.tables import read_parquet
 from quotelake.streaming.common import earlier_batches, start, stream_table, write_batch_partition
@@ -73,7 +73,7 @@ def run_streaming_bronze_ingest(
 def run_micro_batch_refresh(
     spark: SparkSession, files_source: str, lines: DataFrame, bronze_path: str, silver_path: str, gold_path: str,
     state_dir: str, max_files_per_trigger: int | None = None, processing_time: str | None = None,
-    load_base: int = STREAM_LOAD_BASE,
+    load_base: int = STREAM_LOAD_BASE, incremental: bool = False,
 ) -> StreamingQuery:
     """Refresh bronze, silver and gold whenever new files are registered.
 
@@ -81,7 +81,9 @@ def run_micro_batch_refresh(
     batch, replaced on replay), then rebuilds silver and gold from the whole
     bronze table, as the scheduled refresh does.  Streaming runs one batch at
     a time; with a processing-time trigger of ten minutes it is the scheduled
-    refresh, except that it only runs when a file has landed.
+    refresh, except that it only runs when a file has landed.  With
+    ``incremental`` the batch merges only its new load into silver and
+    recomputes only the days it touches, with the same result.
     """
 
     def batch(files: DataFrame, batch_id: int) -> None:
@@ -89,8 +91,13 @@ def run_micro_batch_refresh(
         batch_lines = lines.join(fresh.select("file_id"), "file_id", "left_semi")
         _append_batch(spark, fresh, batch_lines, batch_id, bronze_path, f"{state_dir}/loaded_files",
                       f"{state_dir}/reports", load_base)
-        layers.run_silver(spark, read_parquet(spark, bronze_path), silver_path)
-        layers.run_gold(spark, read_parquet(spark, silver_path), gold_path)
+        bronze = read_parquet(spark, bronze_path)
+        if incremental:
+            merges.silver_incremental_merge(spark, bronze, silver_path)
+            merges.gold_upsert_merge(spark, bronze, gold_path)
+        else:
+            layers.run_silver(spark, bronze, silver_path)
+            layers.run_gold(spark, read_parquet(spark, silver_path), gold_path)
 
     stream = stream_table(spark, files_source, QUOTE_FILES_SCHEMA, max_files_per_trigger)
     query = start(

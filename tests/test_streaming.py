@@ -109,3 +109,24 @@ def test_subscription_with_rocksdb_state(spark, scratch_dir):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, old)
+
+
+def test_incremental_stream_refresh_equals_batch_gold(spark, scratch_dir):
+    import datetime as dt
+
+    from quotelake.plans.merges import read_stored_gold
+    from tests.fixtures import RUN_AT
+
+    src = f"{scratch_dir}/landed"
+    all_lines = None
+    for i in range(3):
+        files, lines = golden(spark, file_id=i + 1, run_at=RUN_AT + dt.timedelta(hours=10 * i))
+        files.coalesce(1).write.parquet(f"{src}/f{i}")
+        all_lines = lines if all_lines is None else all_lines.unionByName(lines)
+    si.run_micro_batch_refresh(spark, f"{src}/*", all_lines, f"{scratch_dir}/bronze", f"{scratch_dir}/silver",
+                               f"{scratch_dir}/gold", f"{scratch_dir}/state", max_files_per_trigger=1,
+                               incremental=True)
+    bronze = read_parquet(spark, f"{scratch_dir}/bronze")
+    want = [tuple(r) for r in gold_daily_metrics(silver_clean(bronze)).orderBy("base_date", "bond_class").collect()]
+    got = [tuple(r) for r in read_stored_gold(spark, f"{scratch_dir}/gold").orderBy("base_date", "bond_class").collect()]
+    compare_rows(got, want, ordered=True)
