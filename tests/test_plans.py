@@ -41,3 +41,19 @@ def test_windows_are_partitioned(spark, small_dir):
         for line in plan.splitlines():
             if line.strip().startswith("Window ["):
                 assert "SinglePartition" not in line, (name, line)
+
+
+def test_backfill_range_is_pushed_as_stamps(spark, small_dir):
+    from quotelake.plans.merges import day_range_predicate
+
+    bronze = read_table(spark, small_dir, "bronze_quotes")
+    plan = _plan(gold_daily_metrics(silver_clean(bronze.where(day_range_predicate("2024-03-01", "2024-03-31")))))
+    assert "GreaterThanOrEqual(updated_at" in plan and "LessThan(updated_at" in plan
+
+
+def test_new_loads_are_pushed_by_load_id(spark, small_dir):
+    bronze = read_table(spark, small_dir, "bronze_quotes")
+    from pyspark.sql import functions as F
+
+    plan = _plan(bronze.where(F.col("load_id") > F.lit(5)).select("updated_at"))
+    assert "GreaterThan(load_id,5)" in plan
