@@ -28,10 +28,12 @@ ORDER BY base_date, bond_class
 
 
 def count_expr() -> Column:
+    """Rows in the group."""
     return F.count(F.lit(1)).alias("n_records")
 
 
 def mean_exprs(measures: list[str] = MEASURES) -> list[Column]:
+    """``avg_<measure>`` for each measure."""
     return [F.avg(m).alias(f"avg_{m}") for m in measures]
 
 
@@ -41,14 +43,17 @@ def spread_expr() -> Column:
 
 
 def group_count(silver: DataFrame, keys: list[str] = GROUP_KEYS) -> DataFrame:
+    """Silver rows per group; repeated rows each count."""
     return silver.groupBy(*keys).agg(count_expr())
 
 
 def group_means(silver: DataFrame, keys: list[str] = GROUP_KEYS, measures: list[str] = MEASURES) -> DataFrame:
+    """Unweighted, unrounded means of the measures per group."""
     return silver.groupBy(*keys).agg(*mean_exprs(measures))
 
 
 def group_spread_pct(silver: DataFrame, keys: list[str] = GROUP_KEYS) -> DataFrame:
+    """Mean of per-row spreads per group (a mean of ratios); zero buy rates are left out."""
     return silver.groupBy(*keys).agg(spread_expr())
 
 

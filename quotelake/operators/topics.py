@@ -27,6 +27,7 @@ def topic_record_dedup(records: DataFrame) -> DataFrame:
 
 
 def decode_field(fields: Column, name: str, kind: str) -> Column:
+    """One field of a parsed record value, converted only when its JSON type is ``kind``."""
     if kind == "number":
         return J.number_field(fields, name)
     if kind == "string":

@@ -53,6 +53,7 @@ def ingest_from_file_lines(joined: DataFrame, date_basis: str = "ingest") -> Dat
 
 
 def silver_rows(bronze: DataFrame, date_basis: str = "ingest") -> DataFrame:
+    """Silver over bronze on the chosen date basis."""
     if date_basis == "ingest":
         return silver_clean(bronze)
     return silver_clean_quote_basis(bronze)
@@ -154,6 +155,7 @@ def run_gold(spark: SparkSession, silver: DataFrame, gold_path: str) -> int:
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
+    """The stored gold table in (base_date, bond_class) order."""
     return sort_rows(read_parquet(spark, gold_path).select(*[f.name for f in GOLD_SCHEMA.fields]))
 
 

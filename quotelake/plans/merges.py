@@ -40,11 +40,13 @@ def merged_through(spark: SparkSession, table_path: str) -> int | None:
 
 
 def mark_merged(spark: SparkSession, table_path: str, load_id: int) -> None:
+    """Record that loads up to ``load_id`` are merged (an empty marker file)."""
     p, fs = _fs(spark, f"{table_path}/{MARKS_DIR}/{int(load_id)}")
     fs.create(p, True).close()
 
 
 def read_stored_gold(spark: SparkSession, gold_path: str) -> DataFrame:
+    """The stored gold table, laid out by base_date, in gold columns."""
     return read_parquet(spark, gold_path, GOLD_SCHEMA).select(*[f.name for f in GOLD_SCHEMA.fields])
 
 
@@ -122,6 +124,7 @@ def stored_silver_rows(bronze: DataFrame) -> DataFrame:
 
 
 def write_silver_merge(rows: DataFrame, silver_path: str, merge_id: int) -> None:
+    """Write one merge's silver rows as its own partition, replacing an earlier attempt."""
     overwrite_partitions(rows.withColumn("merge_id", F.lit(merge_id).cast("long")), silver_path, ["merge_id"])
 
 
@@ -163,6 +166,7 @@ def within_stamps(stored: DataFrame, new: DataFrame, ts_col: str = "updated_at")
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The stored silver rows in silver columns."""
     return read_parquet(spark, silver_path, STORED_SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 

@@ -47,6 +47,7 @@ def daily_sums(silver: DataFrame) -> DataFrame:
 
 
 def merge_sums(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Add a batch's per-day sums to the running totals (full outer join on the day and class)."""
     if old is None:
         return new
     both = old.select(*GROUP_KEYS, *[F.col(c).alias(f"o_{c}") for c in SUM_COLUMNS]).join(
@@ -63,6 +64,7 @@ def merge_sums(old: DataFrame | None, new: DataFrame) -> DataFrame:
 
 
 def gold_from_sums(sums: DataFrame) -> DataFrame:
+    """Gold rows from the running totals: means as sum ÷ count, spread over defined spreads only."""
     n = F.col("n_records")
     return sums.select(
         *GROUP_KEYS, "n_records",
