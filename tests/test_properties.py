@@ -132,3 +132,17 @@ def test_spread_quantiles_against_brute_force(spark, small_dir, odd_dir):
             values = spreads[(r.base_date, r.bond_class)]
             assert r.n_spreads == len(values)
             assert _rank_ok(values, r.p50_spread_pct, 0.5) and _rank_ok(values, r.p90_spread_pct, 0.9)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 300), st.one_of(st.none(), st.integers(0, 1000))),
+                min_size=1, max_size=80, unique_by=lambda t: (t[0], t[1])),
+       st.integers(min_value=2, max_value=7))
+def test_partitioned_running_max_matches_brute_force(spark, triples, n_blocks):
+    df = spark.createDataFrame(triples, "p long, k long, v long")
+    got = {(r.p, r.k): r.m for r in exclusive_running_max(df, "k", "v", "m", partition_by=["p"], n_blocks=n_blocks).collect()}
+    want = {}
+    for p, k, _ in triples:
+        earlier = [v for pp, kk, v in triples if pp == p and kk < k and v is not None]
+        want[(p, k)] = max(earlier) if earlier else None
+    assert got == want
