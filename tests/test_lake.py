@@ -70,3 +70,18 @@ def test_second_export_poll_sends_no_bronze_row_twice(spark, small_dir, scratch_
         assert counts2[t] == counts1[t]
     for t in ("quotes.gold.ipca", "quotes.gold.pre"):
         assert counts2[t] == 2 * counts1[t]
+
+
+def test_rollover_lake_files_hold_one_or_two_records(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from quotelake.operators.topics import topic_record_dedup
+    from quotelake.session import read_table
+
+    recs = topic_record_dedup(read_table(spark, small_dir, "topic_records")).where(F.col("value").isNotNull())
+    root = f"{scratch_dir}/lake"
+    lake.write_json_lake(recs, root, max_records_per_file=2)
+    per_file = spark.read.text(root).groupBy(F.col("_metadata.file_path")).count()
+    sizes = {r["count"] for r in per_file.collect()}
+    assert sizes <= {1, 2}
+    assert lake.read_json_lake(spark, root).count() == recs.count()
