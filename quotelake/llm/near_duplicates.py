@@ -192,7 +192,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, block:
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("family"), pa.array(packed, pa.binary())],
                                                  ["id", "family", "shingles"])
 
-    members = whole.where("text is not null").join(families, F.col("doc_id") == F.col("id")).select(
+    # Families grow with the documents, so this join is planned alike at every size.
+    members = whole.where("text is not null").join(families.hint("merge"), F.col("doc_id") == F.col("id")).select(
         "id", F.col("component").alias("family"), "text")
     members = kept(members.mapInArrow(sets, "id long, family long, shingles binary").where("length(shingles) > 0"), "sets")
     close = linked(paired_blocks(members, "family", block).select("unit", "id", "shingles"), _similar(percent))
