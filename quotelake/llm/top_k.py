@@ -4,7 +4,9 @@ Each block of vectors keeps one list per component, sorted by value.  A query
 reads all lists from their best end, down to a falling level of contribution.
 What it has read gives every vector a lower and an upper bound on its score;
 reading stops once only a few vectors can still reach the top k, and only their
-scores are resolved.
+scores are resolved.  The first vectors of a block are searched by themselves:
+their resolved scores bound the k-th best from below, which lets the reading of
+the many others stop early.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 from quotelake.llm.vector_blocks import best_rows, search_blocks, usable_vectors
 
 # Levels of contribution to read down to, as parts of the largest one; the last reads everything.
-_LEVELS = (0.3, 0.1, 0.03, 0.0, -0.03, -0.1, -0.2, -0.4, -1.0)
+_LEVELS = (0.0, -0.1, -1.0)
+_FIRST = 2048  # vectors of a block that are searched first
 
 
 class SortedLists:
@@ -27,8 +30,11 @@ class SortedLists:
         self.order = np.argsort(vectors.T, axis=1, kind="stable")
         self.values = np.take_along_axis(vectors.T, self.order, 1)
 
-    def candidates(self, query: np.ndarray, k: int, without: int = -1) -> np.ndarray:
-        """Every vector that can be among the k best (ties included), from bounds alone."""
+    def candidates(self, query: np.ndarray, k: int, without: int = -1, floor: float = -np.inf) -> np.ndarray:
+        """Every vector that can be among the k best (ties included), from bounds alone.
+
+        ``floor`` is a score that k other vectors are known to reach.
+        """
         n = len(self.vectors)
         used = np.flatnonzero(query)
         if n <= 4 * k or not len(used):
@@ -40,7 +46,7 @@ class SortedLists:
         read = np.zeros(len(used), np.int64)
         seen, total = np.zeros(n, np.int64), np.zeros(n)
         scale = max(top.max(), -bottom[0], 1)
-        for part in _LEVELS:
+        for part in _LEVELS if floor > -np.inf or n > _FIRST else _LEVELS[-1:]:  # few vectors are read at once
             level = part * scale if part > -1 else -np.inf
             rows, gains = [], []
             for i, (d, weight) in enumerate(zip(used, weights, strict=True)):
@@ -58,15 +64,14 @@ class SortedLists:
                 at = np.concatenate(rows)
                 total += np.bincount(at, np.concatenate(gains), n)
                 seen += np.bincount(at, minlength=n)
-            if level == -np.inf:
-                upper = lower = total
-            else:
-                upper = total + np.minimum(top, level).sum() - level * seen
-                lower = total + worst[len(used) - seen]
-            if without >= 0:
-                lower = lower.copy()
-                lower[without] = -np.inf
-            least = np.partition(lower, n - k)[n - k]
+            done = level == -np.inf
+            upper = total if done else total + np.minimum(top, level).sum() - level * seen
+            least = floor
+            if floor == -np.inf:
+                lower = total.copy() if done else total + worst[len(used) - seen]
+                if without >= 0:
+                    lower[without] = -np.inf
+                least = np.partition(lower, n - k)[n - k]
             open_ = np.flatnonzero(upper >= least - 0.5)  # scores are whole numbers; the margin covers rounding
             if len(open_) <= max(4 * k, n // 32):
                 break
@@ -86,13 +91,18 @@ def exact_top_k(table: DataFrame, is_query, k: int = 5, levels: int = 256) -> Da
     rows = usable_vectors(table, allow_zero=True).select(F.lit(0).alias("cell"), "vec_id", whole.alias("embedding"))
 
     def find(ids, vectors, query_ids, queries):
-        lists = SortedLists(vectors)
+        parts = [(at, SortedLists(vectors[at:end])) for at, end in ((0, _FIRST), (_FIRST, len(ids))) if at < len(ids)]
         for q, (query_id, query) in enumerate(zip(query_ids, queries, strict=True)):
-            own = np.searchsorted(ids, query_id)
-            open_ = lists.candidates(query, k, int(own) if own < len(ids) and ids[own] == query_id else -1)
-            scores = vectors[open_] @ query
+            own = int(np.searchsorted(ids, query_id))
+            own = own if own < len(ids) and ids[own] == query_id else -1
+            open_, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            for at, lists in parts:
+                floor = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) >= k else -np.inf
+                found = at + lists.candidates(query, k, own - at if at <= own < at + len(lists.vectors) else -1, floor)
+                open_ = np.concatenate([open_, found])
+                scores = np.concatenate([scores, vectors[found] @ query])
             best = best_rows(scores, ids[open_], k)
             yield q, open_[best], scores[best]
 
     queries = rows.where(is_query).withColumnRenamed("vec_id", "query_id")
-    return search_blocks(rows, queries, find, k, "long")
+    return search_blocks(rows, queries, find, k, "long", block=16_384)
