@@ -24,7 +24,7 @@ from quotelake.operators import quality as qual
 from quotelake.operators import topics as tp
 from quotelake.plans import layers, marks
 from quotelake.plans.export import lake_export as export_poll
-from quotelake.session import read_table, spread_small_input, table_path, work_dir
+from quotelake.session import read_table, table_path, work_dir
 from quotelake.sources import lake
 from quotelake.sources import quote_files as qf
 from quotelake.sources.tables import overwrite_table, read_parquet
@@ -38,8 +38,7 @@ def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = spread_small_input(read_table(spark, tables_dir, "quote_lines"), ["file_id", "line_no"])
-    return read_table(spark, tables_dir, "quote_files"), lines
+    return read_table(spark, tables_dir, "quote_files"), read_table(spark, tables_dir, "quote_lines")
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,7 +324,7 @@ def extract_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- topics and lake
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_input(read_table(spark, tables_dir, "topic_records"), ["topic", "partition", "offset"])
+    return read_table(spark, tables_dir, "topic_records")
 
 
 def topic_record_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,8 +435,7 @@ def topic_lake_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote lines ingested into bronze as a stream, file by file; a restart adds nothing."""
     base = work_dir(spark, "streaming_bronze_ingest")
-    files = read_table(spark, tables_dir, "quote_files")
-    source = table_path(tables_dir, "quote_lines")
+    files, source = table_path(tables_dir, "quote_files"), table_path(tables_dir, "quote_lines")
     for _ in range(2):
         si.run_streaming_bronze_ingest(spark, source, files, f"{base}/bronze", f"{base}/state")
     return si.read_bronze_loads(spark, f"{base}/bronze").select(*S.BRONZE_COLUMNS)

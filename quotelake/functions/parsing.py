@@ -13,9 +13,9 @@ from quotelake.schemas import FIELD_SEPARATOR, N_FIELDS
 
 # A plain decimal number once the decimal comma has become a point:
 # optional leading minus, digits, at most one point.
-PLAIN_DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A day-first date: one- or two-digit day and month, four-digit year.
-DAYFIRST_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAYFIRST_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -51,7 +51,7 @@ def _block_splits(df: DataFrame, order_by: str, n_blocks: int) -> list[float]:
     """Approximate quantile boundaries of the order column (at most ``n_blocks`` values)."""
     probs = [i / n_blocks for i in range(1, n_blocks)]
     qs = df.select(F.col(order_by).cast("double").alias("_k")).approxQuantile("_k", probs, 1.0 / (4 * n_blocks))
-    inner = sorted({q for q in qs if q is not None})
+    inner = sorted({q for q in qs if q is not None}) or [0.0]  # an empty table still needs two blocks
     return [float("-inf")] + inner + [float("inf")]
 
 

@@ -61,21 +61,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def spread_small_input(df: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than there are cores.
-
-    A table stored as one file with a few row groups is otherwise parsed by
-    a few tasks.  Large tables already split into far more partitions than
-    cores and are returned unchanged, with no extra shuffle.  Hashing on a
-    unique key (``by``) spreads evenly and, unlike round-robin, needs no
-    sort to stay deterministic when a task is retried.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *by) if by else df.repartition(cores)
-    return df
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -42,7 +42,18 @@ def write_load(df: DataFrame, path: str, load_id: int, append_id: int | None = N
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a table's contents; the schema is that of ``df``."""
+    """Replace a table's contents and keep its definition.
+
+    The first write defines the table.  Later rows are fitted to its columns,
+    in their order and types; a frame that lacks a column, has another one or
+    holds another type raises an error before anything is replaced.
+    """
+    spark = df.sparkSession
+    if table_exists(spark, path):
+        known = spark.read.parquet(path).schema
+        if sorted(known.names) != sorted(df.columns):
+            raise ValueError(f"{path} has the columns {known.names}, not {df.columns}")
+        df = df.to(known)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -7,6 +7,8 @@ is loaded once however often it is registered or a batch is replayed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,31 +38,57 @@ def files_not_loaded(spark: SparkSession, files: DataFrame, loaded_log: str, bat
     return fresh
 
 
-def _append_batch(spark, files, lines, batch_id, bronze_path, loaded_log, reports_dir, load_base):
-    load_id = stream_load_id(batch_id, load_base)
-    layers.append_files(files, lines, bronze_path, load_id, f"{reports_dir}/rejected_files/batch_id={batch_id}",
-                        f"{reports_dir}/quarantine/batch_id={batch_id}")
-    write_batch_partition(files.select("file_id"), loaded_log, batch_id)
+def _current(spark: SparkSession, source: str | DataFrame, schema: T.StructType) -> DataFrame:
+    """A table as it is now: a path is listed anew, a frame stays as it was given."""
+    return spark.read.schema(schema).parquet(source) if isinstance(source, str) else source
+
+
+def _arrivals(spark: SparkSession, sources: list[tuple[str | DataFrame, T.StructType]], max_files: int | None) -> DataFrame:
+    """The file ids of whatever lands in the sources given as paths, as one stream."""
+    streams = [stream_table(spark, s, schema, max_files).select("file_id") for s, schema in sources if isinstance(s, str)]
+    return reduce(DataFrame.union, streams)
+
+
+def _load_arrived(spark: SparkSession, arrived: DataFrame, batch_id: int, files: str | DataFrame, lines: str | DataFrame,
+                  bronze_path: str, state_dir: str, load_base: int) -> None:
+    """Load every file seen so far whose registration and lines are both there and that no earlier batch loaded.
+
+    A file that lacks either stays on the list and is tried again whenever
+    something else lands.  Only lines in the id range of the open files are
+    scanned.
+    """
+    seen_log, loaded_log = f"{state_dir}/seen_files", f"{state_dir}/loaded_files"
+    write_batch_partition(arrived.select("file_id").distinct(), seen_log, batch_id)
+    seen = earlier_batches(spark, seen_log, LOADED_SCHEMA, batch_id + 1)
+    registered = _current(spark, files, QUOTE_FILES_SCHEMA)
+    if seen is not None:
+        registered = registered.join(seen.select("file_id").distinct(), "file_id", "left_semi")
+    fresh = files_not_loaded(spark, registered, loaded_log, batch_id)
+    ids = fresh.agg(F.min("file_id").alias("low"), F.max("file_id").alias("high")).first()
+    open_lines = _current(spark, lines, QUOTE_LINES_SCHEMA).where(F.col("file_id").between(ids["low"], ids["high"]))
+    complete = fresh.join(open_lines.select("file_id").distinct(), "file_id", "left_semi")
+    layers.append_files(complete, open_lines, bronze_path, stream_load_id(batch_id, load_base),
+                        f"{state_dir}/reports/rejected_files/batch_id={batch_id}",
+                        f"{state_dir}/reports/quarantine/batch_id={batch_id}")
+    write_batch_partition(complete.select("file_id"), loaded_log, batch_id)
 
 
 def run_streaming_bronze_ingest(
-    spark: SparkSession, lines_source: str, files: DataFrame, bronze_path: str, state_dir: str,
+    spark: SparkSession, lines: str, files: str | DataFrame, bronze_path: str, state_dir: str,
     max_files_per_trigger: int | None = None, processing_time: str | None = None,
     load_base: int = STREAM_LOAD_BASE,
 ) -> StreamingQuery:
     """Ingest quote lines into bronze as they arrive, the lines of a file arriving together.
 
-    Each micro-batch joins its lines with the static file registry, keeps
-    files not loaded before, and appends them as one load.
+    ``lines`` and ``files`` are paths; both are watched, so lines may land
+    before their file is registered or after.  A frame given as ``files`` is a
+    registry that no longer changes.
     """
 
-    def batch(lines: DataFrame, batch_id: int) -> None:
-        batch_files = lines.select("file_id").distinct().join(files, "file_id", "inner")
-        fresh = files_not_loaded(spark, batch_files, f"{state_dir}/loaded_files", batch_id)
-        _append_batch(spark, fresh, lines, batch_id, bronze_path, f"{state_dir}/loaded_files",
-                      f"{state_dir}/reports", load_base)
+    def batch(arrived: DataFrame, batch_id: int) -> None:
+        _load_arrived(spark, arrived, batch_id, files, lines, bronze_path, state_dir, load_base)
 
-    stream = stream_table(spark, lines_source, QUOTE_LINES_SCHEMA, max_files_per_trigger)
+    stream = _arrivals(spark, [(lines, QUOTE_LINES_SCHEMA), (files, QUOTE_FILES_SCHEMA)], max_files_per_trigger)
     query = start(
         stream.writeStream.foreachBatch(batch).option("checkpointLocation", f"{state_dir}/checkpoint"),
         processing_time=processing_time,
@@ -71,26 +99,25 @@ def run_streaming_bronze_ingest(
 
 
 def run_micro_batch_refresh(
-    spark: SparkSession, files_source: str, lines: DataFrame, bronze_path: str, silver_path: str, gold_path: str,
+    spark: SparkSession, files: str, lines: str | DataFrame, bronze_path: str, silver_path: str, gold_path: str,
     state_dir: str, max_files_per_trigger: int | None = None, processing_time: str | None = None,
     load_base: int = STREAM_LOAD_BASE, incremental: bool = False,
 ) -> StreamingQuery:
-    """Refresh bronze, silver and gold whenever new files are registered.
-
-    A micro-batch loads its newly landed files into bronze (one load per
-    batch, replaced on replay), then rebuilds silver and gold from the whole
-    bronze table, as the scheduled refresh does.  Streaming runs one batch at
-    a time; with a processing-time trigger of ten minutes it is the scheduled
-    refresh, except that it only runs when a file has landed.  With
-    ``incremental`` the batch merges only its new load into silver and
-    recomputes only the days it touches, with the same result.
+    """Refresh bronze, silver and gold whenever files are registered or their lines land.
+
+    ``files`` and ``lines`` are paths that keep growing; a frame given as
+    ``lines`` holds lines that were all there from the start.  A micro-batch
+    loads the files that are complete into bronze (one load per batch,
+    replaced on replay), then rebuilds silver and gold from the whole bronze
+    table, as the scheduled refresh does.  Streaming runs one batch at a time;
+    with a processing-time trigger of ten minutes it is the scheduled refresh,
+    except that it only runs when something has landed.  With ``incremental``
+    the batch merges only its new load into silver and recomputes only the
+    days it touches, with the same result.
     """
 
-    def batch(files: DataFrame, batch_id: int) -> None:
-        fresh = files_not_loaded(spark, files, f"{state_dir}/loaded_files", batch_id)
-        batch_lines = lines.join(fresh.select("file_id"), "file_id", "left_semi")
-        _append_batch(spark, fresh, batch_lines, batch_id, bronze_path, f"{state_dir}/loaded_files",
-                      f"{state_dir}/reports", load_base)
+    def batch(arrived: DataFrame, batch_id: int) -> None:
+        _load_arrived(spark, arrived, batch_id, files, lines, bronze_path, state_dir, load_base)
         bronze = read_parquet(spark, bronze_path)
         if incremental:
             merges.silver_incremental_merge(spark, bronze, silver_path)
@@ -99,7 +126,7 @@ def run_micro_batch_refresh(
             layers.run_silver(spark, bronze, silver_path)
             layers.run_gold(spark, read_parquet(spark, silver_path), gold_path)
 
-    stream = stream_table(spark, files_source, QUOTE_FILES_SCHEMA, max_files_per_trigger)
+    stream = _arrivals(spark, [(files, QUOTE_FILES_SCHEMA), (lines, QUOTE_LINES_SCHEMA)], max_files_per_trigger)
     query = start(
         stream.writeStream.foreachBatch(batch).option("checkpointLocation", f"{state_dir}/checkpoint"),
         processing_time=processing_time,
