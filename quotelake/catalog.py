@@ -88,6 +88,13 @@ def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, f"{base}/silver")
 
 
+def silver_canonical_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver with one spelling per bond class, written over the stored silver table."""
+    path = f"{work_dir(spark, 'silver_canonical_class')}/silver"
+    overwrite_table(clean.silver_canonical_class(_bronze(spark, tables_dir)), path)
+    return read_parquet(spark, path)
+
+
 def silver_clean_quote_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver on the quote basis, written as the silver table and read back."""
     path = f"{work_dir(spark, 'silver_clean_quote_basis')}/silver"

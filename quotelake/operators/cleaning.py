@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.schemas import BRONZE_COLUMNS, BRONZE_QUOTE_COLUMNS, DATE_FIELDS, MEASURES
+from quotelake.schemas import BRONZE_COLUMNS, BRONZE_QUOTE_COLUMNS, DATE_FIELDS, MEASURES, WANTED_CLASSES
 
 
 def _all(conds: list[Column]) -> Column:
@@ -71,6 +73,25 @@ def silver_clean(bronze: DataFrame) -> DataFrame:
     return normalize_upper(derive_base_date(dedup_rows(rows)))
 
 
+def _plain_letters() -> tuple[str, str]:
+    """Every letter that Unicode composes from an ASCII letter and accents, and that ASCII letter."""
+    plain = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, range(0xC0, 0x2000))}
+    composed = {c: base for c, base in plain.items() if base != c and base.isascii() and base.isalpha()}
+    return "".join(composed), "".join(composed.values())
+
+
+def canonical_class(col: Column) -> Column:
+    """The exact class name a text denotes once outer white space, case and accents are ignored; else the text."""
+    bare = F.regexp_replace(F.translate(col, *_plain_letters()), r"\p{M}+", "")
+    folded = F.upper(F.regexp_replace(bare, r"(?U)^\s+|\s+\z", ""))
+    return F.when(folded.isin(*WANTED_CLASSES), folded).otherwise(col)
+
+
+def silver_canonical_class(bronze: DataFrame) -> DataFrame:
+    """Silver with one spelling per bond class, row for row; repeats are decided before."""
+    return silver_clean(bronze).withColumn("bond_class", canonical_class(F.col("bond_class")))
+
+
 def silver_clean_quote_basis(bronze: DataFrame) -> DataFrame:
     """Bronze to silver on the quote basis: business dates kept, quote date as ``base_date``."""
     required = MEASURES + ["bond_class"] + DATE_FIELDS
