@@ -93,6 +93,12 @@ def topic_schema_infer(records: DataFrame) -> DataFrame:
     )
 
 
+def _further_fields(fields: Column, known: list[str]) -> Column:
+    """The fields of a parsed object beyond the known ones, as comparable (name, JSON) pairs in name order."""
+    rest = F.map_filter(fields, lambda name, _: ~name.isin(*known))
+    return F.array_sort(F.map_entries(F.transform_values(rest, lambda _, value: F.to_json(value))))
+
+
 def _gold_records(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """Deduplicated gold records with their decoded gold fields (objects with a date and class only)."""
     topics = topics or list(GOLD_TOPIC_BY_CLASS.values())
@@ -100,6 +106,7 @@ def _gold_records(records: DataFrame, topics: list[str] | None = None) -> DataFr
     decoded = recs.withColumn("_f", J.parse_object("value")).select(
         *RECORD_KEY, "published_at", "value",
         *[decode_field(F.col("_f"), n, k).alias(n) for n, k in GOLD_VALUE_FIELDS],
+        _further_fields(F.col("_f"), [n for n, _ in GOLD_VALUE_FIELDS]).alias("further_fields"),
     )
     return decoded.where(F.col("base_date").isNotNull() & F.col("bond_class").isNotNull())
 
@@ -130,7 +137,7 @@ def gold_change_feed(records: DataFrame) -> DataFrame:
     part = ["topic", "partition"]
     key = ["base_date", "bond_class"]
     gold = _gold_records(records)
-    payload = F.struct(*GOLD_COLUMNS[2:], "value")
+    payload = F.struct(*GOLD_COLUMNS[2:], "further_fields", "value")
     rows = gold.groupBy(*part, "published_at", *key).agg(F.max_by(payload, F.col("offset")).alias("_p"))
     # The snapshot rows feed the snapshot chain and both sides of the comparison; a
     # reliable checkpoint in the shared folder decodes the records once and survives
@@ -153,7 +160,7 @@ def gold_change_feed(records: DataFrame) -> DataFrame:
     )
     both = cur.join(prev, part + ["published_at"] + key, "full_outer")
     same = F.lit(True)
-    for c in GOLD_COLUMNS[2:]:
+    for c in [*GOLD_COLUMNS[2:], "further_fields"]:
         same = same & F.col(f"cur.{c}").eqNullSafe(F.col(f"prev.{c}"))
     change = (
         F.when(F.col("prev").isNull(), "insert")

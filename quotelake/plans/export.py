@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.export import gold_snapshot_export, incremental_extract, topic_publish
 from quotelake.plans import marks
-from quotelake.sources.lake import read_json_lake, write_json_lake
+from quotelake.sources.lake import current_root, read_json_lake, write_json_lake
 
 
 def lake_export(spark: SparkSession, bronze: DataFrame, gold: DataFrame, lake_root: str, state_dir: str,
                 snapshot_id: int, max_records_per_file: int | None = None) -> DataFrame:
     """One export poll: new bronze rows since the saved mark, plus one gold snapshot, into the lake.
 
-    The bronze records of this poll are written once and the mark saved
-    after them (see :mod:`quotelake.plans.marks`); the gold snapshot is
-    written after the gold table it reads is complete.  Returns the lake.
+    Each poll has its own folder in the lake, ``poll=<n>/topic=<t>/``.  The mark
+    (see :mod:`quotelake.plans.marks`) is saved after it, so a poll that failed
+    is run again from the same mark and replaces its folder.  A lake of polls
+    holds nothing else, and is not compacted between a failure and its retry.
+    Returns the lake.
     """
     poll, mark = marks.saved_mark(spark, state_dir)
     window = incremental_extract(bronze, mark, None)
@@ -31,10 +33,10 @@ def lake_export(spark: SparkSession, bronze: DataFrame, gold: DataFrame, lake_ro
     records.write.mode("overwrite").parquet(target)
     sent = spark.read.parquet(target)
     last = sent.agg(F.max("updated_at").alias("m")).first()["m"]
-    write_json_lake(sent.select("topic", "value"), lake_root, max_records_per_file)
+    snapshot = gold_snapshot_export(gold, [snapshot_id])
+    write_json_lake(sent.select("topic", "value").unionByName(snapshot.select("topic", "value")),
+                    f"{current_root(spark, lake_root)}/poll={poll}", max_records_per_file, mode="overwrite")
     spark.createDataFrame([(poll, last if last is not None else mark)], marks.MARK_SCHEMA).coalesce(1).write.mode(
         "overwrite"
     ).parquet(f"{state_dir}/marks/poll={poll}")
-    snapshot = gold_snapshot_export(gold, [snapshot_id])
-    write_json_lake(snapshot.select("topic", "value"), lake_root, max_records_per_file)
     return read_json_lake(spark, lake_root)

@@ -23,7 +23,7 @@ from quotelake.operators.ingest import classify_rows, split_by_class, stamp_batc
 from quotelake.operators.quality import rejected_file_lines
 from quotelake.schemas import BRONZE_COLUMNS, BRONZE_QUOTE_COLUMNS, GOLD_SCHEMA, WANTED_CLASSES
 from quotelake.sources.quote_files import csv_scan, file_lines, rejected_files, typed_from_file_lines
-from quotelake.sources.tables import overwrite_table, read_parquet, write_load
+from quotelake.sources.tables import files_not_loaded, log_loaded_files, overwrite_table, read_parquet, write_load
 
 BASES = ("ingest", "quote")
 
@@ -87,13 +87,18 @@ def run_bronze_ingest(
 ) -> IngestResult:
     """Append one load to bronze and write its rejects.
 
+    Files that an earlier load brought in are left out, so each file loads
+    once; a retry of the same load replaces its own rows.  A file counts as
+    loaded once its lines were there.
     Files with a wrong header go to ``rejected_files``; lines that are not
     valid go to ``quarantine`` with a reason; the per-class row counts are
     observed during the append itself.
     """
     rejected_path = f"{reports_dir}/rejected_files/load_id={load_id}"
     quarantine_path = f"{reports_dir}/quarantine/load_id={load_id}"
+    files = files_not_loaded(spark, files, bronze_path, load_id)
     counts = append_files(files, lines, bronze_path, load_id, rejected_path, quarantine_path, date_basis)
+    log_loaded_files(files.join(lines.select("file_id").distinct(), "file_id", "left_semi"), bronze_path, load_id)
     write_counts(spark, counts, f"{reports_dir}/load_counts/load_id={load_id}")
     return IngestResult(load_id, counts, rejected_path, quarantine_path)
 

@@ -5,9 +5,9 @@ rewrite only the date partitions they recompute (dynamic partition
 overwrite), which is a keyed MERGE on (base_date, bond_class) at day
 granularity: every class of a recomputed day is recomputed with it.
 
-How far a table has been merged is kept as empty marker files named after
-the last merged ``load_id``; a marker is written only after the data it
-covers, so a failed merge is simply run again.
+The ids of the loads a table holds are logged beside it, so loads may arrive in
+any order of their ids.  They are logged only after the data they cover is
+written, so a failed merge is simply run again.
 """
 
 from __future__ import annotations
@@ -19,30 +19,37 @@ from pyspark.sql import types as T
 from quotelake.operators.aggregates import gold_daily_metrics
 from quotelake.operators.cleaning import drop_incomplete, silver_clean
 from quotelake.schemas import BRONZE_COLUMNS, GOLD_SCHEMA, MEASURES
-from quotelake.sources.tables import overwrite_partitions, read_parquet, table_exists
+from quotelake.sources.tables import overwrite_partitions, partition_files, read_parquet, table_exists
 
-MARKS_DIR = "_merged_through"
+MERGED_SCHEMA = T.StructType([T.StructField("load_id", T.LongType())])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _merged_log(table_path: str) -> str:
+    """The log's folder; the leading underscore hides it from readers of the table."""
+    return f"{table_path}/_merged/loads"
 
 
-def merged_through(spark: SparkSession, table_path: str) -> int | None:
-    """The largest load_id merged into a table, from its marker files."""
-    p, fs = _fs(spark, f"{table_path}/{MARKS_DIR}")
-    if not fs.exists(p):
-        return None
-    ids = [int(st.getPath().getName()) for st in fs.listStatus(p) if st.getPath().getName().isdigit()]
-    return max(ids) if ids else None
+def mark_merged(spark: SparkSession, table_path: str, loads: DataFrame) -> None:
+    """Record that every ``load_id`` in ``loads`` is merged."""
+    loads.select(F.col("load_id").cast("long")).distinct().coalesce(1).write.mode("append").parquet(_merged_log(table_path))
 
 
-def mark_merged(spark: SparkSession, table_path: str, load_id: int) -> None:
-    """Record that loads up to ``load_id`` are merged (an empty marker file)."""
-    p, fs = _fs(spark, f"{table_path}/{MARKS_DIR}/{int(load_id)}")
-    fs.create(p, True).close()
+def unmerged_loads(spark: SparkSession, bronze: DataFrame, table_path: str) -> DataFrame:
+    """The load ids of bronze that a table does not hold yet, whatever their order."""
+    loads = bronze.where(F.col("load_id").isNotNull()).select("load_id").distinct()
+    if not table_exists(spark, _merged_log(table_path)):
+        return loads
+    return loads.join(spark.read.schema(MERGED_SCHEMA).parquet(_merged_log(table_path)), "load_id", "left_anti")
+
+
+def rows_of_loads(bronze: DataFrame, loads: DataFrame) -> tuple[DataFrame, int | None]:
+    """The bronze rows of some loads, scanned within their id range, and the largest id (None without loads)."""
+    ids = loads.agg(F.min("load_id").alias("low"), F.max("load_id").alias("high")).first()
+    rows = bronze.where(F.col("load_id").between(ids["low"], ids["high"])).join(loads, "load_id", "left_semi")
+    return rows, ids["high"]
+
+
+STORED_GOLD_DAY_SCHEMA = T.StructType([f for f in GOLD_SCHEMA.fields if f.name != "base_date"])
 
 
 def read_stored_gold(spark: SparkSession, gold_path: str) -> DataFrame:
@@ -67,13 +74,19 @@ def gold_backfill_range(spark: SparkSession, bronze: DataFrame, gold_path: str,
 
     Returns the recomputed rows.  Because ``base_date`` is the day of the
     load stamp, the date range becomes a stamp range that is pushed into the
-    bronze scan.
+    bronze scan.  A stored date for which bronze has no rows any more is emptied.
     """
     window = bronze.where(day_range_predicate(start, end))
     gold = gold_daily_metrics(silver_clean(window)).where(
         F.col("base_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     )
+    folders = f"{gold_path}/base_date=*"
+    before = partition_files(spark, folders)
     write_gold_by_date(gold, gold_path)
+    after = partition_files(spark, folders)
+    for folder, names in before.items():
+        if start <= folder.rsplit("=", 1)[1] <= end and after[folder] == names:  # not rewritten: nothing was recomputed
+            spark.createDataFrame([], STORED_GOLD_DAY_SCHEMA).write.mode("overwrite").parquet(folder)
     return read_stored_gold(spark, gold_path).where(
         F.col("base_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     )
@@ -87,11 +100,10 @@ def gold_upsert_merge(spark: SparkSession, bronze: DataFrame, gold_path: str) ->
     only those days' rows) and replace the stored rows of those days; every
     other day's files are left as they are.
     """
-    done = merged_through(spark, gold_path)
-    new = bronze if done is None else bronze.where(F.col("load_id") > F.lit(done))
+    loads = unmerged_loads(spark, bronze, gold_path)
+    new, last = rows_of_loads(bronze, loads)
     touched = new.where(F.col("updated_at").isNotNull()).select(F.to_date("updated_at").alias("base_date")).distinct()
-    stats = new.agg(F.max("load_id").alias("m"), F.min("updated_at").alias("lo"), F.max("updated_at").alias("hi")).first()
-    last = stats["m"]
+    stats = new.agg(F.min("updated_at").alias("lo"), F.max("updated_at").alias("hi")).first()
     if last is None:
         return read_stored_gold(spark, gold_path)
     candidates = bronze
@@ -101,7 +113,7 @@ def gold_upsert_merge(spark: SparkSession, bronze: DataFrame, gold_path: str) ->
     rows = candidates.withColumn("base_date", F.to_date("updated_at")).join(touched, "base_date", "left_semi")
     gold = gold_daily_metrics(silver_clean(rows.drop("base_date")))
     write_gold_by_date(gold, gold_path)
-    mark_merged(spark, gold_path, last)
+    mark_merged(spark, gold_path, loads)
     return read_stored_gold(spark, gold_path)
 
 
@@ -134,11 +146,10 @@ def silver_incremental_merge(spark: SparkSession, bronze: DataFrame, silver_path
     New rows are cleaned, made distinct, and kept only if stored silver does
     not already hold them (compared on the measures, stamp and class as
     stored in bronze); they are written as one new partition named after the
-    last load merged, so a retried merge replaces its own partition.
+    largest load id merged, so a retried merge replaces its own partition.
     """
-    done = merged_through(spark, silver_path)
-    new = bronze if done is None else bronze.where(F.col("load_id") > F.lit(done))
-    last = new.agg(F.max("load_id").alias("m")).first()["m"]
+    loads = unmerged_loads(spark, bronze, silver_path)
+    new, last = rows_of_loads(bronze, loads)
     if last is not None:
         cleaned = stored_silver_rows(new)
         fresh = cleaned
@@ -149,7 +160,7 @@ def silver_incremental_merge(spark: SparkSession, bronze: DataFrame, silver_path
             keys = MEASURES + ["updated_at", "source_class"]
             fresh = cleaned.join(stored.select(*keys), keys, "left_anti")
         write_silver_merge(fresh, silver_path, last)
-        mark_merged(spark, silver_path, last)
+        mark_merged(spark, silver_path, loads)
     return read_silver(spark, silver_path)
 
 

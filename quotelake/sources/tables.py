@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -82,3 +82,41 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def partition_files(spark: SparkSession, pattern: str) -> dict[str, frozenset[str]]:
+    """The names of the data files in each partition folder that matches a glob pattern.
+
+    A rewrite gives every file a new name, so a folder whose names stay the
+    same was left alone.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {
+        folder.getPath().toString(): frozenset(f.getPath().getName() for f in fs.listStatus(folder.getPath())
+                                               if f.getPath().getName()[0] not in "._")
+        for folder in fs.globStatus(path) or []
+    }
+
+
+LOADED_FILES_SCHEMA = StructType([StructField("file_id", LongType()), StructField("append_id", LongType())])
+
+
+def _loaded_log(bronze_path: str) -> str:
+    """The log's folder; the leading underscore hides it from readers of bronze."""
+    return f"{bronze_path}/_loaded/files"
+
+
+def files_not_loaded(spark: SparkSession, files: DataFrame, bronze_path: str, append_id: int) -> DataFrame:
+    """Registered files that no other append brought into bronze; a retried append gets its own files again."""
+    log = _loaded_log(bronze_path)
+    if not table_exists(spark, log):
+        return files
+    others = spark.read.schema(LOADED_FILES_SCHEMA).parquet(log).where(F.col("append_id") != append_id)
+    return files.join(others.select("file_id"), "file_id", "left_anti").select(files.columns)
+
+
+def log_loaded_files(files: DataFrame, bronze_path: str, append_id: int) -> None:
+    """Record the files an append brought into bronze, replacing what an earlier attempt recorded."""
+    rows = files.select(F.col("file_id").cast("long")).distinct().withColumn("append_id", F.lit(append_id).cast("long"))
+    overwrite_partitions(rows, _loaded_log(bronze_path), ["append_id"])

@@ -16,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.plans import layers, merges
 from quotelake.schemas import QUOTE_FILES_SCHEMA, QUOTE_LINES_SCHEMA
-from quotelake.sources.tables import read_parquet
+from quotelake.sources.tables import files_not_loaded, log_loaded_files, read_parquet
 from quotelake.streaming.common import earlier_batches, start, stream_table, write_batch_partition
 
-LOADED_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("batch_id", T.LongType())])
+SEEN_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 # Stream loads get ids far above those of batch loads, one per micro-batch.
 STREAM_LOAD_BASE = 10**15
@@ -29,15 +29,6 @@ def stream_load_id(batch_id: int, base: int = STREAM_LOAD_BASE) -> int:
     return base + batch_id
 
 
-def files_not_loaded(spark: SparkSession, files: DataFrame, loaded_log: str, batch_id: int) -> DataFrame:
-    """Registered files of this batch that no earlier batch loaded (one row per file)."""
-    fresh = files.dropDuplicates(["file_id"])
-    done = earlier_batches(spark, loaded_log, LOADED_SCHEMA, batch_id)
-    if done is not None:
-        fresh = fresh.join(done.select("file_id"), "file_id", "left_anti")
-    return fresh
-
-
 def _current(spark: SparkSession, source: str | DataFrame, schema: T.StructType) -> DataFrame:
     """A table as it is now: a path is listed anew, a frame stays as it was given."""
     return spark.read.schema(schema).parquet(source) if isinstance(source, str) else source
@@ -51,26 +42,26 @@ def _arrivals(spark: SparkSession, sources: list[tuple[str | DataFrame, T.Struct
 
 def _load_arrived(spark: SparkSession, arrived: DataFrame, batch_id: int, files: str | DataFrame, lines: str | DataFrame,
                   bronze_path: str, state_dir: str, load_base: int) -> None:
-    """Load every file seen so far whose registration and lines are both there and that no earlier batch loaded.
+    """Load every file seen so far whose registration and lines are both there and that no other load brought in.
 
     A file that lacks either stays on the list and is tried again whenever
     something else lands.  Only lines in the id range of the open files are
     scanned.
     """
-    seen_log, loaded_log = f"{state_dir}/seen_files", f"{state_dir}/loaded_files"
+    seen_log, load_id = f"{state_dir}/seen_files", stream_load_id(batch_id, load_base)
     write_batch_partition(arrived.select("file_id").distinct(), seen_log, batch_id)
-    seen = earlier_batches(spark, seen_log, LOADED_SCHEMA, batch_id + 1)
+    seen = earlier_batches(spark, seen_log, SEEN_SCHEMA, batch_id + 1)
     registered = _current(spark, files, QUOTE_FILES_SCHEMA)
     if seen is not None:
         registered = registered.join(seen.select("file_id").distinct(), "file_id", "left_semi")
-    fresh = files_not_loaded(spark, registered, loaded_log, batch_id)
+    fresh = files_not_loaded(spark, registered.dropDuplicates(["file_id"]), bronze_path, load_id)
     ids = fresh.agg(F.min("file_id").alias("low"), F.max("file_id").alias("high")).first()
     open_lines = _current(spark, lines, QUOTE_LINES_SCHEMA).where(F.col("file_id").between(ids["low"], ids["high"]))
     complete = fresh.join(open_lines.select("file_id").distinct(), "file_id", "left_semi")
-    layers.append_files(complete, open_lines, bronze_path, stream_load_id(batch_id, load_base),
+    layers.append_files(complete, open_lines, bronze_path, load_id,
                         f"{state_dir}/reports/rejected_files/batch_id={batch_id}",
                         f"{state_dir}/reports/quarantine/batch_id={batch_id}")
-    write_batch_partition(complete.select("file_id"), loaded_log, batch_id)
+    log_loaded_files(complete, bronze_path, load_id)
 
 
 def run_streaming_bronze_ingest(

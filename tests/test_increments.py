@@ -38,11 +38,11 @@ def test_gold_merge_and_backfill(spark, small_dir, scratch_dir):
     cut = ids[len(ids) // 2]
     path = f"{scratch_dir}/gold"
     merges.write_gold_by_date(gold_daily_metrics(silver_clean(bronze.where(F.col("load_id") <= cut))), path)
-    merges.mark_merged(spark, path, cut)
+    merges.mark_merged(spark, path, bronze.where(F.col("load_id") <= cut))
     merged = merges.gold_upsert_merge(spark, bronze, path)
     want = gold_daily_metrics(silver_clean(bronze))
     compare_rows(sorted(map(tuple, merged.collect())), sorted(map(tuple, want.collect())), ordered=True)
-    assert merges.merged_through(spark, path) == ids[-1]
+    assert merges.unmerged_loads(spark, bronze, path).count() == 0
     before = {r.base_date: r.n_records for r in merges.read_stored_gold(spark, path).where("base_date < '2024-03-01'").collect()}
     merges.gold_backfill_range(spark, bronze, path, "2024-03-01", "2024-03-31")
     after = {r.base_date: r.n_records for r in merges.read_stored_gold(spark, path).where("base_date < '2024-03-01'").collect()}
@@ -54,7 +54,7 @@ def test_silver_merge_equals_full_clean(spark, small_dir, scratch_dir):
     cut = ids[len(ids) // 2]
     path = f"{scratch_dir}/silver"
     merges.write_silver_merge(merges.stored_silver_rows(bronze.where(F.col("load_id") <= cut)), path, cut)
-    merges.mark_merged(spark, path, cut)
+    merges.mark_merged(spark, path, bronze.where(F.col("load_id") <= cut))
     got = merges.silver_incremental_merge(spark, bronze, path)
     again = merges.silver_incremental_merge(spark, bronze, path)
     want = silver_clean(bronze)
