@@ -22,7 +22,7 @@ from quotelake.operators import ingest as ing
 from quotelake.operators import export as exp
 from quotelake.operators import quality as qual
 from quotelake.operators import topics as tp
-from quotelake.plans import layers, marks
+from quotelake.plans import layers, marks, sinks
 from quotelake.plans.export import lake_export as export_poll
 from quotelake.session import read_table, table_path, work_dir
 from quotelake.sources import lake
@@ -198,22 +198,22 @@ def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_decimal_comma(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five measures of each well-formed line read as decimal-comma numbers."""
-    return csv_scan(spark, tables_dir).select("file_id", "line_no", *S.MEASURES)
+    return qf.csv_scan(*_files(spark, tables_dir)).select("file_id", "line_no", *S.MEASURES)
 
 
 def parse_dayfirst_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maturity and quote dates of each well-formed line read day first."""
-    return csv_scan(spark, tables_dir).select("file_id", "line_no", *S.DATE_FIELDS)
+    return qf.csv_scan(*_files(spark, tables_dir)).select("file_id", "line_no", *S.DATE_FIELDS)
 
 
 def project_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """csv_scan rows reduced to the five measures."""
-    return ing.project_measures(csv_scan(spark, tables_dir))
+    return ing.project_measures(qf.csv_scan(*_files(spark, tables_dir)))
 
 
 def classify_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each csv_scan row labelled with its class by exact bond name."""
-    return ing.classify_rows(csv_scan(spark, tables_dir)).select("file_id", "line_no", "bond_name", "bond_class")
+    return ing.classify_rows(qf.csv_scan(*_files(spark, tables_dir))).select("file_id", "line_no", "bond_name", "bond_class")
 
 
 def split_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,8 +265,11 @@ def schema_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected lines with the first reason that applies."""
-    return qual.quarantine_invalid(*_files(spark, tables_dir))
+    """Rejected lines with the first reason that applies, as written by the load that takes the valid ones to bronze."""
+    files, lines = _files(spark, tables_dir)
+    base = work_dir(spark, "quarantine_invalid")
+    load = layers.run_bronze_ingest(spark, files, lines, f"{base}/bronze", 1, f"{base}/reports")
+    return read_parquet(spark, load.quarantine_path)
 
 
 def file_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,8 +284,10 @@ EXTRACT_BEFORE = "2024-03-08 00:00:00"
 
 
 def incremental_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze rows stamped strictly inside the extract window, oldest first."""
-    return exp.incremental_extract(_bronze(spark, tables_dir), EXTRACT_AFTER, EXTRACT_BEFORE)
+    """Bronze rows stamped strictly inside the extract window, oldest first; the next mark is saved."""
+    base = work_dir(spark, "incremental_extract")
+    return marks.extract_window(spark, _bronze(spark, tables_dir), EXTRACT_AFTER, EXTRACT_BEFORE,
+                                f"{base}/rows", f"{base}/state")
 
 
 def _written_gold(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -319,8 +324,11 @@ def gold_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resumable_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows a strict time-mark export sends when bronze is polled after every load."""
-    return exp.resumable_extract_rows(_bronze(spark, tables_dir))
+    """Rows a strict time-mark export sends when bronze is polled after every load; a restart sends none again."""
+    base = work_dir(spark, "resumable_extract")
+    for _ in range(2):
+        sent = marks.export_loads(spark, _bronze(spark, tables_dir), f"{base}/rows", f"{base}/state")
+    return sent
 
 
 def extract_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,8 +353,8 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_schema_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze PRE records checked against the declared schema."""
-    return tp.sink_schema_compat(_records(spark, tables_dir))
+    """Bronze PRE records checked against the declared schema; the rejected ones are stored apart."""
+    return sinks.store_checked_records(spark, _records(spark, tables_dir), f"{work_dir(spark, 'sink_schema_compat')}/checked")
 
 
 def topic_schema_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,8 +373,10 @@ def gold_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records each sink copies after restarting from its committed position."""
-    return tp.sink_resume(_records(spark, tables_dir), read_table(spark, tables_dir, "offset_commits"))
+    """Records each sink copies after restarting from its committed position; its new position is committed."""
+    base = work_dir(spark, "sink_resume")
+    return sinks.resume_sinks(spark, _records(spark, tables_dir), read_table(spark, tables_dir, "offset_commits"),
+                              f"{base}/copied", f"{base}/state")
 
 
 def sink_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,21 +90,25 @@ def gold_snapshot_export(gold: DataFrame, snapshot_ids: list[int]) -> DataFrame:
     return reduce(DataFrame.unionByName, polls)
 
 
-def load_marks(bronze: DataFrame, load_col: str = "load_id", ts_col: str = "updated_at") -> DataFrame:
-    """Per load: the largest stamp of all earlier loads, the mark it is polled from."""
+def load_marks(bronze: DataFrame, load_col: str = "load_id", ts_col: str = "updated_at", start=None) -> DataFrame:
+    """Per load: the mark it is polled from (the largest stamp of ``start`` and all earlier loads) and the one after it."""
     per_load = bronze.groupBy(load_col).agg(F.max(ts_col).alias("_load_max"))
-    return exclusive_running_max(per_load, load_col, "_load_max", "mark_before").drop("_load_max")
+    earlier = exclusive_running_max(per_load, load_col, "_load_max", "_earlier")
+    before = F.greatest("_earlier", F.lit(start).cast("timestamp"))
+    return earlier.select(load_col, before.alias("mark_before"), F.greatest(before, "_load_max").alias("mark_after"))
 
 
-def resumable_extract_rows(bronze: DataFrame, load_col: str = "load_id", ts_col: str = "updated_at") -> DataFrame:
+def resumable_extract_rows(bronze: DataFrame, load_col: str = "load_id", ts_col: str = "updated_at",
+                           start=None) -> DataFrame:
     """The rows a strict time-mark export sends when polled after every load.
 
     A row of load L goes out when its stamp is not null and exceeds every
     stamp of the loads before L, which is the mark after the previous poll.
+    ``start`` is the mark before the first load, if there is one.
     This computes the outcome of all polls at once, exactly; see
     :mod:`quotelake.plans.marks` for the poll itself with a durable mark.
     """
-    marks = load_marks(bronze, load_col, ts_col).select(load_col, "mark_before")
+    marks = load_marks(bronze, load_col, ts_col, start).select(load_col, "mark_before")
     joined = bronze.join(marks, load_col, "inner")
     sent = F.col(ts_col).isNotNull() & (F.col("mark_before").isNull() | (F.col(ts_col) > F.col("mark_before")))
     return joined.where(sent).select(*bronze.columns)

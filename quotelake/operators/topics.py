@@ -52,14 +52,14 @@ def json_decode(records: DataFrame, topics: list[str] | None = None) -> DataFram
     )
 
 
-def sink_schema_compat(
+def checked_records(
     records: DataFrame, topic: str = "quotes.bronze.pre", declared: list[tuple[str, str]] = BRONZE_VALUE_FIELDS
 ) -> DataFrame:
     """Check each record against a declared schema under full compatibility.
 
     Accepted: a JSON object whose declared fields are each absent, null or
     of the declared type; extra fields are dropped.  Rejected records keep
-    their position and get null fields.
+    their position and get null fields; only they carry their raw ``value``.
     """
     recs = topic_record_dedup(records.where(F.col("topic") == topic))
     f = F.col("_f")
@@ -71,12 +71,19 @@ def sink_schema_compat(
         val = decode_field(f, name, "millis" if kind == "integer" and name == "updated_at" else kind)
         out.append(F.when(F.col("accepted"), val).alias(name))
     return (
-        recs.select("partition", "offset", J.parse_object("value").alias("_f"))
+        recs.select("partition", "offset", "value", J.parse_object("value").alias("_f"))
         .withColumn("accepted", F.coalesce(ok, F.lit(False)))
-        .select("partition", "offset", "accepted", *out)
+        .select("partition", "offset", "accepted", *out, F.when(~F.col("accepted"), F.col("value")).alias("value"))
     )
 
 
+def sink_schema_compat(
+    records: DataFrame, topic: str = "quotes.bronze.pre", declared: list[tuple[str, str]] = BRONZE_VALUE_FIELDS
+) -> DataFrame:
+    """:func:`checked_records` without the raw values."""
+    return checked_records(records, topic, declared).drop("value")
+
+
 def split_by_compat(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted records projected on the declared schema, rejected positions) from :func:`sink_schema_compat`."""
     accepted = checked.where(F.col("accepted")).drop("accepted")
@@ -176,7 +183,8 @@ def gold_change_feed(records: DataFrame) -> DataFrame:
 def sink_positions(commits: DataFrame) -> DataFrame:
     """The position in force per (sink, topic, partition): the latest commit, ties to the larger offset."""
     return commits.groupBy("sink_name", "topic", "partition").agg(
-        F.max_by("next_offset", F.struct("committed_at", "next_offset")).alias("position")
+        F.max_by("next_offset", F.struct("committed_at", "next_offset")).alias("position"),
+        F.max("committed_at").alias("committed_at"),
     )
 
 

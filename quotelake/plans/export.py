@@ -9,7 +9,6 @@ exported.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.operators.export import gold_snapshot_export, incremental_extract, topic_publish
 from quotelake.plans import marks
@@ -32,11 +31,8 @@ def lake_export(spark: SparkSession, bronze: DataFrame, gold: DataFrame, lake_ro
     target = f"{state_dir}/outbox/poll={poll}"
     records.write.mode("overwrite").parquet(target)
     sent = spark.read.parquet(target)
-    last = sent.agg(F.max("updated_at").alias("m")).first()["m"]
     snapshot = gold_snapshot_export(gold, [snapshot_id])
     write_json_lake(sent.select("topic", "value").unionByName(snapshot.select("topic", "value")),
                     f"{current_root(spark, lake_root)}/poll={poll}", max_records_per_file, mode="overwrite")
-    spark.createDataFrame([(poll, last if last is not None else mark)], marks.MARK_SCHEMA).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{state_dir}/marks/poll={poll}")
+    marks.save_mark(sent, state_dir, poll, mark)
     return read_json_lake(spark, lake_root)

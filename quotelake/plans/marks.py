@@ -16,48 +16,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.operators.export import incremental_extract
+from quotelake.operators.export import incremental_extract, load_marks, resumable_extract_rows, topic_publish
+from quotelake.sources.tables import table_exists
 
 MARK_SCHEMA = T.StructType([T.StructField("poll", T.LongType()), T.StructField("mark", T.TimestampType())])
+LOAD_MARK_SCHEMA = "load_id long, mark timestamp, run int"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def saved_mark(spark: SparkSession, state_dir: str) -> tuple[int, dt.datetime | None]:
+    """(next poll number, mark) from the durable mark store; no mark before the first poll."""
+    path = f"{state_dir}/marks"
+    if not table_exists(spark, path):
+        return 0, None
+    last = spark.read.schema(MARK_SCHEMA).parquet(path).agg(F.max("poll").alias("poll"), F.max_by("mark", "poll").alias("mark")).first()
+    return (0, None) if last["poll"] is None else (last["poll"] + 1, last["mark"])
 
 
-def saved_polls(spark: SparkSession, state_dir: str) -> list[int]:
-    p, fs = _fs(spark, f"{state_dir}/marks")
-    if not fs.exists(p):
-        return []
-    return sorted(int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(p)
-                  if st.getPath().getName().startswith("poll="))
+def save_mark(sent: DataFrame, state_dir: str, poll: int, mark, ts_col: str = "updated_at") -> None:
+    """Save the mark after a poll: the largest stamp it sent, or the mark it began with if it sent nothing."""
+    last = F.coalesce(F.max(ts_col), F.lit(mark).cast("timestamp"))
+    saved = sent.agg(F.lit(poll).cast("long").alias("poll"), last.alias("mark"))
+    saved.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/marks/poll={poll}")
 
 
-def saved_mark(spark: SparkSession, state_dir: str) -> tuple[int, dt.datetime | None]:
-    """(next poll number, mark) from the durable mark store; no mark before the first poll."""
-    polls = saved_polls(spark, state_dir)
-    if not polls:
-        return 0, None
-    row = spark.read.schema(MARK_SCHEMA).parquet(f"{state_dir}/marks/poll={polls[-1]}").first()
-    return polls[-1] + 1, (row["mark"] if row is not None else None)
+def extract_window(spark: SparkSession, source: DataFrame, after, before, out_root: str, state_dir: str,
+                   ts_col: str = "updated_at") -> DataFrame:
+    """Write the rows of one time window, save the next mark and return the rows, oldest first."""
+    poll, _ = saved_mark(spark, state_dir)
+    target = f"{out_root}/poll={poll}"
+    incremental_extract(source, after, before, ts_col).write.mode("overwrite").parquet(target)
+    written = spark.read.schema(source.schema).parquet(target)
+    save_mark(written, state_dir, poll, after, ts_col)
+    return written.orderBy(ts_col)
 
 
 def poll_once(spark: SparkSession, source: DataFrame, state_dir: str, out_root: str,
               ts_col: str = "updated_at", before=None) -> int:
     """Export the rows stamped after the saved mark; returns the number exported."""
-    poll, mark = saved_mark(spark, state_dir)
-    rows = incremental_extract(source, mark, before, ts_col)
-    target = f"{out_root}/poll={poll}"
-    rows.write.mode("overwrite").parquet(target)
-    written = spark.read.parquet(target)
-    stats = written.agg(F.count(F.lit(1)).alias("n"), F.max(ts_col).alias("m")).first()
-    new_mark = stats["m"] if stats["m"] is not None else mark
-    spark.createDataFrame([(poll, new_mark)], MARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{state_dir}/marks/poll={poll}"
-    )
-    return int(stats["n"])
+    _, mark = saved_mark(spark, state_dir)
+    return extract_window(spark, source, mark, before, out_root, state_dir, ts_col).count()
+
+
+def export_loads(spark: SparkSession, bronze: DataFrame, out_root: str, state_dir: str) -> DataFrame:
+    """Export every load that came after the last exported one, as one poll per load would.
+
+    Loads arrive in ascending ``load_id`` order.  The rows are written under
+    ``out_root/run=<n>``, then the mark after each load under
+    ``state_dir/load_marks/run=<n>``.  A restart goes on from the mark of the
+    last load; a run that failed before its marks were saved is repeated in
+    full and replaces its own rows.  Returns all rows exported so far.
+    """
+    path = f"{state_dir}/load_marks"
+    run, load, mark = -1, None, None
+    if table_exists(spark, path):
+        saved = spark.read.schema(LOAD_MARK_SCHEMA).parquet(path)
+        last = saved.agg(F.max("run"), F.max("load_id"), F.max("mark")).first()
+        run, load, mark = (-1 if last[0] is None else last[0]), last[1], last[2]
+    new = bronze if load is None else bronze.where(F.col("load_id") > load)
+    if load is None or not new.isEmpty():
+        resumable_extract_rows(new, start=mark).write.mode("overwrite").parquet(f"{out_root}/run={run + 1}")
+        after = load_marks(new, start=mark).select("load_id", F.col("mark_after").alias("mark"))
+        after.write.mode("overwrite").parquet(f"{path}/run={run + 1}")
+    return spark.read.schema(bronze.schema).parquet(out_root).select(bronze.columns)
 
 
 def exported(spark: SparkSession, out_root: str, schema: T.StructType | None = None) -> DataFrame:
@@ -73,19 +93,10 @@ def publish_window(spark: SparkSession, bronze: DataFrame, after, before, topic_
     poll is retried) and read back oldest first; the mark saved afterwards is
     the largest exported stamp, or ``after`` when nothing was exported.
     """
-    from quotelake.operators.export import topic_publish
-
     poll, _ = saved_mark(spark, state_dir)
-    window = incremental_extract(bronze, after, before, ts_col)
-    records = topic_publish(window, extra=[ts_col])
+    records = topic_publish(incremental_extract(bronze, after, before, ts_col), extra=[ts_col])
     target = f"{topic_dir}/poll={poll}"
     records.write.mode("overwrite").parquet(target)
-    written = spark.read.parquet(target)
-    last = written.agg(F.max(ts_col).alias("m")).first()["m"]
-    mark = last if last is not None else (F.lit(after).cast("timestamp") if after is not None else None)
-    if not isinstance(mark, (dt.datetime, type(None))):
-        mark = spark.range(1).select(mark.alias("m")).first()["m"]
-    spark.createDataFrame([(poll, mark)], MARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{state_dir}/marks/poll={poll}"
-    )
+    written = spark.read.schema(records.schema).parquet(target)
+    save_mark(written, state_dir, poll, after, ts_col)
     return written.orderBy(ts_col).select("topic", "key", "value")

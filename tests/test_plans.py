@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from quotelake import catalog
 from quotelake.operators.cleaning import silver_clean
+from quotelake.operators.export import incremental_extract, resumable_extract_rows
+from quotelake.operators.quality import quarantine_invalid
 from quotelake.operators.aggregates import gold_daily_metrics
 from quotelake.session import read_table
 
@@ -24,20 +26,29 @@ def test_gold_aggregates_partially_before_the_shuffle(spark, small_dir):
 
 
 def test_extract_window_is_pushed(spark, small_dir):
-    plan = _plan(catalog.incremental_extract(spark, small_dir))
+    plan = _plan(incremental_extract(read_table(spark, small_dir, "bronze_quotes"), catalog.EXTRACT_AFTER, catalog.EXTRACT_BEFORE))
     assert "GreaterThan(updated_at" in plan and "LessThan(updated_at" in plan
 
 
+def _planned(spark, tables_dir, name):
+    """The frame of a query; for queries that write their rows first, the frame that they write."""
+    if name == "resumable_extract":
+        return resumable_extract_rows(read_table(spark, tables_dir, "bronze_quotes"))
+    if name == "quarantine_invalid":
+        return quarantine_invalid(*(read_table(spark, tables_dir, t) for t in ("quote_files", "quote_lines")))
+    return getattr(catalog, name)(spark, tables_dir)
+
+
 def test_no_python_evaluation(spark, small_dir):
     for name in ["csv_scan", "json_decode", "topic_schema_infer", "gold_change_feed", "resumable_extract",
                  "stamp_sequence_time", "quarantine_invalid", "lake_reconcile"]:
-        plan = _plan(getattr(catalog, name)(spark, small_dir))
+        plan = _plan(_planned(spark, small_dir, name))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
 def test_windows_are_partitioned(spark, small_dir):
     for name in ["stamp_sequence_time", "resumable_extract", "gold_change_feed"]:
-        plan = _plan(getattr(catalog, name)(spark, small_dir))
+        plan = _plan(_planned(spark, small_dir, name))
         for line in plan.splitlines():
             if line.strip().startswith("Window ["):
                 assert "SinglePartition" not in line, (name, line)
