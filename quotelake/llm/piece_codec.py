@@ -45,9 +45,11 @@ class PieceCodec:
             for char in name:
                 node = node.setdefault(char, {})
             node[""] = found
+        self.single = {name for name in normal if len(name) == 1}
         # Where no piece crosses from a character into a space mark or over a line break, words stand alone.
         apart = not any(SPACE in name.lstrip(SPACE) or ("\n" in name and len(name) > 1) for name in normal)
         self.words = re.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if apart else r"(?s).+")
+        self.written = [bytes([self.bytes[i]]) if i in self.bytes else name.replace(SPACE, " ").encode() for i, name in enumerate(self.names)]
         self.remembered, self.known = remembered, {}
 
     def stream(self, text: str) -> Iterator[list[int]]:
@@ -61,18 +63,22 @@ class PieceCodec:
         for i in range(n):
             score = ways[i][0]
             node, j = self.trie, i
-            single = False
-            while j < n and (node := node.get(text[j])) is not None:
+            for char in text[i : i + self.longest]:
+                node = node.get(char)
+                if node is None:
+                    break
                 j += 1
-                if "" in node:
-                    furthest = max(furthest, j)
-                    piece, gain = node[""]
-                    single |= j == i + 1
-                    if j not in ways or score + gain > ways[j][0]:
-                        ways[j] = (score + gain, i, piece)
-            if not single and (i + 1 not in ways or score + self.unknown > ways[i + 1][0]):
+                found = node.get("")
+                if found is not None:
+                    total, best = score + found[1], ways.get(j)
+                    if best is None or total > best[0]:
+                        ways[j] = (total, i, found[0])
+                        if j > furthest:
+                            furthest = j
+            if text[i] not in self.single and (i + 1 not in ways or score + self.unknown > ways[i + 1][0]):
                 ways[i + 1] = (score + self.unknown, i, None)
-            furthest = max(furthest, i + 1)
+            if furthest <= i:
+                furthest = i + 1
             if furthest == i + 1:  # nothing is open beyond it, so every path runs through i + 1
                 yield self._ids(text, settled, i + 1, ways)
                 ways, settled = {i + 1: ways[i + 1]}, i + 1
@@ -122,11 +128,7 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids: the exact inverse of ``encode`` unless the text holds the space mark itself."""
-        if not any(i in self.bytes for i in set(ids)):
-            text = "".join(map(self.names.__getitem__, ids))
-        else:
-            text = b"".join(bytes([self.bytes[i]]) if i in self.bytes else self.names[i].encode() for i in ids).decode("utf-8", "replace")
-        return text.replace(SPACE, " ")[1:]
+        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=2)
