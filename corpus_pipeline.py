@@ -24,9 +24,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, the one with the smallest id, of each group of near-duplicates.
+
+    Rows are told apart by a key of their own, so ids may repeat or be null.
+    A null id comes after all others.
+    """
+    rows = kept(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-rows")
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").join(ids.hint("merge"), "key")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
+    return rows.join(first.select("first.key").hint("merge"), "key", "left_semi").select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
