@@ -27,13 +27,14 @@ _PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 def byte_bpe(path: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a tokenizer file in JSON form, in a faster encoder with equal ids."""
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        tokenizer = json.load(file)
+    model, added = tokenizer["model"], {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the file writes as themselves
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     merged = {a + b for a, b in (m if isinstance(m, list) else m.split(" ") for m in model["merges"])}
     ranks = {bytes(byte_of[c] for c in piece): i for piece, i in model["vocab"].items() if len(piece) == 1 or piece in merged}
-    return tiktoken.Encoding("byte_bpe", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens=added)
 
 
 class OpenSequences:
@@ -112,7 +113,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     Returns a row per piece: doc_id, start (ids of its document before it),
     length, ids (binary, 32-bit little-endian), doc_tokens, sequence_id and
     offset in the sequence.  A document is its byte-level BPE ids and then
-    ``end_id``; a null or empty text is ``end_id`` alone.  Every id lies in one
+    ``end_id``; a null or empty text is ``end_id`` alone.  Where a text spells an
+    added token of the tokenizer, it gets that token's id.  Every id lies in one
     piece.  Sequences are full, at most ``max_padding`` ids short, or as long
     as a power of two (at most a dozen per task, from what is left over).
 
@@ -151,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
             doc_type = batch.column(0).type
             whole = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encoder.encode_ordinary(text or ""), end_id], "<u4")
+                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
                 cut = len(ids) - len(ids) % window
                 whole += [[(doc, at, ids[at : at + window], len(ids))] for at in range(0, cut, window)]
                 if cut < len(ids):

@@ -72,10 +72,9 @@ def test_repeated_passages_equal_brute_force(spark):
 
 
 def test_packing_holds_every_id_once(spark):
-    texts = ODD + [" ".join(words(i, 5 + 37 * i)) for i in range(60)] + ["<|endoftext|> it's 10,000 　 ok"]
+    texts = ODD + [" ".join(words(i, 5 + 37 * i)) for i in range(60)] + ["<|endoftext|> it's 10,000 　 ok", "a <|endoftext|> b", "a  <|endoftext|><|endoftext|>\n"]
     rows = packing.pack_documents(documents(spark, texts), f"{TOKENIZERS}/byte_bpe_50k.json", window=256, pool=20).collect()
     tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts, 1):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
         ids = np.frombuffer(b"".join(bytes(r.ids) for r in pieces), "<u4").tolist()
