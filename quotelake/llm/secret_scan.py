@@ -1,7 +1,7 @@
 """Secrets in texts: exact patterns, plus strings too random to be code or prose.
 
 The patterns find assigned credentials, access keys and long hexadecimal
-strings.  Beyond them, a string that stands close behind a sensitive word is
+strings.  Beyond them, a string that stands close to a sensitive word is
 reported if it adds almost its full size to the compressed text: a compressor
 primed with common identifiers has already read the surroundings, so words,
 names and repeated code cost it little, and random characters cost it most.
@@ -27,12 +27,16 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _HEX_MAP = bytes(chr(i) in "0123456789abcdef" for i in range(256))
 _HEX_RUN = b"\x01" * 24
 
-# Words behind which a random string is likely a credential.
+# Words near which a random string is likely a credential.
 SENSITIVE = ("password", "passwd", "secret", "token", "apikey", "api_key", "api-key", "credential", "bearer",
-             "authorization", "private_key", "access_key", "auth_key")
+             "authorization", "private_key", "access_key", "auth_key", "private key", "access key", "auth key", "api key")
 _CONTEXT = re.compile("|".join(map(re.escape, SENSITIVE)), re.IGNORECASE | re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
 _REACH = 60
+# The next piece of a secret over several lines: nothing but white space, quotes and the like lies between.
+_NEXT = re.compile(r"""(?:[\s"'\\,;#>|]|\+(?=\s)){1,40}([A-Za-z0-9+/_=.-]+)""")
+_LINE_END = re.compile(r"""["']?(?:[\r\n\\]|\Z)""")
+_END_MARK = re.compile(r"""["'\\n\s]*-----END""")
 
 # Identifiers and phrases that are common around credentials without being secret.
 IDENTIFIERS = """
@@ -73,21 +77,63 @@ class Novelty:
 
 
 def novel_spans(text: str, known: list[S.Span], novelty: Novelty, least: float) -> list[S.Span]:
-    """Incompressible strings that start within reach of a sensitive word and touch no known span."""
+    """Incompressible strings within reach of a sensitive word, before or after it, that touch no known span.
+
+    A secret may go on over several lines.  From each secret string, those that
+    follow directly are taken too, in both directions, while they are
+    incompressible or as long as the line next to them.  The last line of such
+    a block may be short.
+    """
     found: list[S.Span] = []
     lowered = text.lower()
     if not any(word in lowered for word in SENSITIVE):
         return found
+    size, mirrored = len(text), text[::-1]
+    taken, seen = bytearray(size), set()
+    for _, start, end in known:
+        taken[start:end] = b"\x01" * (end - start)
+
+    def placed(start: int, end: int, back: bool) -> tuple[int, int]:
+        return (size - end, size - start) if back else (start, end)
+
+    def secret(start: int, end: int, sure: bool = False) -> bool:
+        """Whether a string is secret; reports it unless it touches a span that is known already."""
+        if 1 in taken[start:end]:
+            return True
+        if sure or novelty.share(text[max(0, start - 300) : start], text[start:end], text[end : end + 300]) >= least:
+            found.append(("novel", start, end))
+            taken[start:end] = b"\x01" * (end - start)
+            return True
+        return False
+
+    def follow(start: int, end: int) -> None:
+        wrapped = False
+        for back in (True, False):
+            source, at, last = mirrored if back else text, placed(start, end, back)[1], end - start
+            while m := _NEXT.match(source, at):
+                length, span = m.end() - m.start(1), placed(*m.span(1), back)
+                if length < 16:
+                    if not back and m[1][0] != "-" and (wrapped and _LINE_END.match(text, m.end()) or _END_MARK.match(text, m.end())):
+                        secret(*span, sure=True)
+                    break
+                if span in seen or not secret(*span, sure=length == last):
+                    break
+                seen.add(span)
+                wrapped |= length == last
+                at, last = m.end(), length
+
     for word in _CONTEXT.finditer(text):
-        at, reach = word.end(), word.end() + _REACH
-        while m := _CANDIDATE.search(text, at, reach + 16):
-            m = _CANDIDATE.match(text, m.start())
-            at, span = m.end(), ("novel", m.start(), m.end())
-            if S.overlaps(span, known) or S.overlaps(span, found):
-                continue
-            if novelty.share(text[max(0, m.start() - 300) : m.start()], m[0], text[m.end() : m.end() + 300]) >= least:
-                found.append(span)
-    return found
+        for back in (False, True):
+            source, at = mirrored if back else text, placed(*word.span(), back)[1]
+            reach = at + _REACH
+            while m := _CANDIDATE.search(source, at, reach + 16):
+                m = _CANDIDATE.match(source, m.start())
+                at, span = m.end(), placed(*m.span(), back)
+                if span not in seen:
+                    seen.add(span)
+                    if secret(*span):
+                        follow(*span)
+    return sorted(found, key=lambda s: s[1])
 
 
 def find_secrets(docs: DataFrame, least_novelty: float = 0.7) -> DataFrame:

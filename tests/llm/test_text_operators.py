@@ -163,6 +163,25 @@ def test_secrets(spark):
     assert clean[len(ODD) + 5] == "the bearer is [secret] here" and clean[1] is None
 
 
+def test_secrets_before_a_word_and_over_several_lines():
+    rng = random.Random(8)
+    line = lambda n: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/") for _ in range(n))
+    novelty = secret_scan.Novelty()
+    for last in (8, 40, 64):
+        lines = [line(64) for _ in range(24)] + [line(last - 2) + "=="]
+        for mark in ("RSA PRIVATE KEY", "PRIVATE KEY"):
+            for new_line in ("\n", "\r\n", "\\n"):
+                text = f"see below{new_line}-----BEGIN {mark}-----{new_line}{new_line.join(lines)}{new_line}-----END {mark}-----{new_line}Thanks a lot"
+                left = list(text)
+                for _, start, end in secret_scan.novel_spans(text, [], novelty, 0.7):
+                    left[start:end] = " " * (end - start)
+                assert "".join(left).replace("\\n", " ").replace("\\", " ").split() == ["see", "below", "-----BEGIN", *mark.split()[:-1], "KEY-----", "-----END", *mark.split()[:-1], "KEY-----", "Thanks", "a", "lot"]
+    key = "q7Zp0XvL2nRk9TfYw4Hb8CdJ"
+    assert secret_scan.novel_spans(f"use {key} as the password", [], novelty, 0.7) == [("novel", 4, 28)]
+    known = secret_scan.pattern_spans(text := f"secret: {line(64)}\n{line(64)}\n{line(64)}\n")
+    assert [s[1:] for s in [*known, *secret_scan.novel_spans(text, known, novelty, 0.7)]] == [(0, 72), (73, 137), (138, 202)]
+
+
 def test_quality_holds_out_a_fold(spark):
     texts = [" ".join(words(i, 60)) if i % 4 else " ".join(w + "###" for w in words(i, 40)) for i in range(600)]
     docs = documents(spark, [*texts, None, ""])
