@@ -13,9 +13,9 @@ passage's bytes alone, so equal passages have it at the same place:
     are settled together.
 3.  The single passages that are left, near the ends of repeated stretches.
 
-Each round deals suffixes by range of their leading token, with splitters from
-a sample, and every range is sorted token by token.  Tokens are 64-bit
-fingerprints.
+Each round deals suffixes by range of their leading token, and every range is
+sorted token by token.  Tokens are 64-bit fingerprints, so equal parts of their
+range hold about equally many; a sample shows the frequent ones.
 """
 
 from __future__ import annotations
@@ -24,14 +24,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.fingerprints import Fingerprints
+from quotelake.llm.fingerprints import Fingerprints, mix
 from quotelake.llm.storage import kept
 
 _GRAM = 16  # bytes that decide whether a position is an anchor
 _SUFFIX = "first long, second long, document long, at int"
+_LONG = 20_000  # bytes from which a text is likelier to be sampled
 _FOUND = "document long, at int, repeated boolean, contested boolean"
 
 
@@ -86,8 +88,9 @@ def sort_suffixes(texts: DataFrame, rows_of: Callable, sample: float = 0.02, ran
     """Repeated and contested suffixes of all texts, as rows of _FOUND.
 
     ``rows_of(batch)`` yields the suffixes of a batch of ``texts`` as arrays.
-    A ``sample`` of the documents gives about 20,000 tokens to split ranges by,
-    and the 20,000 most frequent tokens.  A pair of tokens that the sample
+    A ``sample`` of the suffixes gives the 20,000 most frequent tokens.  It reads
+    the same share of the texts, but more of the long ones and fewer suffixes of
+    each, so that a few very long texts are not missed.  A pair of tokens that the sample
     holds twice is repeated for certain, so its suffixes are settled where they
     are.  Suffixes with a frequent leading token are dealt by their second one.
     So no range fills with equal tokens, and no tie that matters crosses from
@@ -97,15 +100,18 @@ def sort_suffixes(texts: DataFrame, rows_of: Callable, sample: float = 0.02, ran
 
     def sampled(batches):
         for batch in batches:
-            for rows in rows_of(batch):
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], names)
-
-    picked = lambda column, share: F.pmod(F.xxhash64(column, F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000)
-    seen = kept(texts.where(picked("document", sample)).mapInArrow(sampled, _SUFFIX), "suffix-sample")
-    count = seen.count()
-    ranges = max(int(count / sample / range_rows) + 1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    tokens = np.sort(np.array([r["first"] for r in seen.where(picked("first", min(1.0, 20_000 / max(1, count)))).select("first").distinct().collect()], np.int64))
-    splitters = tokens[np.linspace(0, len(tokens), ranges, endpoint=False, dtype=int)[1:]] if len(tokens) else tokens
+            lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+            for i, length in enumerate(lengths):
+                share = sample / min(1.0, sample * max(1.0, length / _LONG))
+                for rows in rows_of(batch.slice(i, 1)):
+                    drawn = mix(rows[2].astype(np.uint64) + mix(rows[3].astype(np.uint64))) >> np.uint64(11)
+                    yield pa.RecordBatch.from_arrays([pa.array(x[drawn < share * 2**53]) for x in rows], names)
+
+    chance = F.lit(sample) * F.greatest(F.lit(1.0), F.octet_length("text") / _LONG)
+    picked = F.pmod(F.xxhash64("document", F.lit(5)), F.lit(1_000_000)) < chance * 1_000_000
+    seen = kept(texts.where(picked).mapInArrow(sampled, _SUFFIX), "suffix-sample")
+    ranges = max(int(seen.count() / sample / range_rows) + 1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    splitters = np.array([(i << 64) // ranges - (1 << 63) for i in range(1, ranges)], np.int64)
 
     def frequent(*columns: str) -> list:
         return seen.groupBy(*columns).count().where("count > 1").orderBy(F.desc("count"), *columns).limit(20_000).collect()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotelake.llm import near_duplicates, packing, personal_data, piece_codec, quality, repeated_passages, secret_scan
+from quotelake.llm.fingerprints import Fingerprints
 
 SCHEMA = "doc_id long, text string, repeats string, document long"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -71,6 +72,21 @@ def test_repeated_passages_equal_brute_force(spark):
     assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_suffixes_of_few_long_texts_are_spread(spark):
+    texts = ["".join(words(i, 4000)) for i in range(3)] * 2
+
+    def rows_of(batch):
+        for document, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            prints = Fingerprints(text.encode())
+            at = np.arange(len(prints.data) - 32)
+            yield prints.of(at, at + 16).view(np.int64), prints.of(at + 16, at + 32).view(np.int64), np.full(len(at), document), at.astype(np.int32)
+
+    table = spark.createDataFrame(list(enumerate(texts)), "document long, text string")
+    found = repeated_passages.sort_suffixes(table, rows_of).where("repeated").groupBy(F.spark_partition_id()).count().collect()
+    sizes = [r["count"] for r in found]
+    assert sum(sizes) == sum(len(t.encode()) - 32 for t in texts) and max(sizes) < 0.2 * sum(sizes)
+
+
 def test_packing_holds_every_id_once(spark):
     texts = ODD + [" ".join(words(i, 5 + 37 * i)) for i in range(60)] + ["<|endoftext|> it's 10,000 　 ok", "a <|endoftext|> b", "a  <|endoftext|><|endoftext|>\n"]
     rows = packing.pack_documents(documents(spark, texts), f"{TOKENIZERS}/byte_bpe_50k.json", window=256, pool=20).collect()
