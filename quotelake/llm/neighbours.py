@@ -112,7 +112,7 @@ def fit_router(vectors: DataFrame, parts: int = 16, sample_size: int = 8192, lin
     return train_router(unit, targets)
 
 
-def nearest_neighbours(table: DataFrame, is_query, k: int = 20, parts: int = 16, probes: int = 12,
+def nearest_neighbours(table: DataFrame, is_query, k: int = 20, parts: int = 16, probes: int = 13,
                        sample_size: int = 8192) -> DataFrame:
     """About the k nearest vectors of each query, by inner product in double precision.
 

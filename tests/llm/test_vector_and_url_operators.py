@@ -37,6 +37,17 @@ def test_nearest_neighbours_recall(spark):
     assert len(found) == len(want) == 300 and len(found & want) / len(want) >= 0.9
 
 
+def test_recall_far_beyond_the_sample(spark):
+    x = np.random.RandomState(1).randn(10_000, 64)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, sample_size=1024).collect()
+    scores = x[::20] @ x.T
+    scores[np.arange(500), np.arange(0, 10_000, 20)] = -np.inf
+    want = {(20 * q, int(i)) for q, near in enumerate(np.argsort(-scores, 1)[:, :20]) for i in near}
+    recall = len(want & {(r.query_id, r.vec_id) for r in got}) / len(want)
+    assert recall >= 0.9, recall
+
+
 def test_few_or_no_vectors(spark):
     _, table = vectors(spark, 6)
     assert neighbours.nearest_neighbours(table, F.col("vec_id") == 3).count() == 5
