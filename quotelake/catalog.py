@@ -17,6 +17,7 @@ from quotelake.functions.spread import spread_pct as spread_expr
 from quotelake.functions import json_codec as jc
 from quotelake.operators import aggregates as agg
 from quotelake.operators import audits as aud
+from quotelake.operators import bonds
 from quotelake.operators import cleaning as clean
 from quotelake.operators import ingest as ing
 from quotelake.operators import export as exp
@@ -24,6 +25,7 @@ from quotelake.operators import quality as qual
 from quotelake.operators import topics as tp
 from quotelake.plans import layers, marks, sinks
 from quotelake.plans.export import lake_export as export_poll
+from quotelake.plans.restore import restore_tables
 from quotelake.session import read_table, table_path, work_dir
 from quotelake.sources import lake
 from quotelake.sources import quote_files as qf
@@ -178,6 +180,33 @@ def spread_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.spread_quantiles_approx(_silver(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- bonds
+
+def bond_daily_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bond's standing quote per date and its change since the date before."""
+    return bonds.daily_moves(_bronze(spark, tables_dir))
+
+
+def quote_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every quote and the time it was in force."""
+    return bonds.quote_history(_bronze(spark, tables_dir))
+
+
+def yield_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's buy rate per class at terms of two, five and ten years."""
+    return bonds.yield_curve(_bronze(spark, tables_dir))
+
+
+def breakeven_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inflation each day's quotes imply, per maturity."""
+    return bonds.breakeven_inflation(_bronze(spark, tables_dir))
+
+
+def holding_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a buyer of each bond earned by selling after one month, six months or a year."""
+    return bonds.holding_returns(_bronze(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- files to bronze
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,6 +288,12 @@ def bronze_ingest_quote_basis(spark: SparkSession, tables_dir: str) -> DataFrame
     return _ingest(spark, tables_dir, "bronze_ingest_quote_basis", "quote")
 
 
+def rejected_file_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of files whose header has the right names in another order or case, appended to bronze once."""
+    base = work_dir(spark, "rejected_file_reload")
+    return layers.reload_rejected_files(spark, *_files(spark, tables_dir), f"{base}/bronze", 1, f"{base}/reports")
+
+
 def schema_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty and unparsable counts per declared column."""
     return qual.schema_validate(*_files(spark, tables_dir))
@@ -331,6 +366,23 @@ def resumable_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sent
 
 
+def extract_mark_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mark saved after the poll of each load, and how many rows that poll sent."""
+    base = work_dir(spark, "extract_mark_log")
+    marks.export_loads(spark, _bronze(spark, tables_dir), f"{base}/rows", f"{base}/state")
+    return marks.poll_report(spark, f"{base}/rows", f"{base}/state")
+
+
+def export_gap_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bronze rows that the time-mark export missed, sent after it; a repeated run sends none again."""
+    base = work_dir(spark, "export_gap_backfill")
+    bronze = _bronze(spark, tables_dir)
+    marks.export_loads(spark, bronze, f"{base}/rows", f"{base}/state")
+    for _ in range(2):
+        sent = marks.export_gaps(spark, bronze, f"{base}/state", f"{base}/gaps")
+    return sent
+
+
 def extract_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load, the rows a strict time-mark export never sends."""
     return exp.extract_loss_audit(_bronze(spark, tables_dir))
@@ -384,6 +436,21 @@ def sink_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tp.sink_lag(_records(spark, tables_dir), read_table(spark, tables_dir, "offset_commits"))
 
 
+def sink_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sink run to the end of its topic in two runs, the first of which stops halfway."""
+    base = work_dir(spark, "sink_catch_up")
+    records, commits = _records(spark, tables_dir), read_table(spark, tables_dir, "offset_commits")
+    for share in (0.5, 1.0):
+        report = sinks.catch_up(spark, records, commits, f"{base}/lake", f"{base}/state", share)
+    return report
+
+
+def lake_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold after bronze, silver and gold were rebuilt from the exported bronze records."""
+    base = work_dir(spark, "lake_restore")
+    return restore_tables(spark, _records(spark, tables_dir), f"{base}/bronze", f"{base}/silver", f"{base}/gold")
+
+
 def lake_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows against exported bronze records per class and day."""
     return tp.lake_reconcile(_bronze(spark, tables_dir), _records(spark, tables_dir))
@@ -391,7 +458,7 @@ def lake_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _lake_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = tp.topic_record_dedup(_records(spark, tables_dir))
-    return recs.where(F.col("value").isNotNull()).select("topic", "value")
+    return recs.where(F.col("value").isNotNull())
 
 
 def json_lake_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.cleaning import canonical_class
+
 LATE_AFTER_MICROS = 10 * 60 * 1_000_000  # a file is late when it lands over ten minutes after its tick
 
 
@@ -67,11 +69,6 @@ def quote_repeat_audit(rows: DataFrame) -> DataFrame:
     )
 
 
-# Accented capitals folded to plain ones when matching a class spelling to its class.
-ACCENTED = "ÁÀÂÃÉÈÊÍÓÔÕÚÇ"
-PLAIN = "AAAAEEEIOOOUC"
-
-
 def class_variant_audit(bronze: DataFrame, classes: list[str]) -> DataFrame:
     """Each class spelling in bronze, its rows, and the class it denotes once case, padding and accents are ignored.
 
@@ -79,7 +76,7 @@ def class_variant_audit(bronze: DataFrame, classes: list[str]) -> DataFrame:
     (empty or null); ``is_exact`` tells whether the spelling already is the
     class name, which is what silver and gold group by.
     """
-    folded = F.translate(F.upper(F.trim(F.col("bond_class"))), ACCENTED, PLAIN)
+    folded = canonical_class(F.col("bond_class"))
     canonical = F.when(folded.isin(*classes), folded)
     return bronze.groupBy("bond_class").agg(F.count(F.lit(1)).alias("n_rows")).select(
         "bond_class", "n_rows", canonical.alias("canonical_class"),

@@ -41,15 +41,26 @@ def decode_field(fields: Column, name: str, kind: str) -> Column:
     raise ValueError(kind)
 
 
-def json_decode(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
-    """Typed bronze fields of each record; wrong JSON types give null for that field only."""
+def _bronze_records(records: DataFrame, topics: list[str] | None) -> DataFrame:
+    """The records of the bronze topics, once each, with their value parsed into ``_f`` (null if it is no object)."""
     topics = topics or list(BRONZE_TOPIC_BY_CLASS.values())
     recs = topic_record_dedup(records.where(F.col("topic").isin(*topics)))
-    fields = J.parse_object("value")
+    return recs.select(*RECORD_KEY, J.parse_object("value").alias("_f"))
+
+
+def _bronze_fields() -> list[Column]:
     spec = [(m, "number") for m in MEASURES] + [("bond_class", "string"), ("updated_at", "millis")] + BRONZE_VALUE_DATES
-    return recs.select(*RECORD_KEY, fields.alias("_f")).select(
-        *RECORD_KEY, *[decode_field(F.col("_f"), n, k).alias(n) for n, k in spec]
-    )
+    return [decode_field(F.col("_f"), n, k).alias(n) for n, k in spec]
+
+
+def json_decode(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
+    """Typed bronze fields of each record; wrong JSON types give null for that field only."""
+    return _bronze_records(records, topics).select(*RECORD_KEY, *_bronze_fields())
+
+
+def exported_bronze_rows(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
+    """The bronze rows that were exported: one per record whose value is a JSON object."""
+    return _bronze_records(records, topics).where(F.col("_f").isNotNull()).select(*_bronze_fields())
 
 
 def checked_records(
@@ -100,10 +111,15 @@ def topic_schema_infer(records: DataFrame) -> DataFrame:
     )
 
 
-def _further_fields(fields: Column, known: list[str]) -> Column:
-    """The fields of a parsed object beyond the known ones, as comparable (name, JSON) pairs in name order."""
-    rest = F.map_filter(fields, lambda name, _: ~name.isin(*known))
-    return F.array_sort(F.map_entries(F.transform_values(rest, lambda _, value: F.to_json(value))))
+def _comparable_fields(fields: Column, keys: list[str]) -> Column:
+    """The fields of a parsed object but its keys, as (name, value) pairs in name order.
+
+    Equal numbers compare equal however they are written; a null field is like a missing one.
+    """
+    rest = F.map_filter(fields, lambda name, value: ~name.isin(*keys) & (J.json_type(value) != "null"))
+    number = lambda value: F.call_function("try_variant_get", value, F.lit("$"), F.lit("double")).cast("string")
+    plain = lambda _, value: F.when(J.json_type(value) == "number", number(value)).otherwise(F.to_json(value))
+    return F.array_sort(F.map_entries(F.transform_values(rest, plain)))
 
 
 def _gold_records(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
@@ -113,7 +129,7 @@ def _gold_records(records: DataFrame, topics: list[str] | None = None) -> DataFr
     decoded = recs.withColumn("_f", J.parse_object("value")).select(
         *RECORD_KEY, "published_at", "value",
         *[decode_field(F.col("_f"), n, k).alias(n) for n, k in GOLD_VALUE_FIELDS],
-        _further_fields(F.col("_f"), [n for n, _ in GOLD_VALUE_FIELDS]).alias("further_fields"),
+        _comparable_fields(F.col("_f"), ["base_date", "bond_class"]).alias("fields"),
     )
     return decoded.where(F.col("base_date").isNotNull() & F.col("bond_class").isNotNull())
 
@@ -144,7 +160,7 @@ def gold_change_feed(records: DataFrame) -> DataFrame:
     part = ["topic", "partition"]
     key = ["base_date", "bond_class"]
     gold = _gold_records(records)
-    payload = F.struct(*GOLD_COLUMNS[2:], "further_fields", "value")
+    payload = F.struct("fields", "value")
     rows = gold.groupBy(*part, "published_at", *key).agg(F.max_by(payload, F.col("offset")).alias("_p"))
     # The snapshot rows feed the snapshot chain and both sides of the comparison; a
     # reliable checkpoint in the shared folder decodes the records once and survives
@@ -166,9 +182,7 @@ def gold_change_feed(records: DataFrame) -> DataFrame:
         *part, F.col("next_at").alias("published_at"), *key, F.col("_p").alias("prev")
     )
     both = cur.join(prev, part + ["published_at"] + key, "full_outer")
-    same = F.lit(True)
-    for c in [*GOLD_COLUMNS[2:], "further_fields"]:
-        same = same & F.col(f"cur.{c}").eqNullSafe(F.col(f"prev.{c}"))
+    same = F.col("cur.fields").eqNullSafe(F.col("prev.fields"))
     change = (
         F.when(F.col("prev").isNull(), "insert")
         .when(F.col("cur").isNull(), "delete")

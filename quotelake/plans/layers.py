@@ -10,6 +10,7 @@ Two bases are supported:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -21,9 +22,17 @@ from quotelake.operators.aggregates import gold_daily_metrics, sort_rows
 from quotelake.operators.cleaning import silver_clean, silver_clean_quote_basis
 from quotelake.operators.ingest import classify_rows, split_by_class, stamp_batch_time, stamp_sequence_time
 from quotelake.operators.quality import rejected_file_lines
+from quotelake.plans.lease import exclusive
 from quotelake.schemas import BRONZE_COLUMNS, BRONZE_QUOTE_COLUMNS, GOLD_SCHEMA, WANTED_CLASSES
-from quotelake.sources.quote_files import csv_scan, file_lines, rejected_files, typed_from_file_lines
-from quotelake.sources.tables import files_not_loaded, log_loaded_files, overwrite_table, read_parquet, write_load
+from quotelake.sources.quote_files import (
+    csv_scan,
+    file_lines,
+    rejected_files,
+    rows_by_header,
+    typed_from_file_lines,
+    unexpected_headers,
+)
+from quotelake.sources.tables import claim_files, files_not_loaded, log_loaded_files, overwrite_table, read_parquet, write_load
 
 BASES = ("ingest", "quote")
 
@@ -97,8 +106,10 @@ def run_bronze_ingest(
     rejected_path = f"{reports_dir}/rejected_files/load_id={load_id}"
     quarantine_path = f"{reports_dir}/quarantine/load_id={load_id}"
     files = files_not_loaded(spark, files, bronze_path, load_id)
+    complete = files.join(lines.select("file_id").distinct(), "file_id", "left_semi")
+    claim_files(complete, bronze_path, load_id)
     counts = append_files(files, lines, bronze_path, load_id, rejected_path, quarantine_path, date_basis)
-    log_loaded_files(files.join(lines.select("file_id").distinct(), "file_id", "left_semi"), bronze_path, load_id)
+    log_loaded_files(complete, bronze_path, load_id)
     write_counts(spark, counts, f"{reports_dir}/load_counts/load_id={load_id}")
     return IngestResult(load_id, counts, rejected_path, quarantine_path)
 
@@ -137,6 +148,27 @@ def append_files(files: DataFrame, lines: DataFrame, bronze_path: str, load_id:
         joined.unpersist()
 
 
+def reload_rejected_files(spark: SparkSession, files: DataFrame, lines: DataFrame, bronze_path: str, load_id: int,
+                          reports_dir: str) -> DataFrame:
+    """Load files that were rejected for their header after all, each column taken by its header name.
+
+    A file qualifies if its header holds the expected names, in any order and
+    case.  Its rows are appended to bronze as one load and returned with their
+    file and line; each file loads once.  Files that stay unreadable are
+    written to ``unreadable_files``.
+    """
+    fresh = files_not_loaded(spark, files, bronze_path, load_id, "reloaded")
+    headers = unexpected_headers(fresh, lines)
+    rows = stamp_sequence_time(split_by_class(classify_rows(rows_by_header(headers, lines))))
+    target = f"{reports_dir}/reloaded_rows/load_id={load_id}"
+    overwrite_table(rows.select("file_id", "line_no", *BRONZE_COLUMNS), target)
+    written = read_parquet(spark, target)
+    write_load(written.select(*BRONZE_COLUMNS), bronze_path, load_id)
+    overwrite_table(headers.where(~F.col("readable")).select("file_id", "header"), f"{reports_dir}/unreadable_files/load_id={load_id}")
+    log_loaded_files(headers.where("readable"), bronze_path, load_id, "reloaded")
+    return written
+
+
 def run_silver(spark: SparkSession, bronze: DataFrame, silver_path: str, date_basis: str = "ingest",
                counts_path: str | None = None) -> dict:
     """Rebuild silver from the whole of bronze; returns (and optionally records) rows read and kept."""
@@ -182,16 +214,28 @@ def full_refresh(
     reports_dir: str,
     load_id: int,
     date_basis: str = "ingest",
+    wait: float = 0,
+    expiry: float = 120,
+    on_stage: Callable[[str], None] = lambda stage: None,
 ) -> RefreshResult:
     """One scheduled refresh: ingest the files into bronze, then rebuild silver and gold.
 
     The stages run in order and each one finishes its write before the next
     reads it; the row counts of every stage are written to ``stage_counts``.
+    Only one refresh runs at a time (see :func:`~quotelake.plans.lease.exclusive`
+    for ``wait`` and ``expiry``).  ``on_stage`` is told the name of each stage
+    that is complete: bronze, silver, gold.
     """
-    ingest = run_bronze_ingest(spark, files, lines, bronze_path, load_id, reports_dir, date_basis)
-    bronze = read_parquet(spark, bronze_path)
-    silver = run_silver(spark, bronze, silver_path, date_basis)
-    gold_rows = run_gold(spark, read_parquet(spark, silver_path), gold_path)
+    with exclusive(spark, bronze_path, wait, expiry) as turn:
+        ingest = run_bronze_ingest(spark, files, lines, bronze_path, load_id, reports_dir, date_basis)
+        on_stage("bronze")
+        turn.check()
+        bronze = read_parquet(spark, bronze_path)
+        silver = run_silver(spark, bronze, silver_path, date_basis)
+        on_stage("silver")
+        turn.check()
+        gold_rows = run_gold(spark, read_parquet(spark, silver_path), gold_path)
+        on_stage("gold")
     audit_path = f"{reports_dir}/stage_counts/load_id={load_id}"
     audit = spark.createDataFrame(
         [("ingested", ingest.counts["rows"]), ("silver_read", silver["read"]),

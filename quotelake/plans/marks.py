@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators.export import incremental_extract, load_marks, resumable_extract_rows, topic_publish
+from quotelake.operators.sequencing import exclusive_running_max
 from quotelake.sources.tables import table_exists
 
 MARK_SCHEMA = T.StructType([T.StructField("poll", T.LongType()), T.StructField("mark", T.TimestampType())])
@@ -80,6 +81,42 @@ def export_loads(spark: SparkSession, bronze: DataFrame, out_root: str, state_di
     return spark.read.schema(bronze.schema).parquet(out_root).select(bronze.columns)
 
 
+def mark_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(load_id, mark_before, mark_after) of every poll that :func:`export_loads` made, as saved after it."""
+    saved = spark.read.schema(LOAD_MARK_SCHEMA).parquet(f"{state_dir}/load_marks")
+    return exclusive_running_max(saved, "load_id", "mark", "mark_before").select(
+        "load_id", "mark_before", F.col("mark").alias("mark_after"))
+
+
+def poll_report(spark: SparkSession, out_root: str, state_dir: str) -> DataFrame:
+    """:func:`mark_log` with the number of rows that each poll sent."""
+    sent = spark.read.schema("load_id long").parquet(out_root).groupBy("load_id").agg(F.count(F.lit(1)).alias("n"))
+    log = mark_log(spark, state_dir).join(sent, "load_id", "left")
+    return log.select("load_id", "mark_before", "mark_after", F.coalesce("n", F.lit(0)).cast("long").alias("n_exported"))
+
+
+def export_gaps(spark: SparkSession, bronze: DataFrame, state_dir: str, out_root: str, ts_col: str = "updated_at") -> DataFrame:
+    """Send the rows that :func:`export_loads` passed over, once.
+
+    It passed over rows without a stamp and those stamped no later than its
+    mark when it polled their load.  The loads whose gaps have been sent are
+    recorded under ``state_dir/filled_gaps`` after their rows are written; a
+    run that failed before that is repeated and replaces its own rows.
+    Returns all rows sent so far.
+    """
+    path, filled = f"{state_dir}/filled_gaps", "load_id long, run int"
+    done = spark.read.schema(filled).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], filled)
+    last = done.agg(F.max("run")).first()[0]
+    run = 0 if last is None else last + 1
+    due = mark_log(spark, state_dir).join(done, "load_id", "left_anti").select("load_id", "mark_before")
+    if run == 0 or not due.isEmpty():
+        passed_over = F.col(ts_col).isNull() | (F.col(ts_col) <= F.col("mark_before"))
+        rows = bronze.join(due, "load_id").where(passed_over).select(bronze.columns)
+        rows.write.mode("overwrite").parquet(f"{out_root}/run={run}")
+        due.select("load_id").write.mode("overwrite").parquet(f"{path}/run={run}")
+    return spark.read.schema(bronze.schema).parquet(out_root).select(bronze.columns)
+
+
 def exported(spark: SparkSession, out_root: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(out_root).drop("poll")

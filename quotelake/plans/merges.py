@@ -1,55 +1,107 @@
 """Incremental maintenance of stored silver and gold.
 
-The stored gold table is laid out by ``base_date``; merges and backfills
-rewrite only the date partitions they recompute (dynamic partition
-overwrite), which is a keyed MERGE on (base_date, bond_class) at day
-granularity: every class of a recomputed day is recomputed with it.
-
-The ids of the loads a table holds are logged beside it, so loads may arrive in
-any order of their ids.  They are logged only after the data they cover is
-written, so a failed merge is simply run again.
+Both tables are laid out by ``base_date``.  A merge finds the loads of bronze
+that changed since the last merge (new, written again with other contents, or
+gone), and rebuilds just the days that those loads touch or touched.  Copies of
+a row share their stamp, so a day can be made distinct by itself.
+
+What a table holds is logged beside it: per load, which write of it was merged
+and on which days its rows fall.  The log is written after the data it covers,
+so a failed merge is simply run again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators.aggregates import gold_daily_metrics
-from quotelake.operators.cleaning import drop_incomplete, silver_clean
-from quotelake.schemas import BRONZE_COLUMNS, GOLD_SCHEMA, MEASURES
-from quotelake.sources.tables import overwrite_partitions, partition_files, read_parquet, table_exists
+from quotelake.operators.cleaning import silver_clean
+from quotelake.plans.lease import exclusive
+from quotelake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA
+from quotelake.sources.tables import overwrite_partitions, read_parquet, replace_partitions, table_exists
 
-MERGED_SCHEMA = T.StructType([T.StructField("load_id", T.LongType())])
+MERGED_SCHEMA = "load_id long, version long, days array<date>, merge long"
 
 
-def _merged_log(table_path: str) -> str:
+def _merged_log(table_path: str, log: str = "loads") -> str:
     """The log's folder; the leading underscore hides it from readers of the table."""
-    return f"{table_path}/_merged/loads"
+    return f"{table_path}/_merged/{log}"
+
+
+def _merged(spark: SparkSession, table_path: str) -> DataFrame:
+    path = _merged_log(table_path)
+    return (spark.read.schema(MERGED_SCHEMA).parquet(path) if table_exists(spark, path)
+            else spark.createDataFrame([], MERGED_SCHEMA))
+
+
+def load_versions(bronze: DataFrame) -> DataFrame:
+    """(load_id, version): the version changes whenever the load is written again, as its data files get new names."""
+    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    files = bronze.where(F.col("load_id").isNotNull()).select("load_id", name.alias("file")).distinct()
+    return files.groupBy("load_id").agg(F.bit_xor(F.xxhash64("file")).alias("version"))
 
 
-def mark_merged(spark: SparkSession, table_path: str, loads: DataFrame) -> None:
-    """Record that every ``load_id`` in ``loads`` is merged."""
-    loads.select(F.col("load_id").cast("long")).distinct().coalesce(1).write.mode("append").parquet(_merged_log(table_path))
+def changed_loads(spark: SparkSession, bronze: DataFrame, table_path: str) -> DataFrame:
+    """The loads that a table does not hold as bronze has them now: (load_id, version, days).
+
+    ``bronze`` is the whole table.  ``version`` is null for a load that is gone;
+    ``days`` are those that the merged version touched, null for a new load.
+    """
+    state = F.struct(F.col("version").alias("merged_version"), "days")
+    merged = _merged(spark, table_path).groupBy("load_id").agg(F.max_by(state, "merge").alias("_m")).select("load_id", "_m.*")
+    both = load_versions(bronze).join(merged, "load_id", "full_outer")
+    return both.where(~F.col("version").eqNullSafe(F.col("merged_version"))).select("load_id", "version", "days")
 
 
 def unmerged_loads(spark: SparkSession, bronze: DataFrame, table_path: str) -> DataFrame:
-    """The load ids of bronze that a table does not hold yet, whatever their order."""
-    loads = bronze.where(F.col("load_id").isNotNull()).select("load_id").distinct()
-    if not table_exists(spark, _merged_log(table_path)):
-        return loads
-    return loads.join(spark.read.schema(MERGED_SCHEMA).parquet(_merged_log(table_path)), "load_id", "left_anti")
+    """The ids of the loads that a table does not hold as bronze has them now, whatever their order."""
+    return changed_loads(spark, bronze, table_path).select("load_id")
+
+
+def _days_of_loads(bronze: DataFrame) -> DataFrame:
+    stamped = bronze.where(F.col("updated_at").isNotNull())
+    return stamped.groupBy("load_id").agg(F.collect_set(F.to_date("updated_at")).alias("days"))
+
 
+def _log_merge(spark: SparkSession, table_path: str, loads: DataFrame) -> None:
+    """Record (load_id, version, days) as what the table holds from now on."""
+    last = _merged(spark, table_path).agg(F.max("merge")).first()[0]
+    merge = F.lit(0 if last is None else last + 1).cast("long").alias("merge")
+    loads.select("load_id", "version", "days", merge).coalesce(1).write.mode("append").parquet(_merged_log(table_path))
 
-def rows_of_loads(bronze: DataFrame, loads: DataFrame) -> tuple[DataFrame, int | None]:
-    """The bronze rows of some loads, scanned within their id range, and the largest id (None without loads)."""
-    ids = loads.agg(F.min("load_id").alias("low"), F.max("load_id").alias("high")).first()
-    rows = bronze.where(F.col("load_id").between(ids["low"], ids["high"])).join(loads, "load_id", "left_semi")
-    return rows, ids["high"]
 
+def mark_merged(spark: SparkSession, table_path: str, bronze: DataFrame) -> None:
+    """Record that a table holds the loads of these bronze rows."""
+    _log_merge(spark, table_path, load_versions(bronze).join(_days_of_loads(bronze), "load_id", "left"))
 
-STORED_GOLD_DAY_SCHEMA = T.StructType([f for f in GOLD_SCHEMA.fields if f.name != "base_date"])
+
+def merge_changes(spark: SparkSession, bronze: DataFrame, table_path: str, build: Callable[[DataFrame], DataFrame]) -> None:
+    """Rebuild the days that changed loads touch or touched, with ``build`` from all their bronze rows.
+
+    The rows of those days are found by a stamp range that prunes the scan;
+    every other day's files stay as they are.
+    """
+    pending = _merged_log(table_path, "pending")
+    changed_loads(spark, bronze, table_path).write.mode("overwrite").parquet(pending)
+    changed = spark.read.schema("load_id long, version long, days array<date>").parquet(pending)
+    span = changed.agg(F.min("load_id").alias("low"), F.max("load_id").alias("high")).first()
+    if span["low"] is None:
+        return
+    rows = bronze.where(F.col("load_id").between(span["low"], span["high"])).join(changed.select("load_id"), "load_id", "left_semi")
+    now = f"{pending}-days"
+    _days_of_loads(rows).write.mode("overwrite").parquet(now)
+    present = spark.read.schema("load_id long, days array<date>").parquet(now)
+    touched = changed.select("days").union(present.select("days")).select(F.explode("days").alias("day")).distinct()
+    days = sorted(r["day"].isoformat() for r in touched.collect())  # calendar days
+    if days:
+        day = F.to_date("updated_at")
+        of_days = bronze.where(day_range_predicate(days[0], days[-1]) & day.isin([F.lit(d).cast("date") for d in days]))
+        replace_partitions(build(of_days), table_path, "base_date", set(days).__contains__)
+    _log_merge(spark, table_path, changed.drop("days").join(present, "load_id", "left"))
 
 
 def read_stored_gold(spark: SparkSession, gold_path: str) -> DataFrame:
@@ -80,87 +132,29 @@ def gold_backfill_range(spark: SparkSession, bronze: DataFrame, gold_path: str,
     gold = gold_daily_metrics(silver_clean(window)).where(
         F.col("base_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     )
-    folders = f"{gold_path}/base_date=*"
-    before = partition_files(spark, folders)
-    write_gold_by_date(gold, gold_path)
-    after = partition_files(spark, folders)
-    for folder, names in before.items():
-        if start <= folder.rsplit("=", 1)[1] <= end and after[folder] == names:  # not rewritten: nothing was recomputed
-            spark.createDataFrame([], STORED_GOLD_DAY_SCHEMA).write.mode("overwrite").parquet(folder)
+    replace_partitions(gold, gold_path, "base_date", lambda day: start <= day <= end)
     return read_stored_gold(spark, gold_path).where(
         F.col("base_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     )
 
 
 def gold_upsert_merge(spark: SparkSession, bronze: DataFrame, gold_path: str) -> DataFrame:
-    """Fold the bronze loads not yet merged into stored gold.
-
-    The days the new loads' rows fall on are recomputed from all of bronze
-    (a stamp range covering those days prunes the scan, a semi-join keeps
-    only those days' rows) and replace the stored rows of those days; every
-    other day's files are left as they are.
-    """
-    loads = unmerged_loads(spark, bronze, gold_path)
-    new, last = rows_of_loads(bronze, loads)
-    touched = new.where(F.col("updated_at").isNotNull()).select(F.to_date("updated_at").alias("base_date")).distinct()
-    stats = new.agg(F.min("updated_at").alias("lo"), F.max("updated_at").alias("hi")).first()
-    if last is None:
-        return read_stored_gold(spark, gold_path)
-    candidates = bronze
-    if stats["lo"] is not None:
-        lo, hi = stats["lo"].date().isoformat(), stats["hi"].date().isoformat()
-        candidates = bronze.where(day_range_predicate(lo, hi))
-    rows = candidates.withColumn("base_date", F.to_date("updated_at")).join(touched, "base_date", "left_semi")
-    gold = gold_daily_metrics(silver_clean(rows.drop("base_date")))
-    write_gold_by_date(gold, gold_path)
-    mark_merged(spark, gold_path, loads)
+    """Bring stored gold up to date with bronze by replacing only the days that changed loads touch."""
+    merge_changes(spark, bronze, gold_path, lambda rows: gold_daily_metrics(silver_clean(rows)))
     return read_stored_gold(spark, gold_path)
 
 
-SILVER_COLUMNS = BRONZE_COLUMNS + ["base_date"]
-STORED_SILVER_SCHEMA = T.StructType(
-    [T.StructField(m, T.DoubleType()) for m in MEASURES]
-    + [T.StructField("bond_class", T.StringType()), T.StructField("updated_at", T.TimestampType()),
-       T.StructField("base_date", T.DateType()), T.StructField("source_class", T.StringType()),
-       T.StructField("merge_id", T.LongType())]
-)
+STORED_SILVER_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("base_date", T.DateType())])
 
 
-def stored_silver_rows(bronze: DataFrame) -> DataFrame:
-    """Silver rows plus the class as stored in bronze, which decides distinctness."""
-    rows = drop_incomplete(bronze.select(*BRONZE_COLUMNS)).distinct()
-    return rows.select(
-        *MEASURES, F.upper("bond_class").alias("bond_class"), "updated_at",
-        F.to_date("updated_at").alias("base_date"), F.col("bond_class").alias("source_class"),
-    )
-
-
-def write_silver_merge(rows: DataFrame, silver_path: str, merge_id: int) -> None:
-    """Write one merge's silver rows as its own partition, replacing an earlier attempt."""
-    overwrite_partitions(rows.withColumn("merge_id", F.lit(merge_id).cast("long")), silver_path, ["merge_id"])
+def write_silver_by_date(silver: DataFrame, silver_path: str) -> None:
+    """Replace the stored silver rows of exactly the dates present in ``silver``."""
+    overwrite_partitions(silver, silver_path, ["base_date"])
 
 
 def silver_incremental_merge(spark: SparkSession, bronze: DataFrame, silver_path: str) -> DataFrame:
-    """Merge only the bronze loads not yet cleaned into stored silver.
-
-    New rows are cleaned, made distinct, and kept only if stored silver does
-    not already hold them (compared on the measures, stamp and class as
-    stored in bronze); they are written as one new partition named after the
-    largest load id merged, so a retried merge replaces its own partition.
-    """
-    loads = unmerged_loads(spark, bronze, silver_path)
-    new, last = rows_of_loads(bronze, loads)
-    if last is not None:
-        cleaned = stored_silver_rows(new)
-        fresh = cleaned
-        if table_exists(spark, silver_path):
-            stored = within_stamps(
-                read_parquet(spark, silver_path, STORED_SILVER_SCHEMA).where(F.col("merge_id") != F.lit(last)), cleaned
-            )
-            keys = MEASURES + ["updated_at", "source_class"]
-            fresh = cleaned.join(stored.select(*keys), keys, "left_anti")
-        write_silver_merge(fresh, silver_path, last)
-        mark_merged(spark, silver_path, loads)
+    """Bring stored silver up to date with bronze by replacing only the days that changed loads touch."""
+    merge_changes(spark, bronze, silver_path, silver_clean)
     return read_silver(spark, silver_path)
 
 
@@ -178,21 +172,21 @@ def within_stamps(stored: DataFrame, new: DataFrame, ts_col: str = "updated_at")
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """The stored silver rows in silver columns."""
-    return read_parquet(spark, silver_path, STORED_SILVER_SCHEMA).select(*SILVER_COLUMNS)
+    return read_parquet(spark, silver_path, STORED_SILVER_SCHEMA)
 
 
 def incremental_refresh(spark: SparkSession, files: DataFrame, lines: DataFrame, bronze_path: str, silver_path: str,
-                        gold_path: str, reports_dir: str, load_id: int) -> DataFrame:
+                        gold_path: str, reports_dir: str, load_id: int, wait: float = 0) -> DataFrame:
     """A refresh whose cost follows the new data, not the history.
 
-    The files are appended to bronze as one load; only loads not yet merged
-    go into silver (compared with stored rows in their stamp range), and only
-    the days those loads touch are recomputed in gold.  The result equals a
-    full rebuild of silver and gold over the same bronze.
+    The files are appended to bronze as one load; only the days that it
+    touches are rebuilt in silver and gold.  The result equals a full rebuild
+    of both over the same bronze, also when a load is repeated with other files.
     """
     from quotelake.plans.layers import run_bronze_ingest
 
-    run_bronze_ingest(spark, files, lines, bronze_path, load_id, reports_dir)
-    bronze = read_parquet(spark, bronze_path)
-    silver_incremental_merge(spark, bronze, silver_path)
-    return gold_upsert_merge(spark, bronze, gold_path)
+    with exclusive(spark, bronze_path, wait):
+        run_bronze_ingest(spark, files, lines, bronze_path, load_id, reports_dir)
+        bronze = read_parquet(spark, bronze_path)
+        silver_incremental_merge(spark, bronze, silver_path)
+        return gold_upsert_merge(spark, bronze, gold_path)

@@ -471,12 +471,6 @@ JOIN (SELECT bond_class, maturity_date, quote_date, count(*) AS n_versions
   ON f.bond_class IS NOT DISTINCT FROM v.bond_class AND f.maturity_date IS NOT DISTINCT FROM v.maturity_date
  AND f.quote_date IS NOT DISTINCT FROM v.quote_date"""
 
-CLASS_VARIANT_AUDIT_SQL = """SELECT bond_class, n_rows, canonical_class, coalesce(bond_class = canonical_class, false) AS is_exact
-FROM (SELECT bond_class, count(*) AS n_rows,
-             CASE WHEN translate(upper(trim(bond_class)), 'ÁÀÂÃÉÈÊÍÓÔÕÚÇ', 'AAAAEEEIOOOUC') IN ('IPCA', 'PRE-FIXADOS')
-                  THEN translate(upper(trim(bond_class)), 'ÁÀÂÃÉÈÊÍÓÔÕÚÇ', 'AAAAEEEIOOOUC') END AS canonical_class
-      FROM bronze_quotes GROUP BY bond_class) g"""
-
 LAKE_EXPORT_SQL = _with(SILVER_CTE, GOLD_CTE) + f"""SELECT topic, value FROM (
   SELECT {_BRONZE_TOPIC} AS topic, CAST({_BRONZE_JSON} AS VARCHAR) AS value FROM bronze_quotes
   WHERE updated_at IS NOT NULL) b WHERE topic IS NOT NULL
@@ -498,3 +492,146 @@ SELECT coalesce(l.base_date, c.base_date) AS base_date, coalesce(l.bond_class, c
        coalesce(n_exported, 0) AS n_exported, coalesce(n_current, 0) AS n_current,
        coalesce(n_current, 0) - coalesce(n_exported, 0) AS n_diff, c_buy - e_buy AS buy_rate_diff
 FROM latest l FULL OUTER JOIN cur c ON l.base_date = c.base_date AND l.bond_class = c.bond_class"""
+
+
+# ---------------------------------------------------------------- bonds
+
+def _canonical(c: str) -> str:
+    folded = f"upper(strip_accents(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(160))))"
+    return f"CASE WHEN {folded} IN ('IPCA', 'PRE-FIXADOS') THEN {folded} END"
+
+
+_QUOTES_CTE = f"""quotes AS (
+  SELECT * REPLACE ({_canonical('bond_class')} AS bond_class) FROM bronze_quotes
+  WHERE {_complete(_M + ['load_id', 'bond_class', 'updated_at', 'maturity_date', 'quote_date'], _M)}
+),
+versions AS (
+  SELECT DISTINCT ON (bond_class, maturity_date, quote_date, updated_at) * FROM quotes WHERE bond_class IS NOT NULL
+  ORDER BY bond_class, maturity_date, quote_date, updated_at, {', '.join(f'{m} DESC' for m in _M)}
+),
+standing AS (
+  SELECT DISTINCT ON (bond_class, maturity_date, quote_date) * FROM versions
+  ORDER BY bond_class, maturity_date, quote_date, updated_at DESC
+)"""
+
+_POINTS_CTE = f"""points AS (
+  SELECT base_date, {_canonical('bond_class')} AS bond_class, maturity_date, avg(buy_rate) AS rate
+  FROM silver_q WHERE buy_rate <> 0 GROUP BY ALL HAVING {_canonical('bond_class')} IS NOT NULL
+)"""
+
+CLASS_VARIANT_AUDIT_SQL = f"""SELECT *, coalesce(bond_class = canonical_class, false) AS is_exact
+FROM (SELECT bond_class, count(*) AS n_rows, {_canonical('bond_class')} AS canonical_class FROM bronze_quotes GROUP BY bond_class) g"""
+
+BOND_DAILY_MOVES_SQL = _with(_QUOTES_CTE) + """SELECT bond_class, maturity_date, quote_date, buy_rate, base_price,
+  lag(quote_date) OVER w AS prev_quote_date, buy_rate - lag(buy_rate) OVER w AS buy_rate_change,
+  100 * (base_price - lag(base_price) OVER w) / nullif(lag(base_price) OVER w, 0) AS base_price_change_pct
+FROM standing WINDOW w AS (PARTITION BY bond_class, maturity_date ORDER BY quote_date)"""
+
+QUOTE_HISTORY_SQL = _with(_QUOTES_CTE) + f""",
+changed AS (
+  SELECT * FROM versions WINDOW w AS (PARTITION BY bond_class, maturity_date, quote_date ORDER BY updated_at)
+  QUALIFY lag(updated_at) OVER w IS NULL OR {' OR '.join(f'{m} <> lag({m}) OVER w' for m in _M)}
+)
+SELECT bond_class, maturity_date, quote_date, updated_at AS valid_from,
+  lead(updated_at) OVER (PARTITION BY bond_class, maturity_date, quote_date ORDER BY updated_at) AS valid_to, {_MEASURES}
+FROM changed"""
+
+YIELD_CURVE_SQL = _with(SILVER_QUOTE_CTE, _POINTS_CTE) + """,
+terms AS (SELECT unnest([730, 1825, 3650]) AS term_days),
+terminated AS (SELECT *, maturity_date - base_date AS x FROM points),
+sides AS (
+  SELECT base_date, bond_class, term_days,
+    max(x) FILTER (WHERE x <= term_days) AS lo, arg_max(rate, x) FILTER (WHERE x <= term_days) AS lo_rate,
+    min(x) FILTER (WHERE x >= term_days) AS hi, arg_min(rate, x) FILTER (WHERE x >= term_days) AS hi_rate
+  FROM terminated CROSS JOIN terms GROUP BY ALL
+)
+SELECT base_date, bond_class, term_days,
+  CASE WHEN lo = hi THEN lo_rate ELSE lo_rate + (hi_rate - lo_rate) * (term_days - lo) / (hi - lo) END AS rate
+FROM sides WHERE lo IS NOT NULL AND hi IS NOT NULL"""
+
+
+def _rate_at(c: str) -> str:
+    side = lambda pick, op: (f"(SELECT {pick}({{}}, p.maturity_date) FROM points p WHERE p.bond_class = '{c}' "
+                             f"AND p.base_date = d.base_date AND p.maturity_date {op} d.maturity_date)")
+    low, high = side("arg_max", "<="), side("arg_min", ">=")
+    return (f"(SELECT CASE WHEN lo = hi THEN lr ELSE lr + (hr - lr) * (d.maturity_date - lo) / (hi - lo) END FROM (SELECT "
+            f"{low.format('p.maturity_date')} AS lo, {low.format('p.rate')} AS lr, "
+            f"{high.format('p.maturity_date')} AS hi, {high.format('p.rate')} AS hr) s)")
+
+
+BREAKEVEN_INFLATION_SQL = _with(SILVER_QUOTE_CTE, _POINTS_CTE) + f""",
+rated AS (
+  SELECT base_date, maturity_date, {_rate_at('PRE-FIXADOS')} AS nominal_rate, {_rate_at('IPCA')} AS real_rate
+  FROM (SELECT DISTINCT base_date, maturity_date FROM points) d
+)
+SELECT *, 100 * ((100 + nominal_rate) / nullif(100 + real_rate, 0) - 1) AS breakeven_pct
+FROM rated WHERE nominal_rate IS NOT NULL AND real_rate IS NOT NULL"""
+
+HOLDING_RETURNS_SQL = _with(_QUOTES_CTE) + """,
+priced AS (SELECT * FROM standing WHERE buy_price <> 0 AND sell_price <> 0),
+sold AS (
+  SELECT b.bond_class, b.maturity_date, b.quote_date, h.holding_days, b.buy_price,
+    min(s.quote_date) AS sale_date, arg_min(s.sell_price, s.quote_date) AS sell_price
+  FROM priced b CROSS JOIN (SELECT unnest([30, 180, 365]) AS holding_days) h
+  JOIN priced s ON s.bond_class = b.bond_class AND s.maturity_date = b.maturity_date AND s.quote_date >= b.quote_date + h.holding_days
+  GROUP BY ALL
+)
+SELECT *, 100 * (sell_price - buy_price) / buy_price AS return_pct FROM sold"""
+
+
+# ---------------------------------------------------------------- repairs
+
+EXTRACT_MARK_LOG_SQL = _with(_MARKS_CTE) + """SELECT b.load_id, m.mark AS mark_before,
+  greatest(m.mark, max(b.updated_at)) AS mark_after,
+  count(*) FILTER (WHERE b.updated_at IS NOT NULL AND (m.mark IS NULL OR b.updated_at > m.mark)) AS n_exported
+FROM bronze_quotes b JOIN marks m ON b.load_id = m.load_id GROUP BY b.load_id, m.mark"""
+
+EXPORT_GAP_BACKFILL_SQL = _with(_MARKS_CTE) + """SELECT b.* FROM bronze_quotes b JOIN marks m ON b.load_id = m.load_id
+WHERE b.updated_at IS NULL OR b.updated_at <= m.mark"""
+
+LAKE_RESTORE_SQL = _with(_RECS_CTE) + ", exported AS (SELECT " + ", ".join(
+    f"{_jget(f, k)} AS {f}" for f, k in _BRONZE_DECODE
+) + " FROM objs WHERE v IS NOT NULL AND topic IN ('quotes.bronze.ipca', 'quotes.bronze.pre')),\n" + (
+    SILVER_CTE.replace("FROM bronze_quotes", "FROM exported") + ",\n" + GOLD_CTE
+) + "\nSELECT * FROM gold ORDER BY base_date, bond_class"
+
+SINK_CATCH_UP_SQL = _with(_POSITIONS_CTE) + """,
+offs AS (SELECT topic, partition, "offset" AS o, bool_or(value IS NOT NULL) AS filled FROM topic_records GROUP BY ALL),
+ranked AS (
+  SELECT p.sink_name, p.topic, p.partition, o, filled,
+    row_number() OVER w <= count(*) OVER (PARTITION BY p.sink_name, p.topic, p.partition) // 2 AS early
+  FROM positions p JOIN offs r ON r.topic = p.topic AND r.partition = p.partition AND r.o >= p.position
+  WINDOW w AS (PARTITION BY p.sink_name, p.topic, p.partition ORDER BY o)
+),
+halves AS (
+  SELECT p.*, max(o) FILTER (WHERE early) + 1 AS mid, max(o) FILTER (WHERE NOT early) + 1 AS fin,
+    count(o) FILTER (WHERE early) AS n1, count(o) FILTER (WHERE NOT early) AS n2,
+    count(o) FILTER (WHERE early AND filled) AS w1, count(o) FILTER (WHERE NOT early AND filled) AS w2
+  FROM positions p LEFT JOIN ranked USING (sink_name, topic, partition) GROUP BY ALL
+)
+SELECT 1 AS run, sink_name, topic, partition, position AS from_offset, coalesce(mid, position) AS next_offset,
+  n1 AS n_read, w1 AS n_written FROM halves
+UNION ALL
+SELECT 2, sink_name, topic, partition, coalesce(mid, position), coalesce(fin, mid, position), n2, w2 FROM halves"""
+
+
+def _by_name(header: str) -> str:
+    return f"f[list_position(names, lower('{header}'))]"
+
+
+REJECTED_FILE_RELOAD_SQL = _with(FILE_LINES_CTE) + f""",
+named AS (
+  SELECT file_id, run_at, string_split(lower(header), ';') AS names FROM finfo
+  WHERE NOT header_ok AND list_sort(string_split(lower(header), ';')) = list_sort(string_split(lower('{_HEADER}'), ';'))
+),
+fields AS (SELECT file_id, line_no, run_at, f, names FROM flines JOIN named USING (file_id, run_at) WHERE len(f) = 8),
+labelled AS (
+  SELECT *, CASE {_by_name('Tipo Titulo')} WHEN 'Tesouro IPCA+' THEN 'IPCA' WHEN 'Tesouro Prefixado' THEN 'PRE-FIXADOS' END AS bond_class
+  FROM fields
+)
+SELECT file_id, line_no, {_num(_by_name('Taxa Compra Manha'))} AS buy_rate, {_num(_by_name('Taxa Venda Manha'))} AS sell_rate,
+  {_num(_by_name('PU Compra Manha'))} AS buy_price, {_num(_by_name('PU Venda Manha'))} AS sell_price,
+  {_num(_by_name('PU Base Manha'))} AS base_price, bond_class,
+  run_at - INTERVAL 1 HOUR
+  + to_microseconds(100000 * (row_number() OVER (PARTITION BY file_id, bond_class ORDER BY line_no) - 1)) AS updated_at
+FROM labelled WHERE bond_class IS NOT NULL"""

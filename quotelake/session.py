@@ -68,9 +68,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     when it is unset and Spark runs in local mode is a fresh local folder
     created and registered as the checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -78,7 +76,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_DIR_KEY} must name a shared folder when running on a cluster"
             )
         root = tempfile.mkdtemp(prefix="quotelake-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -9,7 +9,9 @@ numbers restart in every file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.parsing import has_field_count, parse_dayfirst_date, parse_decimal_comma, split_fields
@@ -105,6 +107,35 @@ def rejected_files(files: DataFrame, lines: DataFrame, expected_header: str = EX
     return file_headers(files, lines, expected_header).where(~F.col("header_ok")).select("file_id", "header")
 
 
+def _folded(text: Column | str) -> Column:
+    """The text with A to Z in lower case; other letters stay."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def unexpected_headers(files: DataFrame, lines: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
+    """The rejected files and whether their header holds the expected names after all, in any order and case.
+
+    ``columns`` are the names in the file's own order, in lower case.
+    """
+    rejected = file_headers(files, lines, expected_header).where(~F.col("header_ok"))
+    names = F.array_sort(split_fields(_folded(F.lit(expected_header))))
+    return rejected.withColumn("columns", split_fields(_folded("header"))).select(
+        "file_id", "run_at", "header", "columns",
+        F.coalesce(F.array_sort("columns") == names, F.lit(False)).alias("readable"),
+    )
+
+
+def rows_by_header(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Typed quote rows of the readable files of :func:`unexpected_headers`, each field found by its header name."""
+    eight = split_lines(lines).where(has_field_count("fields"))
+    joined = eight.join(headers.where("readable").select("file_id", "run_at", "columns"), "file_id")
+    at = lambda header: (F.array_position("columns", _folded(F.lit(header))) - 1).cast("int")
+    return typed_rows(joined.select(
+        "file_id", "line_no", "run_at",
+        *[F.get("fields", at(header)).alias(name) for header, name in HEADER_TO_NAME.items()],
+    ))
+
+
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Read quote CSV files from storage as (file_name, line_no, line) rows.
 

@@ -10,6 +10,8 @@ whole (or, for gold, date by date).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -99,24 +101,70 @@ def partition_files(spark: SparkSession, pattern: str) -> dict[str, frozenset[st
     }
 
 
+def replace_partitions(df: DataFrame, path: str, by: str, replaced: Callable[[str], bool]) -> None:
+    """Replace every partition whose value ``replaced`` accepts; one that gets no rows is emptied.
+
+    ``df`` may only hold rows of such partitions.
+    """
+    folders = f"{path}/{by}=*"
+    before = partition_files(df.sparkSession, folders)
+    overwrite_partitions(df, path, [by])
+    after = partition_files(df.sparkSession, folders)
+    empty = df.sparkSession.createDataFrame([], df.drop(by).schema)
+    for folder, names in before.items():
+        if names and after[folder] == names and replaced(folder.rsplit("=", 1)[1]):  # it got no new rows
+            empty.write.mode("overwrite").parquet(folder)
+
+
 LOADED_FILES_SCHEMA = StructType([StructField("file_id", LongType()), StructField("append_id", LongType())])
+CLAIM_SCHEMA = "file_id long, before array<string>, append_id long"
 
 
-def _loaded_log(bronze_path: str) -> str:
+def _loaded_log(bronze_path: str, log: str = "files") -> str:
     """The log's folder; the leading underscore hides it from readers of bronze."""
-    return f"{bronze_path}/_loaded/files"
+    return f"{bronze_path}/_loaded/{log}"
 
 
-def files_not_loaded(spark: SparkSession, files: DataFrame, bronze_path: str, append_id: int) -> DataFrame:
+def _append_files(spark: SparkSession, bronze_path: str, append_id: int) -> frozenset[str]:
+    """The data files that one append has in bronze now."""
+    return next(iter(partition_files(spark, f"{bronze_path}/append_id={append_id}").values()), frozenset())
+
+
+def claim_files(files: DataFrame, bronze_path: str, append_id: int) -> None:
+    """Record which files an append is about to bring in, and the data it replaces.
+
+    Should the append end without :func:`log_loaded_files`, the claim tells
+    whether its rows had reached bronze.
+    """
+    before = F.array(*map(F.lit, sorted(_append_files(files.sparkSession, bronze_path, append_id)))).cast("array<string>")
+    rows = files.select(F.col("file_id").cast("long")).distinct().withColumn("before", before)
+    rows.coalesce(1).write.mode("overwrite").parquet(f"{_loaded_log(bronze_path, 'claims')}/append_id={append_id}")
+
+
+def loaded_files(spark: SparkSession, bronze_path: str, log: str = "files") -> DataFrame:
+    """(file_id, append_id) of the files in bronze, those of an append that died before it was logged included."""
+    path, claims = _loaded_log(bronze_path, log), _loaded_log(bronze_path, "claims")
+    logged = (spark.read.schema(LOADED_FILES_SCHEMA).parquet(path) if table_exists(spark, path)
+              else spark.createDataFrame([], LOADED_FILES_SCHEMA))
+    if log != "files" or not table_exists(spark, claims):
+        return logged
+    claimed = spark.read.schema(CLAIM_SCHEMA).parquet(claims)
+    pending = claimed.groupBy("append_id").agg(F.first("before").alias("before")).collect()  # one row per dead append
+    arrived = [r["append_id"] for r in pending
+               if _append_files(spark, bronze_path, r["append_id"]) not in (frozenset(), frozenset(r["before"]))]
+    return logged.union(claimed.where(F.col("append_id").isin(arrived)).select("file_id", "append_id"))
+
+
+def files_not_loaded(spark: SparkSession, files: DataFrame, bronze_path: str, append_id: int, log: str = "files") -> DataFrame:
     """Registered files that no other append brought into bronze; a retried append gets its own files again."""
-    log = _loaded_log(bronze_path)
-    if not table_exists(spark, log):
-        return files
-    others = spark.read.schema(LOADED_FILES_SCHEMA).parquet(log).where(F.col("append_id") != append_id)
+    others = loaded_files(spark, bronze_path, log).where(F.col("append_id") != append_id)
     return files.join(others.select("file_id"), "file_id", "left_anti").select(files.columns)
 
 
-def log_loaded_files(files: DataFrame, bronze_path: str, append_id: int) -> None:
-    """Record the files an append brought into bronze, replacing what an earlier attempt recorded."""
+def log_loaded_files(files: DataFrame, bronze_path: str, append_id: int, log: str = "files") -> None:
+    """Record the files an append brought into bronze, replacing what an earlier attempt recorded and its claim."""
     rows = files.select(F.col("file_id").cast("long")).distinct().withColumn("append_id", F.lit(append_id).cast("long"))
-    overwrite_partitions(rows, _loaded_log(bronze_path), ["append_id"])
+    overwrite_partitions(rows, _loaded_log(bronze_path, log), ["append_id"])
+    claim = f"{_loaded_log(bronze_path, 'claims')}/append_id={append_id}"
+    if log == "files" and table_exists(files.sparkSession, claim):
+        files.sparkSession.createDataFrame([], "file_id long, before array<string>").write.mode("overwrite").parquet(claim)

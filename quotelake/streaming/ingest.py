@@ -15,12 +15,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.plans import layers, merges
+from quotelake.plans.lease import exclusive
 from quotelake.schemas import QUOTE_FILES_SCHEMA, QUOTE_LINES_SCHEMA
-from quotelake.sources.tables import files_not_loaded, log_loaded_files, read_parquet
+from quotelake.sources.tables import claim_files, files_not_loaded, log_loaded_files, read_parquet
 from quotelake.streaming.common import earlier_batches, start, stream_table, write_batch_partition
 
 SEEN_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("batch_id", T.LongType())])
 
+TURN_WAIT = 3600  # seconds that a micro-batch waits for another refresh of the same tables
+
 # Stream loads get ids far above those of batch loads, one per micro-batch.
 STREAM_LOAD_BASE = 10**15
 
@@ -58,6 +61,7 @@ def _load_arrived(spark: SparkSession, arrived: DataFrame, batch_id: int, files:
     ids = fresh.agg(F.min("file_id").alias("low"), F.max("file_id").alias("high")).first()
     open_lines = _current(spark, lines, QUOTE_LINES_SCHEMA).where(F.col("file_id").between(ids["low"], ids["high"]))
     complete = fresh.join(open_lines.select("file_id").distinct(), "file_id", "left_semi")
+    claim_files(complete, bronze_path, load_id)
     layers.append_files(complete, open_lines, bronze_path, load_id,
                         f"{state_dir}/reports/rejected_files/batch_id={batch_id}",
                         f"{state_dir}/reports/quarantine/batch_id={batch_id}")
@@ -77,7 +81,8 @@ def run_streaming_bronze_ingest(
     """
 
     def batch(arrived: DataFrame, batch_id: int) -> None:
-        _load_arrived(spark, arrived, batch_id, files, lines, bronze_path, state_dir, load_base)
+        with exclusive(spark, bronze_path, TURN_WAIT):
+            _load_arrived(spark, arrived, batch_id, files, lines, bronze_path, state_dir, load_base)
 
     stream = _arrivals(spark, [(lines, QUOTE_LINES_SCHEMA), (files, QUOTE_FILES_SCHEMA)], max_files_per_trigger)
     query = start(
@@ -108,14 +113,15 @@ def run_micro_batch_refresh(
     """
 
     def batch(arrived: DataFrame, batch_id: int) -> None:
-        _load_arrived(spark, arrived, batch_id, files, lines, bronze_path, state_dir, load_base)
-        bronze = read_parquet(spark, bronze_path)
-        if incremental:
-            merges.silver_incremental_merge(spark, bronze, silver_path)
-            merges.gold_upsert_merge(spark, bronze, gold_path)
-        else:
-            layers.run_silver(spark, bronze, silver_path)
-            layers.run_gold(spark, read_parquet(spark, silver_path), gold_path)
+        with exclusive(spark, bronze_path, TURN_WAIT):
+            _load_arrived(spark, arrived, batch_id, files, lines, bronze_path, state_dir, load_base)
+            bronze = read_parquet(spark, bronze_path)
+            if incremental:
+                merges.silver_incremental_merge(spark, bronze, silver_path)
+                merges.gold_upsert_merge(spark, bronze, gold_path)
+            else:
+                layers.run_silver(spark, bronze, silver_path)
+                layers.run_gold(spark, read_parquet(spark, silver_path), gold_path)
 
     stream = _arrivals(spark, [(files, QUOTE_FILES_SCHEMA), (lines, QUOTE_LINES_SCHEMA)], max_files_per_trigger)
     query = start(

@@ -53,7 +53,7 @@ def test_silver_merge_equals_full_clean(spark, small_dir, scratch_dir):
     bronze, ids = _loads(spark, small_dir)
     cut = ids[len(ids) // 2]
     path = f"{scratch_dir}/silver"
-    merges.write_silver_merge(merges.stored_silver_rows(bronze.where(F.col("load_id") <= cut)), path, cut)
+    merges.write_silver_by_date(silver_clean(bronze.where(F.col("load_id") <= cut)), path)
     merges.mark_merged(spark, path, bronze.where(F.col("load_id") <= cut))
     got = merges.silver_incremental_merge(spark, bronze, path)
     again = merges.silver_incremental_merge(spark, bronze, path)
