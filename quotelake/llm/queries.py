@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import (
+    lexical,
+    mixing,
     near_duplicates,
     neighbours,
     packing,
     personal_data,
+    phrases,
     piece_codec,
     quality,
     repeated_passages,
@@ -113,3 +116,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth vector with all others."""
     return top_k.exact_top_k(open_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def phrase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two and three words in each language."""
+    return phrases.best_phrases(open_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a training mix takes from every document, so that sources come near their weights."""
+    return mixing.mix_sources(open_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that share the most telling terms with each benchmark item."""
+    return lexical.rank_documents(open_table(spark, tables_dir, "documents"), open_table(spark, tables_dir, "benchmark"))
