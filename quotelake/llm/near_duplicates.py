@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, block:
 
     Returns (doc_id, n_shingles, component_id) per input row; a component is
     named by its smallest doc_id, reached over any number of links.  A pair at
-    80 percent is missed with a chance of about 1 in 10,000, and higher ones
+    80 percent is missed with a chance of about 3 in 10,000, and higher ones
     less.  Texts that are null or have no words have no shingles and are
     linked with nothing.  Rows without a doc_id cannot be named and get a
     null component.  If an id repeats with different texts, each row follows

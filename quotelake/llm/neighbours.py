@@ -97,34 +97,51 @@ def train_router(sample: np.ndarray, targets: np.ndarray, hidden: int = 96, step
     return router
 
 
-def fit_router(vectors: DataFrame, parts: int = 16, sample_size: int = 8192, links: int = 20) -> Router | None:
-    """Learn the partition from at most ``sample_size`` vectors, picked by hash of their id."""
+def fit_router(vectors: DataFrame, parts: int = 16, sample_size: int = 8192, links: int = 20,
+               recall: float = 0.93) -> tuple[Router | None, int]:
+    """Learn the partition, and how many parts a query must search to find a share ``recall`` of its neighbours.
+
+    Both come from at most ``sample_size`` vectors, picked by hash of their id.
+    Every fifth is left out of the training and serves as a query to measure
+    on.  Small tables get fewer parts; there is no router without two different
+    vectors.
+    """
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).collect()
     distinct = np.unique(np.array([r["embedding"] for r in rows], float), axis=0) if rows else np.zeros((0, 1))
-    if len(distinct) < 4 * parts:
-        return None
+    if len(distinct) < 2:
+        return None, 1
+    distinct = distinct[np.random.RandomState(2).permutation(len(distinct))]
+    while parts > 1 and len(distinct) < 4 * parts:
+        parts //= 2
     unit = distinct / np.linalg.norm(distinct, axis=1, keepdims=True)
     graph = neighbour_graph(unit, min(links, len(unit) - 1))
     part = balanced_parts(unit, graph, parts)
     targets = np.zeros((len(unit), parts))
     np.add.at(targets, (np.repeat(np.arange(len(unit)), graph.shape[1]), part[graph].ravel()), 0.5 / graph.shape[1])
     targets[np.arange(len(unit)), part] += 0.5
-    return train_router(unit, targets)
+    asked = np.arange(0, len(unit), 5)
+    learned = np.setdiff1d(np.arange(len(unit)), asked)
+    router = train_router(unit[learned], targets[learned])
+    chances = router.chances(unit)
+    place = np.argsort(np.argsort(-chances[asked], 1, "stable"), 1)  # of each part, in the order a query searches them
+    needed = np.take_along_axis(place, chances.argmax(1)[graph[asked]], 1)
+    found = np.cumsum(np.bincount(needed.ravel(), minlength=parts)) / needed.size
+    return router, int(np.searchsorted(found, recall)) + 1
 
 
-def nearest_neighbours(table: DataFrame, is_query, k: int = 20, parts: int = 16, probes: int = 13,
+def nearest_neighbours(table: DataFrame, is_query, k: int = 20, parts: int = 16, recall: float = 0.93,
                        sample_size: int = 8192) -> DataFrame:
     """About the k nearest vectors of each query, by inner product in double precision.
 
     ``is_query`` is a condition on vec_id.  Every vector is indexed in the
     part the router finds likeliest; a query is compared with all vectors of
-    its ``probes`` likeliest parts.  Returns (query_id, rank from 1, vec_id,
-    score), ties to the smaller vec_id.  Null and zero vectors and those with
-    null or non-finite components take no part; see ``usable_vectors`` for
-    repeated ids.  With too few vectors to learn from, all are compared.
+    as many of its likeliest parts as reached ``recall`` on the sample.  Returns
+    (query_id, rank from 1, vec_id, score), ties to the smaller vec_id.  Null and
+    zero vectors and those with null or non-finite components take no part; see
+    ``usable_vectors`` for repeated ids.
     """
     vectors = kept(usable_vectors(table), "vectors")
-    router = fit_router(vectors, parts, sample_size)
+    router, probes = fit_router(vectors, parts, sample_size, recall=recall)
 
     def routed(count: int):
         def route(batches):

@@ -11,6 +11,7 @@ nothing is shuffled.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -37,6 +38,28 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens=added)
 
 
+# Characters that the parts above count as white space.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(f"[{_SPACE}]{{1000,}}")
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text, added tokens included.
+
+    Long runs of white space are encoded by themselves, since the search for
+    parts would go back over each of them: all of a run is one part, but for its
+    last character if more text follows, which starts the next part.
+    """
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        follows = run.end() < len(text) and not any(text.startswith(t, run.end()) for t in encoder.special_tokens_set)
+        end = run.end() - follows
+        ids += encoder.encode(text[at : run.start()], allowed_special="all")
+        ids += encoder._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoder.encode(text[at:], allowed_special="all")
+
+
 class OpenSequences:
     """Open sequences by remaining room, in a segment tree: the tightest fit takes log(window) steps."""
 
@@ -153,7 +176,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
             doc_type = batch.column(0).type
             whole = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(encoder, text or ""), end_id], "<u4")
                 cut = len(ids) - len(ids) % window
                 whole += [[(doc, at, ids[at : at + window], len(ids))] for at in range(0, cut, window)]
                 if cut < len(ids):

@@ -12,6 +12,7 @@ happened to start.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,13 @@ from quotelake.llm import spans as S
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STEP = 64, 32
+_PIECE, _SHARED = 64, 8  # windows of a long stretch that are decoded at once, and those on either side that give context
+_POOL = 2048  # windows that are scored at once
 
-_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-_CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _CLUE = re.compile(r"[0-9@]")
 _DIGIT = re.compile(r"[0-9]")
@@ -38,6 +41,8 @@ def _digits(text: str) -> list[int]:
 
 def is_card(text: str) -> bool:
     """12 to 19 digits whose Luhn sum is a multiple of ten."""
+    if len(text) > 2 * 19:
+        return False
     digits = _digits(text)
     doubled = [sum(divmod(2 * d, 10)) for d in digits[-2::-2]]
     return 12 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(doubled)) % 10 == 0
@@ -62,7 +67,7 @@ def pattern_spans(text: str) -> list[S.Span]:
         return []
     return S.ordered(
         _emails(text)
-        + S.matches("ip", _IP, text, lambda t: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in t.split(".")))
+        + S.matches("ip", _IP, text, lambda t: all(len(p) <= 3 and int(p or 0) <= 255 for p in (q.lstrip("0") for q in t.split("."))))
         + S.matches("card", _CARD, text, is_card)
         + S.matches("phone", _PHONE, text, lambda t: 9 <= len(_digits(t)) <= 15), KINDS)
 
@@ -218,41 +223,65 @@ def _window_codes(codes: np.ndarray, starts: list[int]) -> np.ndarray:
     return padded[np.asarray(starts)[:, None] + np.arange(WINDOW)]
 
 
-def learned_spans(texts: list[str], tagger: Tagger) -> list[list[S.Span]]:
-    """Spans that the tagger sees in each text, overlapping windows reconciled.
+def _pieces(starts: list[int]) -> Iterator[tuple[list[int], int, int]]:
+    """Stretches of overlapping windows, and which characters each settles.
+
+    A long stretch is cut into pieces that share some windows.  The best tags of
+    a piece have long become independent of its ends where the next one takes
+    over, so the cuts do not show.
+    """
+    cuts = [0, *(np.flatnonzero(np.diff(starts) > STEP) + 1).tolist(), len(starts)]
+    for first, end in zip(cuts, cuts[1:], strict=False):
+        for at in range(first, end, _PIECE):
+            last = min(at + _PIECE, end)
+            yield starts[max(first, at - _SHARED) : min(end, last + _SHARED)], starts[at], starts[last] if last < end else starts[end - 1] + WINDOW
+
+
+def _tag(tagger: Tagger, pieces: list[tuple]) -> None:
+    """Score and decode pieces (tags of the text, codes of the windows, their starts, settled range) into their texts' tags.
 
     A character's score is the mean over the windows that cover it, weighted
     towards the middle of a window, where both sides are in sight.
     """
-    starts = [clue_windows(text) for text in texts]
-    found: list[list[S.Span]] = [[] for _ in texts]
-    rows = [i for i, s in enumerate(starts) if s]
-    if not rows:
-        return found
-    scores = tagger.scores(np.concatenate([_window_codes(encoded(texts[i]), starts[i]) for i in rows]))
+    scores, at, stretches = tagger.scores(np.concatenate([codes for _, codes, *_ in pieces])), 0, []
     weight = np.minimum(np.arange(WINDOW) + 1, WINDOW - np.arange(WINDOW)).astype(np.float32)[:, None]
-    places, stretches, at = [], [], 0
-    for i in rows:
-        group = [starts[i][0]]
-        for start in [*starts[i][1:], None]:
-            if start is not None and start - group[-1] <= STEP:
-                group.append(start)
-                continue
-            total = np.zeros((group[-1] - group[0] + WINDOW, tagger.TAGS), np.float32)
-            share = np.zeros((len(total), 1), np.float32)
-            for begin in group:
-                total[begin - group[0] :][:WINDOW] += scores[at] * weight
-                share[begin - group[0] :][:WINDOW] += weight
-                at += 1
-            places.append((i, group[0]))
-            stretches.append((total / share)[: len(texts[i]) - group[0]])
-            group = [start]
-    for (i, offset), tags in zip(places, tagger.decode(stretches), strict=True):
-        kinds = (tags.astype(int) + 1) // 2
-        cuts = np.flatnonzero((np.diff(kinds) != 0) | ((tags[1:] % 2 == 1) & (tags[1:] > 0))) + 1
-        for begin, end in zip([0, *cuts], [*cuts, len(tags)], strict=True):
-            if kinds[begin]:
-                found[i].append((KINDS[kinds[begin] - 1], int(offset + begin), int(offset + end)))
+    for tags, _, starts, _, _ in pieces:
+        total = np.zeros((starts[-1] - starts[0] + WINDOW, tagger.TAGS), np.float32)
+        share = np.zeros((len(total), 1), np.float32)
+        for start in starts:
+            total[start - starts[0] :][:WINDOW] += scores[at] * weight
+            share[start - starts[0] :][:WINDOW] += weight
+            at += 1
+        stretches.append((total / share)[: len(tags) - starts[0]])
+    for (tags, _, starts, begin, end), best in zip(pieces, tagger.decode(stretches), strict=True):
+        tags[begin:end] = best[begin - starts[0] : end - starts[0]]
+
+
+def learned_spans(texts: list[str], tagger: Tagger) -> list[list[S.Span]]:
+    """Spans that the tagger sees in each text, overlapping windows reconciled.
+
+    Besides a few bytes per character of the texts, memory is bounded by
+    ``_POOL`` windows, however long a text is.
+    """
+    tagged, waiting, n_waiting = [np.zeros(len(text), np.uint8) for text in texts], [], 0
+    for text, tags in zip(texts, tagged, strict=True):
+        if starts := clue_windows(text):
+            codes = encoded(text)
+            for windows, begin, end in _pieces(starts):
+                part = codes[windows[0] : windows[-1] + WINDOW]
+                waiting.append((tags, _window_codes(part, np.subtract(windows, windows[0])), windows, begin, end))
+                n_waiting += len(windows)
+                if n_waiting >= _POOL:
+                    _tag(tagger, waiting)
+                    waiting, n_waiting = [], 0
+    if waiting:
+        _tag(tagger, waiting)
+    found: list[list[S.Span]] = []
+    for tags in tagged:
+        kinds = (tags + 1) // 2
+        cuts = np.flatnonzero((kinds[1:] != kinds[:-1]) | (tags[1:] % 2 == 1)) + 1
+        edges = [0, *cuts.tolist(), len(tags)]
+        found.append([(KINDS[kinds[a] - 1], a, b) for a, b in zip(edges, edges[1:], strict=False) if a < b and kinds[a]])
     return found
 
 

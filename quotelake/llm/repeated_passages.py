@@ -13,9 +13,10 @@ passage's bytes alone, so equal passages have it at the same place:
     are settled together.
 3.  The single passages that are left, near the ends of repeated stretches.
 
-Each round deals suffixes by range of their leading token, and every range is
-sorted token by token.  Tokens are 64-bit fingerprints, so equal parts of their
-range hold about equally many; a sample shows the frequent ones.
+Each round takes splitters from a sample of the suffixes, deals all suffixes by
+range of their leading tokens, and sorts every range token by token.  Where a
+splitter falls among suffixes with one leading token, the ranges on both sides
+are compared.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from quotelake.llm.storage import kept
 _GRAM = 16  # bytes that decide whether a position is an anchor
 _SUFFIX = "first long, second long, document long, at int"
 _LONG = 20_000  # bytes from which a text is likelier to be sampled
-_FOUND = "document long, at int, repeated boolean, contested boolean"
+_FOUND = "document long, at int, repeated boolean, contested boolean, edge long, next long"
 
 
 def window_anchors(prints: Fingerprints, span: int, room: int) -> np.ndarray:
@@ -84,17 +85,33 @@ def settle_range(first: np.ndarray, second: np.ndarray, split: np.ndarray) -> tu
     return repeated, contested
 
 
+def place(splitters: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The range of each suffix, and whether its leading token is that of a splitter, so that ties may lie in other ranges.
+
+    ``splitters`` are rising pairs of tokens; each begins a new range.
+    """
+    low, to = (np.searchsorted(splitters[:, 0], first, side) for side in ("left", "right"))
+    edge = low < to
+    rows = np.flatnonzero(edge)
+    rows = rows[np.argsort(first[rows], kind="stable")]
+    for group in np.split(rows, np.flatnonzero(np.diff(first[rows])) + 1) if len(rows) else []:
+        start, end = low[group[0]], to[group[0]]
+        to[group] = start + np.searchsorted(splitters[start:end, 1], second[group], "right")
+    return to, edge
+
+
 def sort_suffixes(texts: DataFrame, rows_of: Callable, sample: float = 0.02, range_rows: int = 400_000) -> DataFrame:
     """Repeated and contested suffixes of all texts, as rows of _FOUND.
 
     ``rows_of(batch)`` yields the suffixes of a batch of ``texts`` as arrays.
-    A ``sample`` of the suffixes gives the 20,000 most frequent tokens.  It reads
-    the same share of the texts, but more of the long ones and fewer suffixes of
-    each, so that a few very long texts are not missed.  A pair of tokens that the sample
-    holds twice is repeated for certain, so its suffixes are settled where they
-    are.  Suffixes with a frequent leading token are dealt by their second one.
-    So no range fills with equal tokens, and no tie that matters crosses from
-    one range into the next.
+    A ``sample`` of the suffixes gives the splitters and the 20,000 most frequent
+    pairs of tokens.  It reads the same share of the texts, but more of the long
+    ones and fewer suffixes of each, so that a few very long texts are not
+    missed.  A pair that the sample holds twice is repeated for certain, so its
+    suffixes are settled where they are, and no range fills with them.
+
+    ``edge`` is set where a contested suffix must still be compared across
+    ranges; see :func:`across_ranges`.
     """
     names = ["first", "second", "document", "at"]
 
@@ -110,29 +127,32 @@ def sort_suffixes(texts: DataFrame, rows_of: Callable, sample: float = 0.02, ran
     chance = F.lit(sample) * F.greatest(F.lit(1.0), F.octet_length("text") / _LONG)
     picked = F.pmod(F.xxhash64("document", F.lit(5)), F.lit(1_000_000)) < chance * 1_000_000
     seen = kept(texts.where(picked).mapInArrow(sampled, _SUFFIX), "suffix-sample")
-    ranges = max(int(seen.count() / sample / range_rows) + 1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    splitters = np.array([(i << 64) // ranges - (1 << 63) for i in range(1, ranges)], np.int64)
-
-    def frequent(*columns: str) -> list:
-        return seen.groupBy(*columns).count().where("count > 1").orderBy(F.desc("count"), *columns).limit(20_000).collect()
-
-    common_pairs = {(r["first"], r["second"]) for r in frequent("first", "second")}
-    common = np.sort(np.array([*{r["first"] for r in frequent("first")} | {first for first, _ in common_pairs}], np.int64))
+    spaced = seen.select("first", "second").repartitionByRange(int(seen.count() / sample / range_rows) + 1, "first", "second")
+    lows = spaced.groupBy(F.spark_partition_id()).agg(F.min(F.struct("first", "second")).alias("low")).collect()  # one per range
+    # Tokens are fingerprints, so a few even cuts keep ranges small where a sample of few texts is thin or empty.
+    evenly = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = {(r["low"]["first"], r["low"]["second"]) for r in lows} | {((i << 64) // evenly - (1 << 63), -(1 << 63)) for i in range(1, evenly)}
+    splitters = np.array(sorted(cuts), np.int64).reshape(-1, 2)
+    ranges = len(splitters) + 1
+
+    frequent = seen.groupBy("first", "second").count().where("count > 1").orderBy(F.desc("count"), "first", "second").limit(20_000)
+    common_pairs = {(r["first"], r["second"]) for r in frequent.collect()}
+    common = np.unique(np.array([first for first, _ in common_pairs], np.int64))
 
     def deal(batches):
         for batch in batches:
             for first, second, document, at in rows_of(batch):
-                split, settled, shown = np.zeros((3, len(first)), bool)
+                to, split = place(splitters, first, second)
+                settled, shown = np.zeros((2, len(first)), bool)
                 if len(common):
-                    split = common[np.minimum(np.searchsorted(common, first), len(common) - 1)] == first
-                    met = set()
-                    for i in np.flatnonzero(split):
+                    known = common[np.minimum(np.searchsorted(common, first), len(common) - 1)] == first
+                    split, met = split | known, set()
+                    for i in np.flatnonzero(known):
                         pair = (int(first[i]), int(second[i]))
                         if pair in common_pairs:
                             settled[i], shown[i] = True, pair not in met
                             met.add(pair)
-                spread = np.where(settled, document, second).view(np.uint64) % np.uint64(ranges)
-                to = np.where(split, spread, np.searchsorted(splitters, first, "right").astype(np.uint64)).astype(np.int32)
+                to = np.where(settled, document.astype(np.int64).view(np.uint64) % np.uint64(ranges), to.astype(np.uint64)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (to, split, settled, shown, first, second, document, at)],
                                                  ["range", "split", "settled", "shown", *names])
 
@@ -144,14 +164,25 @@ def sort_suffixes(texts: DataFrame, rows_of: Callable, sample: float = 0.02, ran
             open_ = np.flatnonzero(~repeated)
             repeated[open_], contested[open_] = settle_range(first[open_], second[open_], split[open_])
             rows = np.flatnonzero(repeated | contested)
-            found = table.select(["document", "at"]).take(pa.array(rows)).combine_chunks()
-            for part in found.append_column("repeated", pa.array(repeated[rows])).append_column("contested", pa.array(contested[rows])).to_batches():
-                yield part
+            found, inner = table.select(["document", "at"]).take(pa.array(rows)).combine_chunks(), ~(split & contested)[rows]
+            for name, values in (("repeated", pa.array(repeated[rows])), ("contested", pa.array(contested[rows])),
+                                 ("edge", pa.array(first[rows], mask=inner)), ("next", pa.array(second[rows], mask=inner))):
+                found = found.append_column(name, values)
+            yield from found.to_batches()
 
     dealt = texts.mapInArrow(deal, "range int, split boolean, settled boolean, shown boolean, " + _SUFFIX)
     return dealt.repartitionById(ranges, "range").mapInArrow(compare, _FOUND)
 
 
+def across_ranges(found: DataFrame) -> DataFrame:
+    """Compare suffixes whose leading token lies in several ranges: they are contested only if their next tokens differ."""
+    found = kept(found, "sorted-suffixes")
+    differ = found.where("edge is not null").groupBy("edge").agg((F.min("next") != F.max("next")).alias("differ"))
+    edges = found.where("edge is not null").join(differ, "edge").withColumn("contested", F.col("differ"))
+    columns = ["document", "at", "repeated", "contested"]
+    return found.where("edge is null").select(columns).union(edges.select(columns)).where("repeated or contested")
+
+
 def _inside(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     """Which of n positions lie in some [start, end)."""
     change = np.bincount(np.clip(starts, 0, n), minlength=n + 1) - np.bincount(np.clip(ends, 0, n), minlength=n + 1)
@@ -227,7 +258,7 @@ def repeated_passages(docs: DataFrame, size: int = 200) -> DataFrame:
         at, begin, number = np.unique(passages.anchor_of(narrow)[start], return_index=True, return_counts=True)
         return passages.suffixes(at, at + size + 1 - narrow, start[begin], start[begin + number - 1] + size)
 
-    second = kept(sort_suffixes(suspects, rows_by(at_narrow)), "narrow-anchors")
+    second = across_ranges(sort_suffixes(suspects, rows_by(at_narrow)))
     halfway = kept(suspects.join(gathered(second, sure="repeated", contested="contested"), "document"), "halfway")
 
     def singly(passages, possible, sure, contested):

@@ -33,6 +33,7 @@ SENSITIVE = ("password", "passwd", "secret", "token", "apikey", "api_key", "api-
 _CONTEXT = re.compile("|".join(map(re.escape, SENSITIVE)), re.IGNORECASE | re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
 _REACH = 60
+_LONG = 4096  # a string of more characters is judged once, not after each sensitive word in it
 # The next piece of a secret over several lines: nothing but white space, quotes and the like lies between.
 _NEXT = re.compile(r"""(?:[\s"'\\,;#>|]|\+(?=\s)){1,40}([A-Za-z0-9+/_=.-]+)""")
 _LINE_END = re.compile(r"""["']?(?:[\r\n\\]|\Z)""")
@@ -122,7 +123,12 @@ def novel_spans(text: str, known: list[S.Span], novelty: Novelty, least: float)
                 wrapped |= length == last
                 at, last = m.end(), length
 
+    passed = 0  # where the last very long string ends that holds a sensitive word
     for word in _CONTEXT.finditer(text):
+        if word.start() < passed:
+            continue  # what lies around the first such word was judged
+        if (run := _CANDIDATE.match(text, word.start())) and len(run[0]) > _LONG:
+            passed = run.end()
         for back in (False, True):
             source, at = mirrored if back else text, placed(*word.span(), back)[1]
             reach = at + _REACH

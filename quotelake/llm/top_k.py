@@ -1,12 +1,11 @@
 """Exact top-k search over integer vectors by reading sorted lists.
 
 Each block of vectors keeps one list per component, sorted by value.  A query
-reads all lists from their best end, down to a falling level of contribution.
-What it has read gives every vector a lower and an upper bound on its score;
-reading stops once only a few vectors can still reach the top k, and only their
-scores are resolved.  The first vectors of a block are searched by themselves:
-their resolved scores bound the k-th best from below, which lets the reading of
-the many others stop early.
+reads the lists from both ends, largest contributions first, down to a falling
+level.  A component that was not read adds less than that level, which gives
+every vector a lower and an upper bound on its score.  Reading stops once few
+enough vectors can still reach the k-th best lower bound; only their scores are
+worked out.  No vector is looked up before that.
 """
 
 from __future__ import annotations
@@ -17,65 +16,49 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.vector_blocks import best_rows, search_blocks, usable_vectors
 
-# Levels of contribution to read down to, as parts of the largest one; the last reads everything.
-_LEVELS = (0.0, -0.1, -1.0)
-_FIRST = 2048  # vectors of a block that are searched first
+# Levels to read down to, as parts of the largest contribution; the last one reads everything.
+_LEVELS = (0.25, 0.125, 0.09, 0.0625, 0.045, 0.03, 0.02, 0.01, 0.0)
 
 
 class SortedLists:
     """The sorted component lists of one block of integer vectors."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
         self.order = np.argsort(vectors.T, axis=1, kind="stable")
         self.values = np.take_along_axis(vectors.T, self.order, 1)
 
-    def candidates(self, query: np.ndarray, k: int, without: int = -1, floor: float = -np.inf) -> np.ndarray:
-        """Every vector that can be among the k best (ties included), from bounds alone.
-
-        ``floor`` is a score that k other vectors are known to reach.
-        """
-        n = len(self.vectors)
+    def candidates(self, query: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, float]:
+        """Every vector that can be among the k best (ties included), from bounds alone, and the share of the lists read."""
+        n = self.order.shape[1]
         used = np.flatnonzero(query)
-        if n <= 4 * k or not len(used):
-            return np.flatnonzero(np.arange(n) != without)
-        weights = query[used]
-        ends = np.stack([weights * self.values[used, 0], weights * self.values[used, -1]])
-        top, bottom = ends.max(0), np.sort(ends.min(0))
-        worst = np.concatenate([[0], np.cumsum(bottom)])  # least that so many unread components can add
-        read = np.zeros(len(used), np.int64)
-        seen, total = np.zeros(n, np.int64), np.zeros(n)
-        scale = max(top.max(), -bottom[0], 1)
-        for part in _LEVELS if floor > -np.inf or n > _FIRST else _LEVELS[-1:]:  # few vectors are read at once
-            level = part * scale if part > -1 else -np.inf
+        k = min(k, n - (without >= 0))
+        low, high = np.zeros(len(used), np.int64), np.full(len(used), n)  # what lies between them is unread
+        seen, total, open_ = np.zeros(n, np.int64), np.zeros(n), np.arange(n)
+        scale = max((np.abs(query[used]) * np.abs(self.values[used][:, [0, -1]]).max(1)).max(initial=0), 1) if n else 1
+        for part in _LEVELS:
             rows, gains = [], []
-            for i, (d, weight) in enumerate(zip(used, weights, strict=True)):
-                if weight > 0:
-                    stop = n - np.searchsorted(self.values[d], level / weight, "left")
-                    cut = slice(n - stop, n - read[i])
-                else:
-                    stop = np.searchsorted(self.values[d], level / weight, "right")
-                    cut = slice(read[i], stop)
-                if stop > read[i]:
+            for i, d in enumerate(used):
+                bound = part * scale / abs(int(query[d]))
+                to = np.searchsorted(self.values[d], [-bound, bound], "right") if part else (n, n)
+                for cut in (slice(low[i], max(low[i], min(to[0], high[i]))), slice(max(low[i], min(to[1], high[i])), high[i])):
                     rows.append(self.order[d, cut])
-                    gains.append(weight * self.values[d, cut])
-                    read[i] = stop
+                    gains.append(query[d] * self.values[d, cut])
+                low[i], high[i] = max(low[i], min(to[0], high[i])), max(low[i], min(to[1], high[i]))
             if rows:
                 at = np.concatenate(rows)
                 total += np.bincount(at, np.concatenate(gains), n)
                 seen += np.bincount(at, minlength=n)
-            done = level == -np.inf
-            upper = total if done else total + np.minimum(top, level).sum() - level * seen
-            least = floor
-            if floor == -np.inf:
-                lower = total.copy() if done else total + worst[len(used) - seen]
-                if without >= 0:
-                    lower[without] = -np.inf
-                least = np.partition(lower, n - k)[n - k]
-            open_ = np.flatnonzero(upper >= least - 0.5)  # scores are whole numbers; the margin covers rounding
+            unread = (len(used) - seen) * (part * scale)
+            if k < 1:
+                return np.zeros(0, np.int64), 0.0
+            lower = total - unread
+            if without >= 0:
+                lower[without] = -np.inf
+            # Scores are whole numbers; the margin covers rounding.
+            open_ = np.flatnonzero(total + unread >= np.partition(lower, n - k)[n - k] - 0.5)
             if len(open_) <= max(4 * k, n // 32):
                 break
-        return open_[open_ != without]
+        return open_[open_ != without], float(seen.sum()) / max(n * len(used), 1)
 
 
 def exact_top_k(table: DataFrame, is_query, k: int = 5, levels: int = 256) -> DataFrame:
@@ -91,18 +74,13 @@ def exact_top_k(table: DataFrame, is_query, k: int = 5, levels: int = 256) -> Da
     rows = usable_vectors(table, allow_zero=True).select(F.lit(0).alias("cell"), "vec_id", whole.alias("embedding"))
 
     def find(ids, vectors, query_ids, queries):
-        parts = [(at, SortedLists(vectors[at:end])) for at, end in ((0, _FIRST), (_FIRST, len(ids))) if at < len(ids)]
+        lists = SortedLists(vectors)
         for q, (query_id, query) in enumerate(zip(query_ids, queries, strict=True)):
             own = int(np.searchsorted(ids, query_id))
-            own = own if own < len(ids) and ids[own] == query_id else -1
-            open_, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-            for at, lists in parts:
-                floor = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) >= k else -np.inf
-                found = at + lists.candidates(query, k, own - at if at <= own < at + len(lists.vectors) else -1, floor)
-                open_ = np.concatenate([open_, found])
-                scores = np.concatenate([scores, vectors[found] @ query])
+            open_, _ = lists.candidates(query, k, own if own < len(ids) and ids[own] == query_id else -1)
+            scores = vectors[open_] @ query
             best = best_rows(scores, ids[open_], k)
             yield q, open_[best], scores[best]
 
     queries = rows.where(is_query).withColumnRenamed("vec_id", "query_id")
-    return search_blocks(rows, queries, find, k, "long", block=16_384)
+    return search_blocks(rows, queries, find, k, "long")

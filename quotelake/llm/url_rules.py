@@ -77,12 +77,23 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence:
     return rules.join(weaker, ["parts", "verdict"], "left_anti")
 
 
+def held_by_sites(rules: DataFrame, labelled: DataFrame, min_sites: int) -> DataFrame:
+    """The mined rules that are right on pages of at least ``min_sites`` sites, so that none speaks for all others."""
+    site = F.try_element_at(F.filter("parts", lambda p: p.startswith("site:")), F.lit(1))
+    seen = labelled.select("parts", "verdict").distinct().withColumn("site", site)
+    pages = seen.select(F.explode("parts").alias("rarest"), F.col("parts").alias("page"), "verdict", "site")
+    fits = rules.join(pages, ["rarest", "verdict"]).where(F.size(F.array_except("parts", "page")) == 0)
+    held = fits.groupBy("parts", "verdict").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites)
+    return rules.join(held.select("parts", "verdict"), ["parts", "verdict"], "left_semi")
+
+
 def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], default: str = "allow", min_support: float = 0.005,
-                min_confidence: float = 0.8) -> DataFrame:
+                min_confidence: float = 0.8, min_sites: int = 3) -> DataFrame:
     """(page_id, host, path, rule, verdict, learned) for every page, one row per input row.
 
     ``rules`` are (verdict, host, path prefix).  Pages that they decide are the
-    labels to learn from; ``learned`` names the parts of the mined rule that
+    labels to learn from, and a mined rule counts if it is right on at least
+    ``min_sites`` sites; ``learned`` names the parts of the mined rule that
     decided a page without a written rule: the surest, then the most frequent.
     Where none applies, as for null or odd addresses, the verdict is
     ``default``.  Columns other than page_id and url are not read.
@@ -92,7 +103,8 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], default: st
     rule, verdict = written_rule(F.col("host"), F.col("path"), rules)
     table = kept(parsed.select("*", rule.alias("rule"), verdict.alias("verdict"),
                                address_parts(F.col("host"), F.col("path")).alias("parts")), "pages")
-    mined = mine_rules(table.where("rule is not null"), min_support, min_confidence)
+    labelled = table.where("rule is not null")
+    mined = held_by_sites(mine_rules(labelled, min_support, min_confidence), labelled, min_sites)
     # The same parts always get the same verdict, so each combination is looked up once.
     combinations = table.where("rule is null").select("parts").distinct()
     decided = (combinations.withColumn("rarest", F.explode("parts")).join(mined.withColumnRenamed("parts", "needed"), "rarest")

@@ -51,7 +51,7 @@ def best_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 def search_blocks(vectors: DataFrame, queries: DataFrame, find: Callable, k: int, score: str,
-                  block: int = 4096, chunk: int = 1024) -> DataFrame:
+                  block: int = 4096, chunk: int = 4096) -> DataFrame:
     """The k best vectors of each query: (query_id, rank, vec_id, score).
 
     ``vectors`` has (cell, vec_id, embedding), ``queries`` (cell, query_id,
@@ -60,15 +60,15 @@ def search_blocks(vectors: DataFrame, queries: DataFrame, find: Callable, k: int
     vector indexes, scores) with each query's best rows in the block.
     """
     parts = {}
-    for rows, size in ((vectors, block), (queries, chunk)):
+    for side, rows, size in ((0, vectors, block), (1, queries, chunk)):
         counts = rows.groupBy("cell").count().collect()  # one row per cell
         cells = [F.lit(v) for r in counts for v in (r["cell"], -(-r["count"] // size))]
-        parts[size] = F.coalesce(F.create_map(*cells)[F.col("cell")], F.lit(0)) if cells else F.lit(0)
+        parts[side] = F.coalesce(F.create_map(*cells)[F.col("cell")], F.lit(0)) if cells else F.lit(0)
     spread = lambda n: F.explode(F.sequence(F.lit(0), (n - 1).cast("int")))
     dealt = lambda key, n: F.pmod(F.xxhash64(key), n).cast("int")
-    some = (parts[block] > 0) & (parts[chunk] > 0)
-    left = vectors.where(some).select("cell", "vec_id", "embedding", dealt("vec_id", parts[block]).alias("block"), spread(parts[chunk]).alias("chunk"))
-    right = queries.where(some).select("cell", "query_id", "embedding", dealt("query_id", parts[chunk]).alias("chunk"), spread(parts[block]).alias("block"))
+    some = (parts[0] > 0) & (parts[1] > 0)
+    left = vectors.where(some).select("cell", "vec_id", "embedding", dealt("vec_id", parts[0]).alias("block"), spread(parts[1]).alias("chunk"))
+    right = queries.where(some).select("cell", "query_id", "embedding", dealt("query_id", parts[1]).alias("chunk"), spread(parts[0]).alias("block"))
 
     def unit(rows: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[list] = [[], [], []]

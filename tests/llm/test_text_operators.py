@@ -87,8 +87,27 @@ def test_suffixes_of_few_long_texts_are_spread(spark):
     assert sum(sizes) == sum(len(t.encode()) - 32 for t in texts) and max(sizes) < 0.2 * sum(sizes)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_repeats_across_ranges_are_found(spark, seed):
+    rng = np.random.default_rng(seed)
+    tokens = {d: (rng.zipf(1.3, 3000) % 40, rng.integers(0, 5, 3000) ** 3) for d in range(8)}
+
+    def rows_of(batch):
+        for document in batch.column("document").to_pylist():
+            first, second = tokens[document]
+            yield first.astype(np.int64), second.astype(np.int64), np.full(3000, document), np.arange(3000, dtype=np.int32)
+
+    table = spark.createDataFrame([(d, "x" * 3000) for d in tokens], "document long, text string")
+    found = repeated_passages.across_ranges(repeated_passages.sort_suffixes(table, rows_of, sample=0.3, range_rows=500)).collect()
+    pairs = {(d, i): (int(a), int(b)) for d, (x, y) in tokens.items() for i, (a, b) in enumerate(zip(x, y, strict=True))}
+    times, nexts = Counter(pairs.values()), Counter(first for first, _ in set(pairs.values()))
+    assert {(r.document, r.at) for r in found if r.repeated} == {at for at, pair in pairs.items() if times[pair] > 1}
+    assert {pairs[r.document, r.at] for r in found if r.contested} == {pair for pair in times if nexts[pair[0]] > 1}
+
+
 def test_packing_holds_every_id_once(spark):
-    texts = ODD + [" ".join(words(i, 5 + 37 * i)) for i in range(60)] + ["<|endoftext|> it's 10,000 　 ok", "a <|endoftext|> b", "a  <|endoftext|><|endoftext|>\n"]
+    texts = ODD + [" ".join(words(i, 5 + 37 * i)) for i in range(60)] + ["<|endoftext|> it's 10,000 　 ok", "a <|endoftext|> b", "a  <|endoftext|><|endoftext|>\n",
+                    "a" + " " * 5000 + "b", "x" + "\n" * 2000 + "y" + "\u3000" * 1500 + "\tz", "a" + " " * 2000 + "<|endoftext|>" + " " * 1200 + "é", "\x1c" * 1500 + " q"]
     rows = packing.pack_documents(documents(spark, texts), f"{TOKENIZERS}/byte_bpe_50k.json", window=256, pool=20).collect()
     tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
     for i, text in enumerate(texts, 1):
@@ -198,6 +217,31 @@ def test_secrets_before_a_word_and_over_several_lines():
     assert [s[1:] for s in [*known, *secret_scan.novel_spans(text, known, novelty, 0.7)]] == [(0, 72), (73, 137), (138, 202)]
 
 
+def test_very_long_texts_pass_every_operator(spark):
+    texts = ["1234 " * 400_000, " " * 2_000_000 + "x", "a" * 2_000_000, "token_" * 300_000, "short 10.0.0.1", "0" * 5000 + ".1.1.1"]
+    docs = documents(spark, texts)
+    tagger = personal_data.Tagger()
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs, tagger).collect()}
+    assert [len(found[i].pattern_spans) for i in range(1, 7)] == [0, 0, 0, 0, 1, 1]
+    assert [len(r.pattern_spans) for r in secret_scan.find_secrets(docs).collect()] == [0, 0, 1, 0, 0, 1]
+    tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
+    packed = packing.pack_documents(docs.where("doc_id != 3"), f"{TOKENIZERS}/byte_bpe_50k.json")
+    totals = {r.doc_id: r.doc_tokens for r in packed.select("doc_id", "doc_tokens").distinct().collect()}
+    assert totals == {i: len(tokenizer.encode(t).ids) + 1 for i, t in enumerate(texts, 1) if i != 3}
+    assert {r.doc_id: r.n_shingles for r in near_duplicates.near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1}
+    cut = repeated_passages.without_runs(repeated_passages.repeated_passages(docs)).select("row.doc_id", F.length("kept").alias("left"))
+    assert {r.doc_id: r.left for r in cut.collect()} == {1: 0, 2: 1, 3: 0, 4: 0, 5: 14, 6: 6}
+
+
+def test_long_stretches_decode_as_short_ones(monkeypatch):
+    texts = ["".join(np.random.RandomState(i).choice(list("0123456789 .@a"), 6000)) for i in range(3)]
+    tagger = personal_data.Tagger(seed=3)
+    pieces = personal_data.learned_spans(texts, tagger)
+    monkeypatch.setattr(personal_data, "_PIECE", 10**6)
+    for part, whole in zip(pieces, personal_data.learned_spans(texts, tagger), strict=True):
+        assert len(set(part) ^ set(whole)) < 0.01 * len(whole)  # near ties may fall either way
+
+
 def test_quality_holds_out_a_fold(spark):
     texts = [" ".join(words(i, 60)) if i % 4 else " ".join(w + "###" for w in words(i, 40)) for i in range(600)]
     docs = documents(spark, [*texts, None, ""])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quotelake.llm import neighbours, top_k, url_rules
@@ -29,6 +30,20 @@ def test_top_k_is_exact(spark):
     assert [tuple(r) for r in got] == want
 
 
+@pytest.mark.parametrize("n", [300, 4000])
+def test_lists_are_not_read_to_the_end(n):
+    x = np.floor(256 * np.random.RandomState(4).randn(n, 64) / 8).astype(int)
+    lists = top_k.SortedLists(x)
+    shares = []
+    for q in range(20):
+        open_, share = lists.candidates(x[q], 5, q)
+        scores = x @ x[q]
+        scores[q] = scores.min() - 1
+        assert set(np.argsort(-scores, kind="stable")[:5]) <= set(open_)
+        shares.append(share)
+    assert np.mean(shares) < 0.95 and max(shares) < 1
+
+
 def test_nearest_neighbours_recall(spark):
     x, table = vectors(spark, 3000)
     got = neighbours.nearest_neighbours(table, F.col("vec_id") % 100 == 0, k=10).collect()
