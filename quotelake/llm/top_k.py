@@ -5,7 +5,9 @@ reads the lists from both ends, largest contributions first, down to a falling
 level.  A component that was not read adds less than that level, which gives
 every vector a lower and an upper bound on its score.  Reading stops once few
 enough vectors can still reach the k-th best lower bound; only their scores are
-worked out.  No vector is looked up before that.
+worked out.  No vector is looked up before that.  A block is searched in two
+parts: what the small one finds is a lower bound for the k-th best of all, which
+lets the reading of the large one stop sooner.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from quotelake.llm.vector_blocks import best_rows, search_blocks, usable_vectors
 
 # Levels to read down to, as parts of the largest contribution; the last one reads everything.
-_LEVELS = (0.25, 0.125, 0.09, 0.0625, 0.045, 0.03, 0.02, 0.01, 0.0)
+_LEVELS = (0.04, 0.02, 0.0)
+_SMALL = 1024  # vectors of a block that are searched first
 
 
 class SortedLists:
@@ -25,40 +28,45 @@ class SortedLists:
 
     def __init__(self, vectors: np.ndarray):
         self.order = np.argsort(vectors.T, axis=1, kind="stable")
-        self.values = np.take_along_axis(vectors.T, self.order, 1)
+        self.values = np.take_along_axis(vectors.T, self.order, 1).astype(float)
 
-    def candidates(self, query: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, float]:
-        """Every vector that can be among the k best (ties included), from bounds alone, and the share of the lists read."""
+    def candidates(self, query: np.ndarray, k: int, without: int = -1, floor: float = -np.inf) -> tuple[np.ndarray, float]:
+        """Every vector that can be among the k best (ties included), from bounds alone, and the share of the lists read.
+
+        ``floor`` is a score that k other vectors are known to reach.
+        """
         n = self.order.shape[1]
-        used = np.flatnonzero(query)
         k = min(k, n - (without >= 0))
-        low, high = np.zeros(len(used), np.int64), np.full(len(used), n)  # what lies between them is unread
-        seen, total, open_ = np.zeros(n, np.int64), np.zeros(n), np.arange(n)
-        scale = max((np.abs(query[used]) * np.abs(self.values[used][:, [0, -1]]).max(1)).max(initial=0), 1) if n else 1
+        used = np.flatnonzero(query)
+        if k < 1 or not len(used):
+            return np.flatnonzero(np.arange(n) != without), 0.0
+        scale = (np.abs(query[used]) * np.abs(self.values[used][:, [0, -1]]).max(1)).max()
+        unread = {d: (0, n) for d in used}
+        rows, gains = [], []
         for part in _LEVELS:
-            rows, gains = [], []
-            for i, d in enumerate(used):
-                bound = part * scale / abs(int(query[d]))
-                to = np.searchsorted(self.values[d], [-bound, bound], "right") if part else (n, n)
-                for cut in (slice(low[i], max(low[i], min(to[0], high[i]))), slice(max(low[i], min(to[1], high[i])), high[i])):
-                    rows.append(self.order[d, cut])
-                    gains.append(query[d] * self.values[d, cut])
-                low[i], high[i] = max(low[i], min(to[0], high[i])), max(low[i], min(to[1], high[i]))
-            if rows:
-                at = np.concatenate(rows)
-                total += np.bincount(at, np.concatenate(gains), n)
-                seen += np.bincount(at, minlength=n)
-            unread = (len(used) - seen) * (part * scale)
-            if k < 1:
-                return np.zeros(0, np.int64), 0.0
-            lower = total - unread
-            if without >= 0:
-                lower[without] = -np.inf
-            # Scores are whole numbers; the margin covers rounding.
-            open_ = np.flatnonzero(total + unread >= np.partition(lower, n - k)[n - k] - 0.5)
-            if len(open_) <= max(4 * k, n // 32):
+            level = part * scale
+            for d, (low, high) in unread.items():
+                bound = level / abs(int(query[d]))
+                below, above = np.searchsorted(self.values[d], (-bound, bound), "right") if part else (high, high)
+                below, above = min(max(low, below), high), min(max(low, above), high)
+                for start, end in ((low, below), (above, high)):
+                    if start < end:
+                        rows.append(self.order[d, start:end])
+                        gains.append(query[d] * self.values[d, start:end])
+                unread[d] = below, above
+            at, gain = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (rows, gains))
+            # Each component adds at most the level, and what was read differs from that by its gain.
+            upper = np.bincount(at, gain - level, n) + level * len(used)
+            least = floor
+            if floor == -np.inf:
+                lower = np.bincount(at, gain + level, n) - level * len(used)
+                if without >= 0:
+                    lower[without] = -np.inf
+                least = np.partition(lower, n - k)[n - k]
+            open_ = np.flatnonzero(upper >= least - 0.5)  # scores are whole numbers; the margin covers rounding
+            if len(open_) <= max(4 * k, n // 8):
                 break
-        return open_[open_ != without], float(seen.sum()) / max(n * len(used), 1)
+        return open_[open_ != without], len(at) / (n * len(used))
 
 
 def exact_top_k(table: DataFrame, is_query, k: int = 5, levels: int = 256) -> DataFrame:
@@ -74,13 +82,18 @@ def exact_top_k(table: DataFrame, is_query, k: int = 5, levels: int = 256) -> Da
     rows = usable_vectors(table, allow_zero=True).select(F.lit(0).alias("cell"), "vec_id", whole.alias("embedding"))
 
     def find(ids, vectors, query_ids, queries):
-        lists = SortedLists(vectors)
+        parts = [(at, SortedLists(vectors[at:end])) for at, end in ((0, _SMALL), (_SMALL, len(ids))) if at < len(ids)]
         for q, (query_id, query) in enumerate(zip(query_ids, queries, strict=True)):
             own = int(np.searchsorted(ids, query_id))
-            open_, _ = lists.candidates(query, k, own if own < len(ids) and ids[own] == query_id else -1)
-            scores = vectors[open_] @ query
+            own = own if own < len(ids) and ids[own] == query_id else len(ids)
+            open_, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            for at, lists in parts:
+                floor = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) >= k else -np.inf
+                inside = own - at if at <= own < at + lists.order.shape[1] else -1
+                found = at + lists.candidates(query, k, inside, floor)[0]
+                open_, scores = np.concatenate([open_, found]), np.concatenate([scores, vectors[found] @ query])
             best = best_rows(scores, ids[open_], k)
             yield q, open_[best], scores[best]
 
     queries = rows.where(is_query).withColumnRenamed("vec_id", "query_id")
-    return search_blocks(rows, queries, find, k, "long")
+    return search_blocks(rows, queries, find, k, "long", block=16_384)
