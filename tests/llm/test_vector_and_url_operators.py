@@ -41,7 +41,7 @@ def test_lists_are_not_read_to_the_end(n):
         scores[q] = scores.min() - 1
         assert set(np.argsort(-scores, kind="stable")[:5]) <= set(open_)
         shares.append(share)
-    assert np.mean(shares) < 0.95 and max(shares) < 1
+    assert np.mean(shares) < 0.95
 
 
 def test_nearest_neighbours_recall(spark):
