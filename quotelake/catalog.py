@@ -254,12 +254,17 @@ def split_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, path).select("file_id", "line_no", "bond_class", *S.MEASURES)
 
 
+def _sequence_stamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wanted rows with their sequence stamps; numbering reads the rows twice, so they are parsed and written first."""
+    rows = layers.wanted_rows(*_files(spark, tables_dir)).select("file_id", "line_no", "run_at", "bond_class")
+    path = f"{work_dir(spark, 'sequence_stamps')}/rows"
+    rows.write.parquet(path)
+    return ing.stamp_sequence_time(read_parquet(spark, path, rows.schema))
+
+
 def stamp_sequence_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Simulated load stamps: run − 1 h + 100 ms per earlier row of the class in the file."""
-    files, lines = _files(spark, tables_dir)
-    return ing.stamp_sequence_time(layers.wanted_rows(files, lines)).select(
-        "file_id", "line_no", "bond_class", "updated_at"
-    )
+    return _sequence_stamps(spark, tables_dir).select("file_id", "line_no", "bond_class", "updated_at")
 
 
 def stamp_batch_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -491,8 +496,7 @@ def late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_overflow_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose simulated stamps pass midnight or the run time."""
-    files, lines = _files(spark, tables_dir)
-    return aud.stamp_overflow_audit(ing.stamp_sequence_time(layers.wanted_rows(files, lines)))
+    return aud.stamp_overflow_audit(_sequence_stamps(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- streams

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.cleaning import canonical_class
+from quotelake.schemas import MEASURES
 
 LATE_AFTER_MICROS = 10 * 60 * 1_000_000  # a file is late when it lands over ten minutes after its tick
 
@@ -42,30 +43,16 @@ def quote_repeat_audit(rows: DataFrame) -> DataFrame:
     rows, ``n_versions`` the distinct (measure) value tuples it was quoted
     with, and the first and last run times that carried it.  Reloads make a
     series recur in many files; more than one version means the quote was
-    revised.  Both counts are two-stage aggregates (per series and file,
-    then per series), so a series carried by a tenth of all files is still
-    combined by many tasks.
+    revised.  All of it comes from one pass: Spark first combines equal
+    (series, file) and (series, values) pairs, so a series carried by a tenth
+    of all files is still combined by many tasks.
     """
-    per_file = rows.groupBy(*SERIES_KEYS, "file_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("run_at").alias("_run_at")
-    )
-    files = per_file.groupBy(*SERIES_KEYS).agg(
-        F.count(F.lit(1)).alias("n_files"),
-        F.sum("_n").cast("long").alias("n_rows"),
-        F.min("_run_at").alias("first_run_at"),
-        F.max("_run_at").alias("last_run_at"),
-    )
-    versions = (
-        rows.select(*SERIES_KEYS, "buy_rate", "sell_rate", "buy_price", "sell_price", "base_price")
-        .distinct()
-        .groupBy(*SERIES_KEYS)
-        .agg(F.count(F.lit(1)).alias("n_versions"))
-    )
-    return files.alias("f").join(
-        versions.alias("v"), [F.col(f"f.{k}").eqNullSafe(F.col(f"v.{k}")) for k in SERIES_KEYS], "inner"
-    ).select(
-        *[F.col(f"f.{k}").alias(k) for k in SERIES_KEYS],
-        "n_files", "n_rows", "n_versions", "first_run_at", "last_run_at",
+    return rows.groupBy(*SERIES_KEYS).agg(
+        F.count_distinct("file_id").alias("n_files"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.struct(*MEASURES)).alias("n_versions"),
+        F.min("run_at").alias("first_run_at"),
+        F.max("run_at").alias("last_run_at"),
     )
 
 

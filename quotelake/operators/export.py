@@ -16,8 +16,8 @@ def _ts(value) -> Column:
     return F.lit(value).cast("timestamp") if not isinstance(value, Column) else value
 
 
-def incremental_extract(source: DataFrame, after, before, ts_col: str = "updated_at") -> DataFrame:
-    """Rows stamped strictly after ``after`` and strictly before ``before``, oldest first.
+def stamped_between(source: DataFrame, after, before, ts_col: str = "updated_at") -> DataFrame:
+    """Rows stamped strictly after ``after`` and strictly before ``before``, in no order.
 
     A ``None`` mark means "from the beginning".  The range predicate is
     pushed into the scan (Parquet row-group statistics or a JDBC ``WHERE``).
@@ -28,7 +28,12 @@ def incremental_extract(source: DataFrame, after, before, ts_col: str = "updated
         cond = cond & (F.col(ts_col) > _ts(after))
     if before is not None:
         cond = cond & (F.col(ts_col) < _ts(before))
-    return source.where(cond).orderBy(ts_col)
+    return source.where(cond)
+
+
+def incremental_extract(source: DataFrame, after, before, ts_col: str = "updated_at") -> DataFrame:
+    """The rows of :func:`stamped_between`, oldest first."""
+    return stamped_between(source, after, before, ts_col).orderBy(ts_col)
 
 
 def next_mark(extracted: DataFrame, after, ts_col: str = "updated_at"):

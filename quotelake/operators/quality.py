@@ -76,14 +76,6 @@ def classify_lines(files: DataFrame, lines: DataFrame, expected_header: str = EX
     return joined.withColumn("reason", reason).drop("line_reason")
 
 
-def rejected_file_lines(joined: DataFrame) -> DataFrame:
-    """Rejected lines, with reasons, from lines already split and joined with their file's verdict."""
-    reason = F.when(~F.col("header_ok"), F.lit("header")).otherwise(line_reason())
-    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "file_id", "line_no", "line", "reason"
-    )
-
-
 def quarantine_invalid(files: DataFrame, lines: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
     """The rejected lines with file_id, line_no, line and reason."""
     return classify_lines(files, lines, expected_header).where(F.col("reason").isNotNull()).select(

@@ -14,25 +14,34 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.parsing import has_field_count
 from quotelake.operators.aggregates import gold_daily_metrics, sort_rows
 from quotelake.operators.cleaning import silver_clean, silver_clean_quote_basis
 from quotelake.operators.ingest import classify_rows, split_by_class, stamp_batch_time, stamp_sequence_time
-from quotelake.operators.quality import rejected_file_lines
+from quotelake.operators.quality import classify_lines
 from quotelake.plans.lease import exclusive
 from quotelake.schemas import BRONZE_COLUMNS, BRONZE_QUOTE_COLUMNS, GOLD_SCHEMA, WANTED_CLASSES
 from quotelake.sources.quote_files import (
     csv_scan,
-    file_lines,
+    raw_fields,
     rejected_files,
+    rename_columns,
     rows_by_header,
-    typed_from_file_lines,
+    typed_rows,
     unexpected_headers,
 )
-from quotelake.sources.tables import claim_files, files_not_loaded, log_loaded_files, overwrite_table, read_parquet, write_load
+from quotelake.sources.tables import (
+    claim_files,
+    files_not_loaded,
+    log_loaded_files,
+    overwrite_table,
+    read_parquet,
+    write_load,
+    written_once,
+)
 
 BASES = ("ingest", "quote")
 
@@ -48,19 +57,32 @@ def ingest_rows(files: DataFrame, lines: DataFrame, date_basis: str = "ingest")
     ``'ingest'``: the seven bronze columns with sequence stamps.
     ``'quote'``: the same plus both business dates, stamped with the run time.
     """
-    return ingest_from_file_lines(file_lines(files, lines), date_basis)
+    return stamped_rows(wanted_rows(files, lines), date_basis)
 
 
-def ingest_from_file_lines(joined: DataFrame, date_basis: str = "ingest") -> DataFrame:
-    """:func:`ingest_rows` from lines already split and joined with their file's verdict."""
+def stamped_rows(rows: DataFrame, date_basis: str = "ingest") -> DataFrame:
+    """:func:`ingest_rows` from the typed rows of the wanted classes."""
     if date_basis not in BASES:
         raise ValueError(f"date_basis must be one of {BASES}")
-    rows = split_by_class(classify_rows(typed_from_file_lines(joined)))
     if date_basis == "ingest":
         return stamp_sequence_time(rows).select(*BRONZE_COLUMNS)
     return stamp_batch_time(rows).select(*BRONZE_QUOTE_COLUMNS)
 
 
+def parsed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every line that an append stores somewhere, parsed and checked once.
+
+    Rows for bronze have a ``bond_class``; lines for the quarantine have a
+    ``reason`` and their text.  A line can be both: one with an empty or
+    unparsable field is loaded with a null there, and reported.
+    """
+    loadable = F.col("header_ok") & has_field_count("fields")
+    checked = classify_lines(files, lines).withColumn("fields", F.when(loadable, F.col("fields")))
+    typed = classify_rows(typed_rows(rename_columns(raw_fields(checked, keep=["line", "reason"]))))
+    stored = typed.where(F.col("reason").isNotNull() | F.col("bond_class").isNotNull())
+    return stored.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).drop("bond_name")
+
+
 def silver_rows(bronze: DataFrame, date_basis: str = "ingest") -> DataFrame:
     """Silver over bronze on the chosen date basis."""
     if date_basis == "ingest":
@@ -107,9 +129,9 @@ def run_bronze_ingest(
     quarantine_path = f"{reports_dir}/quarantine/load_id={load_id}"
     files = files_not_loaded(spark, files, bronze_path, load_id)
     complete = files.join(lines.select("file_id").distinct(), "file_id", "left_semi")
-    claim_files(complete, bronze_path, load_id)
+    claimed = claim_files(complete, bronze_path, load_id)
     counts = append_files(files, lines, bronze_path, load_id, rejected_path, quarantine_path, date_basis)
-    log_loaded_files(complete, bronze_path, load_id)
+    log_loaded_files(claimed, bronze_path, load_id)
     write_counts(spark, counts, f"{reports_dir}/load_counts/load_id={load_id}")
     return IngestResult(load_id, counts, rejected_path, quarantine_path)
 
@@ -124,28 +146,25 @@ def append_files(files: DataFrame, lines: DataFrame, bronze_path: str, load_id:
                  quarantine_path: str, date_basis: str = "ingest", append_id: int | None = None) -> dict:
     """Append the files' rows to bronze and write their rejected files and lines.
 
-    The lines are split and joined with their files once and kept (memory,
-    spilling to disk) for the length of this append, so the bronze rows and
-    the quarantine come from one pass over the input; one append only
-    covers newly landed files, so what is kept is bounded by the batch.
+    The lines are parsed and checked in one pass and written once for the
+    length of this append; the bronze rows and the quarantine are read from
+    there, each with only its own columns.
     """
-    joined = file_lines(files, lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        obs, exprs = class_counts(f"bronze_{load_id}_{append_id}")
-        rows = ingest_from_file_lines(joined, date_basis)
+    obs, exprs = class_counts(f"bronze_{load_id}_{append_id}")
+    with written_once(parsed_lines(files, lines), "parsed_lines") as parsed:
+        rows = stamped_rows(split_by_class(parsed), date_basis)
+        invalid = parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
         # The three writes are independent Spark jobs; submitted together they share the
         # cluster instead of waiting for each other.
         with ThreadPoolExecutor(max_workers=3) as pool:
             jobs = [
                 pool.submit(write_load, rows.observe(obs, *exprs), bronze_path, load_id, append_id),
-                pool.submit(overwrite_table, rejected_file_lines(joined), quarantine_path),
+                pool.submit(overwrite_table, invalid, quarantine_path),
                 pool.submit(overwrite_table, rejected_files(files, lines), rejected_path),
             ]
             for job in jobs:
                 job.result()
-        return dict(obs.get)
-    finally:
-        joined.unpersist()
+    return dict(obs.get)
 
 
 def reload_rejected_files(spark: SparkSession, files: DataFrame, lines: DataFrame, bronze_path: str, load_id: int,
@@ -159,9 +178,9 @@ def reload_rejected_files(spark: SparkSession, files: DataFrame, lines: DataFram
     """
     fresh = files_not_loaded(spark, files, bronze_path, load_id, "reloaded")
     headers = unexpected_headers(fresh, lines)
-    rows = stamp_sequence_time(split_by_class(classify_rows(rows_by_header(headers, lines))))
     target = f"{reports_dir}/reloaded_rows/load_id={load_id}"
-    overwrite_table(rows.select("file_id", "line_no", *BRONZE_COLUMNS), target)
+    with written_once(split_by_class(classify_rows(rows_by_header(headers, lines))), "parsed_lines") as rows:
+        overwrite_table(stamp_sequence_time(rows).select("file_id", "line_no", *BRONZE_COLUMNS), target)
     written = read_parquet(spark, target)
     write_load(written.select(*BRONZE_COLUMNS), bronze_path, load_id)
     overwrite_table(headers.where(~F.col("readable")).select("file_id", "header"), f"{reports_dir}/unreadable_files/load_id={load_id}")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.operators.export import incremental_extract, load_marks, resumable_extract_rows, topic_publish
+from quotelake.operators.export import load_marks, resumable_extract_rows, stamped_between, topic_publish
 from quotelake.operators.sequencing import exclusive_running_max
 from quotelake.sources.tables import table_exists
 
@@ -45,7 +45,7 @@ def extract_window(spark: SparkSession, source: DataFrame, after, before, out_ro
     """Write the rows of one time window, save the next mark and return the rows, oldest first."""
     poll, _ = saved_mark(spark, state_dir)
     target = f"{out_root}/poll={poll}"
-    incremental_extract(source, after, before, ts_col).write.mode("overwrite").parquet(target)
+    stamped_between(source, after, before, ts_col).write.mode("overwrite").parquet(target)
     written = spark.read.schema(source.schema).parquet(target)
     save_mark(written, state_dir, poll, after, ts_col)
     return written.orderBy(ts_col)
@@ -131,7 +131,7 @@ def publish_window(spark: SparkSession, bronze: DataFrame, after, before, topic_
     the largest exported stamp, or ``after`` when nothing was exported.
     """
     poll, _ = saved_mark(spark, state_dir)
-    records = topic_publish(incremental_extract(bronze, after, before, ts_col), extra=[ts_col])
+    records = topic_publish(stamped_between(bronze, after, before, ts_col), extra=[ts_col])
     target = f"{topic_dir}/poll={poll}"
     records.write.mode("overwrite").parquet(target)
     written = spark.read.schema(records.schema).parquet(target)

@@ -158,18 +158,6 @@ def silver_incremental_merge(spark: SparkSession, bronze: DataFrame, silver_path
     return read_silver(spark, silver_path)
 
 
-def within_stamps(stored: DataFrame, new: DataFrame, ts_col: str = "updated_at") -> DataFrame:
-    """The stored rows whose stamp lies in the new rows' stamp range.
-
-    A repeat shares its stamp, so only these rows can match; the range is a
-    plain comparison that the Parquet scan prunes row groups with.
-    """
-    bounds = new.agg(F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return stored.where(F.lit(False))
-    return stored.where((F.col(ts_col) >= F.lit(bounds["lo"])) & (F.col(ts_col) <= F.lit(bounds["hi"])))
-
-
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """The stored silver rows in silver columns."""
     return read_parquet(spark, silver_path, STORED_SILVER_SCHEMA)

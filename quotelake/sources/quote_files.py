@@ -10,6 +10,7 @@ numbers restart in every file.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +63,11 @@ def well_formed_lines(files: DataFrame, lines: DataFrame, expected_header: str =
     return file_lines(files, lines, expected_header, checked=eight).where(F.col("header_ok"))
 
 
-def raw_fields(lines: DataFrame) -> DataFrame:
-    """Field text of well-formed lines, named by the file's header names."""
+def raw_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Field text of well-formed lines, named by the file's header names; ``keep`` names further columns to keep."""
     headers = list(HEADER_TO_NAME)
     return lines.select(
-        "file_id", "line_no", "run_at",
+        "file_id", "line_no", "run_at", *keep,
         *[F.col("fields").getItem(i).alias(h) for i, h in enumerate(headers)],
     )
 
@@ -87,12 +88,6 @@ def typed_rows(named: DataFrame) -> DataFrame:
     )
 
 
-def typed_from_file_lines(joined: DataFrame) -> DataFrame:
-    """csv_scan rows from lines already split and joined with their file's verdict (see :func:`file_lines`)."""
-    good = joined.where(F.col("header_ok") & has_field_count("fields"))
-    return typed_rows(rename_columns(raw_fields(good)))
-
-
 def csv_scan(files: DataFrame, lines: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
     """Typed quote rows, one per well-formed data line of each file with the expected header.
 

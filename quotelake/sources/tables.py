@@ -10,12 +10,15 @@ whole (or, for gold, date by date).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from quotelake.session import work_dir
+
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows with no key check; the first append creates the table."""
@@ -79,6 +82,23 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+@contextmanager
+def written_once(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """The rows of a frame that several jobs read, written once to the shared work folder and removed afterwards.
+
+    Unlike cached rows, they outlive a lost executor, and each job reads only
+    the columns it needs.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -130,15 +150,17 @@ def _append_files(spark: SparkSession, bronze_path: str, append_id: int) -> froz
     return next(iter(partition_files(spark, f"{bronze_path}/append_id={append_id}").values()), frozenset())
 
 
-def claim_files(files: DataFrame, bronze_path: str, append_id: int) -> None:
-    """Record which files an append is about to bring in, and the data it replaces.
+def claim_files(files: DataFrame, bronze_path: str, append_id: int) -> DataFrame:
+    """Record which files an append is about to bring in, and the data it replaces; returns their recorded ids.
 
     Should the append end without :func:`log_loaded_files`, the claim tells
     whether its rows had reached bronze.
     """
+    path = f"{_loaded_log(bronze_path, 'claims')}/append_id={append_id}"
     before = F.array(*map(F.lit, sorted(_append_files(files.sparkSession, bronze_path, append_id)))).cast("array<string>")
     rows = files.select(F.col("file_id").cast("long")).distinct().withColumn("before", before)
-    rows.coalesce(1).write.mode("overwrite").parquet(f"{_loaded_log(bronze_path, 'claims')}/append_id={append_id}")
+    rows.coalesce(1).write.mode("overwrite").parquet(path)
+    return files.sparkSession.read.schema("file_id long").parquet(path)
 
 
 def loaded_files(spark: SparkSession, bronze_path: str, log: str = "files") -> DataFrame:

@@ -19,10 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.spread import spread_pct
 from quotelake.operators.cleaning import drop_incomplete
-from quotelake.plans.merges import within_stamps
 from quotelake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, BRONZE_TABLE_SCHEMA, GROUP_KEYS, MEASURES
 from quotelake.sources.tables import overwrite_table
-from quotelake.streaming.common import batch_ids, earlier_batches, start, stream_table, write_batch_partition
+from quotelake.streaming.common import batch_ids, partition_values, start, stream_table, write_batch_partition
 
 SUM_COLUMNS = ["n_records"] + [f"sum_{m}" for m in MEASURES] + ["sum_spread", "n_spread"]
 TOTALS_SCHEMA = T.StructType(
@@ -32,6 +31,7 @@ TOTALS_SCHEMA = T.StructType(
     + [T.StructField("sum_spread", T.DoubleType()), T.StructField("n_spread", T.LongType()),
        T.StructField("batch_id", T.LongType())]
 )
+ROWS_PER_FILE = 1_000_000
 SEEN_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
@@ -73,6 +73,33 @@ def gold_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
+def seen_rows(spark: SparkSession, path: str, days: list[str]) -> DataFrame:
+    """The stored rows stamped on these days; no other day's folder is listed."""
+    stored = set(partition_values(spark, path, "stamp_day"))
+    folders = [f"{path}/stamp_day={day}" for day in days if day in stored]
+    if not folders:
+        return spark.createDataFrame([], SEEN_SCHEMA)
+    return spark.read.schema(SEEN_SCHEMA).option("basePath", path).parquet(*folders).select(SEEN_SCHEMA.names)
+
+
+def add_new_rows(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store and return the complete rows of a batch that no earlier batch has seen.
+
+    They are laid out by the day of their stamp.  A repeat shares its stamp,
+    so a batch is compared only with the days it has rows for.
+    """
+    day = F.to_date("updated_at").cast("string")
+    complete = drop_incomplete(rows.select(*BRONZE_COLUMNS)).distinct().withColumn("stamp_day", day)
+    sizes = {r["stamp_day"]: r["count"] for r in complete.groupBy("stamp_day").count().collect()}
+    earlier = seen_rows(spark, path, list(sizes)).where(F.col("batch_id") < batch_id)
+    fresh = complete.join(earlier.select(*BRONZE_COLUMNS), BRONZE_COLUMNS, "left_anti")
+    if sizes:  # a large day is spread over as many tasks as it fills files
+        files = F.create_map(*[F.lit(v) for d, n in sizes.items() for v in (d, -(-n // ROWS_PER_FILE))])
+        fresh = fresh.repartition("stamp_day", F.pmod(F.xxhash64(*BRONZE_COLUMNS), files[F.col("stamp_day")]))
+    write_batch_partition(fresh, path, batch_id, ["stamp_day"])
+    return seen_rows(spark, path, list(sizes)).where(F.col("batch_id") == batch_id)
+
+
 def run_streaming_gold(
     spark: SparkSession, bronze_source: str, gold_path: str, state_dir: str,
     max_files_per_trigger: int | None = None, processing_time: str | None = None,
@@ -82,12 +109,7 @@ def run_streaming_gold(
     totals_path = f"{state_dir}/daily_totals"
 
     def batch(rows: DataFrame, batch_id: int) -> None:
-        fresh = drop_incomplete(rows.select(*BRONZE_COLUMNS)).distinct()
-        seen = earlier_batches(spark, seen_path, SEEN_SCHEMA, batch_id)
-        if seen is not None:
-            fresh = fresh.join(within_stamps(seen, fresh).drop("batch_id"), BRONZE_COLUMNS, "left_anti")
-        write_batch_partition(fresh, seen_path, batch_id)
-        added = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).where(F.col("batch_id") == batch_id)
+        added = add_new_rows(spark, rows, seen_path, batch_id)
         silver = added.withColumn("base_date", F.to_date("updated_at")).withColumn("bond_class", F.upper("bond_class"))
         prior = [b for b in batch_ids(spark, totals_path) if b < batch_id]
         old = None

@@ -8,6 +8,7 @@ is loaded once however often it is registered or a batch is replayed.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from quotelake.schemas import QUOTE_FILES_SCHEMA, QUOTE_LINES_SCHEMA
 from quotelake.sources.tables import claim_files, files_not_loaded, log_loaded_files, read_parquet
 from quotelake.streaming.common import earlier_batches, start, stream_table, write_batch_partition
 
-SEEN_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("batch_id", T.LongType())])
+SEEN_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("held_in", T.StringType()),
+                            T.StructField("batch_id", T.LongType())])
+HELD_IN = "_metadata.file_path"  # the data file that a row is read from
 
 TURN_WAIT = 3600  # seconds that a micro-batch waits for another refresh of the same tables
 
@@ -38,34 +41,50 @@ def _current(spark: SparkSession, source: str | DataFrame, schema: T.StructType)
 
 
 def _arrivals(spark: SparkSession, sources: list[tuple[str | DataFrame, T.StructType]], max_files: int | None) -> DataFrame:
-    """The file ids of whatever lands in the sources given as paths, as one stream."""
-    streams = [stream_table(spark, s, schema, max_files).select("file_id") for s, schema in sources if isinstance(s, str)]
+    """The file ids of whatever lands in the sources given as paths, and the data files that hold them, as one stream."""
+    streams = [stream_table(spark, s, schema, max_files).select("file_id", F.col(HELD_IN).alias("held_in"))
+               for s, schema in sources if isinstance(s, str)]
     return reduce(DataFrame.union, streams)
 
 
+def _lines_of(spark: SparkSession, open_files: DataFrame, lines: str | DataFrame, seen: DataFrame) -> DataFrame:
+    """The lines among which those of the open files are.
+
+    Of lines given as a path, only two kinds of data files are read: those in
+    which an open file was seen to arrive, and those no batch has looked at.
+    """
+    ids = open_files.agg(F.min("file_id").alias("low"), F.max("file_id").alias("high")).first()
+    current = _current(spark, lines, QUOTE_LINES_SCHEMA)
+    in_range = current.where(F.col("file_id").between(ids["low"], ids["high"]))
+    if not isinstance(lines, str):
+        return in_range
+    listed = [(unquote(path),) for path in current.inputFiles()]
+    new = spark.createDataFrame(listed, "held_in string").join(seen, "held_in", "left_anti")
+    holding = seen.join(open_files, "file_id", "left_semi").select("held_in")
+    return in_range.where(F.col(HELD_IN).isin([r["held_in"] for r in new.union(holding).distinct().collect()]))
+
+
 def _load_arrived(spark: SparkSession, arrived: DataFrame, batch_id: int, files: str | DataFrame, lines: str | DataFrame,
                   bronze_path: str, state_dir: str, load_base: int) -> None:
     """Load every file seen so far whose registration and lines are both there and that no other load brought in.
 
     A file that lacks either stays on the list and is tried again whenever
-    something else lands.  Only lines in the id range of the open files are
-    scanned.
+    something else lands.
     """
     seen_log, load_id = f"{state_dir}/seen_files", stream_load_id(batch_id, load_base)
-    write_batch_partition(arrived.select("file_id").distinct(), seen_log, batch_id)
+    write_batch_partition(arrived.distinct(), seen_log, batch_id)
     seen = earlier_batches(spark, seen_log, SEEN_SCHEMA, batch_id + 1)
-    registered = _current(spark, files, QUOTE_FILES_SCHEMA)
-    if seen is not None:
-        registered = registered.join(seen.select("file_id").distinct(), "file_id", "left_semi")
+    if seen is None:  # nothing but empty data files has landed
+        return
+    registered = _current(spark, files, QUOTE_FILES_SCHEMA).join(seen, "file_id", "left_semi")
     fresh = files_not_loaded(spark, registered.dropDuplicates(["file_id"]), bronze_path, load_id)
-    ids = fresh.agg(F.min("file_id").alias("low"), F.max("file_id").alias("high")).first()
-    open_lines = _current(spark, lines, QUOTE_LINES_SCHEMA).where(F.col("file_id").between(ids["low"], ids["high"]))
-    complete = fresh.join(open_lines.select("file_id").distinct(), "file_id", "left_semi")
-    claim_files(complete, bronze_path, load_id)
+    open_lines = _lines_of(spark, fresh, lines, seen)
+    claimed = claim_files(fresh.join(open_lines, "file_id", "left_semi"), bronze_path, load_id)
+    complete = fresh.join(claimed, "file_id", "left_semi")
     layers.append_files(complete, open_lines, bronze_path, load_id,
                         f"{state_dir}/reports/rejected_files/batch_id={batch_id}",
                         f"{state_dir}/reports/quarantine/batch_id={batch_id}")
-    log_loaded_files(complete, bronze_path, load_id)
+    log_loaded_files(claimed, bronze_path, load_id)
 
 
 def run_streaming_bronze_ingest(
