@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators.export import gold_snapshot_export, incremental_extract, topic_publish
+from quotelake.operators.export import gold_snapshot_export, stamped_between, topic_publish
 from quotelake.plans import marks
-from quotelake.sources.lake import current_root, read_json_lake, write_json_lake
+from quotelake.sources.lake import read_json_lake, write_json_lake
 
 
 def lake_export(spark: SparkSession, bronze: DataFrame, gold: DataFrame, lake_root: str, state_dir: str,
@@ -26,13 +26,12 @@ def lake_export(spark: SparkSession, bronze: DataFrame, gold: DataFrame, lake_ro
     Returns the lake.
     """
     poll, mark = marks.saved_mark(spark, state_dir)
-    window = incremental_extract(bronze, mark, None)
-    records = topic_publish(window, extra=["updated_at"])
+    records = topic_publish(stamped_between(bronze, mark, None), extra=["updated_at"])
     target = f"{state_dir}/outbox/poll={poll}"
     records.write.mode("overwrite").parquet(target)
     sent = spark.read.parquet(target)
     snapshot = gold_snapshot_export(gold, [snapshot_id])
     write_json_lake(sent.select("topic", "value").unionByName(snapshot.select("topic", "value")),
-                    f"{current_root(spark, lake_root)}/poll={poll}", max_records_per_file, mode="overwrite")
+                    f"{lake_root}/poll={poll}", max_records_per_file, mode="overwrite")
     marks.save_mark(sent, state_dir, poll, mark)
     return read_json_lake(spark, lake_root)

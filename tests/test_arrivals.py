@@ -58,6 +58,31 @@ def test_records_written_after_a_compaction_are_read_once(spark, scratch_dir):
     assert sorted(values) == sorted(f'{{"n":{i}{j}}}' for i in range(3) for j in range(4))
 
 
+def test_records_written_during_a_compaction_are_kept(spark, scratch_dir, monkeypatch):
+    root, topic = f"{scratch_dir}/lake of a day", "quotes: gold/pre"
+
+    def append(n):
+        lake.write_json_lake(spark.createDataFrame([(topic, f'{{"n":{n}}}')], "topic string, value string"), root)
+
+    def append_meanwhile(frame, *args):
+        if not seen:
+            seen.append(append(1))
+        return group_by(frame, *args)
+
+    seen, group_by = [], type(spark.range(1)).groupBy
+    append(0)
+    with monkeypatch.context() as m:  # the compaction has looked at the lake and is about to count its records
+        m.setattr(type(spark.range(1)), "groupBy", append_meanwhile)
+        lake.compact_lake(spark, root)
+    assert seen
+    for n in (2, 3):
+        assert sorted(map(tuple, lake.read_json_lake(spark, root).collect())) == [(topic, f'{{"n":{i}}}') for i in range(n)]
+        append(n)
+        lake.compact_lake(spark, root)
+    with pytest.raises(ValueError):
+        lake.write_json_lake(lake.read_json_lake(spark, root), root, mode="overwrite")
+
+
 def test_overwrite_keeps_the_table_definition(spark, scratch_dir):
     path = f"{scratch_dir}/table"
     overwrite_table(spark.createDataFrame([(1, "a")], "n long, name string"), path)
