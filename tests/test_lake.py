@@ -85,3 +85,26 @@ def test_rollover_lake_files_hold_one_or_two_records(spark, small_dir, scratch_d
     sizes = {r["count"] for r in per_file.collect()}
     assert sizes <= {1, 2}
     assert lake.read_json_lake(spark, root).count() == recs.count()
+
+
+def test_small_files_are_written_alone_and_read_by_plain_spark(spark, scratch_dir):
+    root, names = f"{scratch_dir}/lake", ["a", "quotes: gold/pre", "é", None]
+    rows = [(names[i % 4], f'{{"i":{i}}}') for i in range(44)]
+    recs = spark.createDataFrame(rows, "topic string, value string").coalesce(1)
+    lake.write_json_lake(recs, root, max_records_per_file=2)
+    folders = [f for f in os.listdir(root) if f.startswith("topic=")]
+    assert [len(os.listdir(f"{root}/{f}")) for f in folders] == [6] * 4  # 11 records each, no checksum files beside them
+    key = lambda r: (r[0] or "", r[1])
+    assert sorted(map(tuple, lake.read_json_lake(spark, root).collect()), key=key) == sorted(rows, key=key)
+    plain = spark.read.schema("value string, topic string").text(root).select("topic", "value")
+    assert sorted(map(tuple, plain.collect()), key=key) == sorted(rows, key=key)
+
+
+def test_compaction_reads_small_files_and_whole_ones(spark, scratch_dir):
+    root = f"{scratch_dir}/lake"
+    recs = spark.createDataFrame([("t", f'{{"i":{i}}}') for i in range(20)], "topic string, value string")
+    lake.write_json_lake(recs, root, max_records_per_file=2)
+    lake.write_json_lake(recs, root)
+    lake.compact_lake(spark, root)
+    assert [(r.n_files, r.n_records) for r in lake.lake_file_counts(spark, root).collect()] == [(1, 40)]
+    assert not [f for f in os.listdir(f"{root}/topic=t") if "few" in f and f.endswith(".crc")]
