@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -58,6 +59,16 @@ def test_lake_sink_files_and_rejects(spark, scratch_dir):
     assert [r.offset for r in spark.read.parquet(f"{scratch_dir}/rej").collect()] == [2]
 
 
+def test_a_replayed_lake_batch_replaces_its_small_files(spark, scratch_dir):
+    rows = [("t1", 0, i, None, f'{{"a":{i}}}', dt.datetime(2024, 3, 1)) for i in range(5)]
+    write = st.lake_batch_writer(f"{scratch_dir}/lake", f"{scratch_dir}/rejects")
+    for _ in range(2):
+        write(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).coalesce(1), 0)
+    assert sorted(r.value for r in st.read_lake_topics(spark, f"{scratch_dir}/lake").collect()) == [r[4] for r in rows]
+    files = [f for f in Path(f"{scratch_dir}/lake/topic=t1/batch_id=0").iterdir() if f.stat().st_size and f.suffix != ".crc"]
+    assert sorted(len(f.read_text().splitlines()) for f in files) == [1, 2, 2] and all(".few-" in f.name for f in files)
+
+
 def test_streamed_gold_equals_batch_gold(spark, small_dir, scratch_dir):
     bronze = read_table(spark, small_dir, "bronze_quotes")
     _split_write(bronze, f"{scratch_dir}/bronze", "load_id", 4)
