@@ -130,6 +130,8 @@ def run_bronze_ingest(
     files = files_not_loaded(spark, files, bronze_path, load_id)
     complete = files.join(lines.select("file_id").distinct(), "file_id", "left_semi")
     claimed = claim_files(complete, bronze_path, load_id)
+    if claimed.isEmpty():  # no line belongs to a file that is still to be loaded
+        lines = lines.limit(0)
     counts = append_files(files, lines, bronze_path, load_id, rejected_path, quarantine_path, date_basis)
     log_loaded_files(claimed, bronze_path, load_id)
     write_counts(spark, counts, f"{reports_dir}/load_counts/load_id={load_id}")

@@ -78,3 +78,12 @@ def test_parsed_lines_are_removed_after_an_append(spark, scratch_dir):
     assert set(os.listdir(work)) == before
     quarantined = read_parquet(spark, f"{scratch_dir}/reports/quarantine/load_id=1").collect()
     assert [(r.line_no, r.reason) for r in quarantined] == [(7, "missing")]
+
+
+def test_a_load_without_new_files_reads_no_lines(spark, scratch_dir, monkeypatch):
+    given, append = [], layers.append_files
+    monkeypatch.setattr(layers, "append_files", lambda files, lines, *a, **k: given.append(lines.count()) or append(files, lines, *a, **k))
+    files, lines = golden(spark)
+    for load in (1, 2):
+        layers.run_bronze_ingest(spark, files, lines, f"{scratch_dir}/bronze", load, f"{scratch_dir}/reports")
+    assert given == [lines.count(), 0]
