@@ -159,7 +159,7 @@ def claim_files(files: DataFrame, bronze_path: str, append_id: int) -> DataFrame
     path = f"{_loaded_log(bronze_path, 'claims')}/append_id={append_id}"
     before = F.array(*map(F.lit, sorted(_append_files(files.sparkSession, bronze_path, append_id)))).cast("array<string>")
     rows = files.select(F.col("file_id").cast("long")).distinct().withColumn("before", before)
-    rows.coalesce(1).write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path)
     return files.sparkSession.read.schema("file_id long").parquet(path)
 
 

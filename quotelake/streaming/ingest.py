@@ -79,7 +79,7 @@ def _load_arrived(spark: SparkSession, arrived: DataFrame, batch_id: int, files:
     registered = _current(spark, files, QUOTE_FILES_SCHEMA).join(seen, "file_id", "left_semi")
     fresh = files_not_loaded(spark, registered.dropDuplicates(["file_id"]), bronze_path, load_id)
     open_lines = _lines_of(spark, fresh, lines, seen)
-    claimed = claim_files(fresh.join(open_lines, "file_id", "left_semi"), bronze_path, load_id)
+    claimed = claim_files(fresh.join(open_lines.select("file_id").distinct(), "file_id", "left_semi"), bronze_path, load_id)
     complete = fresh.join(claimed, "file_id", "left_semi")
     layers.append_files(complete, open_lines, bronze_path, load_id,
                         f"{state_dir}/reports/rejected_files/batch_id={batch_id}",

@@ -87,3 +87,15 @@ def test_a_load_without_new_files_reads_no_lines(spark, scratch_dir, monkeypatch
     for load in (1, 2):
         layers.run_bronze_ingest(spark, files, lines, f"{scratch_dir}/bronze", load, f"{scratch_dir}/reports")
     assert given == [lines.count(), 0]
+
+
+def test_a_stream_claims_files_by_their_distinct_ids(spark, scratch_dir, monkeypatch):
+    plans, claim = [], si.claim_files
+    monkeypatch.setattr(si, "claim_files", lambda files, *a: plans.append(
+        files._jdf.queryExecution().optimizedPlan().toString()) or claim(files, *a))
+    files, lines = golden(spark)
+    files.write.parquet(f"{scratch_dir}/files")
+    lines.write.parquet(f"{scratch_dir}/lines")
+    si.run_streaming_bronze_ingest(spark, f"{scratch_dir}/lines", f"{scratch_dir}/files", f"{scratch_dir}/bronze", f"{scratch_dir}/state")
+    line_ids = plans[0].split("\n+- ", 1)[1]
+    assert line_ids.startswith("Aggregate [file_id")  # not a row for every line
