@@ -71,7 +71,7 @@ def _log_merge(spark: SparkSession, table_path: str, loads: DataFrame) -> None:
     """Record (load_id, version, days) as what the table holds from now on."""
     last = _merged(spark, table_path).agg(F.max("merge")).first()[0]
     merge = F.lit(0 if last is None else last + 1).cast("long").alias("merge")
-    loads.select("load_id", "version", "days", merge).coalesce(1).write.mode("append").parquet(_merged_log(table_path))
+    loads.select("load_id", "version", "days", merge).write.mode("append").parquet(_merged_log(table_path))
 
 
 def mark_merged(spark: SparkSession, table_path: str, bronze: DataFrame) -> None:
