@@ -9,9 +9,11 @@ exported.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators.export import gold_snapshot_export, stamped_between, topic_publish
 from quotelake.plans import marks
+from quotelake.schemas import BRONZE_TOPIC_BY_CLASS, GOLD_TOPIC_BY_CLASS
 from quotelake.sources.lake import read_json_lake, write_json_lake
 
 
@@ -28,10 +30,14 @@ def lake_export(spark: SparkSession, bronze: DataFrame, gold: DataFrame, lake_ro
     poll, mark = marks.saved_mark(spark, state_dir)
     records = topic_publish(stamped_between(bronze, mark, None), extra=["updated_at"])
     target = f"{state_dir}/outbox/poll={poll}"
-    records.write.mode("overwrite").parquet(target)
-    sent = spark.read.parquet(target)
     snapshot = gold_snapshot_export(gold, [snapshot_id])
-    write_json_lake(sent.select("topic", "value").unionByName(snapshot.select("topic", "value")),
-                    f"{lake_root}/poll={poll}", max_records_per_file, mode="overwrite")
-    marks.save_mark(sent, state_dir, poll, mark)
+    outbox = {topic: f"{target}/topic={topic}" for topic in BRONZE_TOPIC_BY_CLASS.values()}
+    for topic, path in outbox.items():
+        records.where(F.col("topic") == topic).drop("topic").write.mode("overwrite").parquet(path)
+    exported = {topic: spark.read.parquet(path) for topic, path in outbox.items()}
+    exported |= {topic: snapshot.where(F.col("topic") == topic) for topic in GOLD_TOPIC_BY_CLASS.values()}
+    for topic, rows in exported.items():
+        write_json_lake(rows.select(F.lit(topic).alias("topic"), "value"), f"{lake_root}/poll={poll}",
+                        max_records_per_file, mode="overwrite", topic=topic)
+    marks.save_mark(spark.read.parquet(*outbox.values()), state_dir, poll, mark)
     return read_json_lake(spark, lake_root)

@@ -108,3 +108,26 @@ def test_compaction_reads_small_files_and_whole_ones(spark, scratch_dir):
     lake.compact_lake(spark, root)
     assert [(r.n_files, r.n_records) for r in lake.lake_file_counts(spark, root).collect()] == [(1, 40)]
     assert not [f for f in os.listdir(f"{root}/topic=t") if "few" in f and f.endswith(".crc")]
+
+
+def test_export_writes_each_topic_by_itself(spark, scratch_dir, monkeypatch):
+    import datetime as dt
+
+    from quotelake.plans import export
+    from quotelake.schemas import BRONZE_TOPIC_BY_CLASS, GOLD_TOPIC_BY_CLASS
+
+    written, write = {}, export.write_json_lake
+
+    def watched(records, *args, topic=None, **kwargs):
+        written[topic] = sorted(r.topic for r in records.collect())
+        write(records, *args, topic=topic, **kwargs)
+
+    monkeypatch.setattr(export, "write_json_lake", watched)
+    at = dt.datetime(2024, 3, 1, 9)
+    bronze = spark.createDataFrame([(1.0, c, at) for c in ("IPCA", " ipca ", "PRE-FIXADOS", "other")],
+                                   "buy_rate double, bond_class string, updated_at timestamp")
+    lake_rows = export.lake_export(spark, bronze, _gold_rows(spark, 1), f"{scratch_dir}/lake", f"{scratch_dir}/state", 1)
+    ipca, pre = BRONZE_TOPIC_BY_CLASS["IPCA"], BRONZE_TOPIC_BY_CLASS["PRE-FIXADOS"]
+    gold = GOLD_TOPIC_BY_CLASS["IPCA"]
+    assert written == {ipca: [ipca] * 2, pre: [pre], gold: [gold] * 3, GOLD_TOPIC_BY_CLASS["PRE-FIXADOS"]: []}
+    assert sorted(r.topic for r in lake_rows.collect()) == sorted([ipca] * 2 + [pre] + [gold] * 3)
