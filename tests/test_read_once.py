@@ -99,3 +99,14 @@ def test_a_stream_claims_files_by_their_distinct_ids(spark, scratch_dir, monkeyp
     si.run_streaming_bronze_ingest(spark, f"{scratch_dir}/lines", f"{scratch_dir}/files", f"{scratch_dir}/bronze", f"{scratch_dir}/state")
     line_ids = plans[0].split("\n+- ", 1)[1]
     assert line_ids.startswith("Aggregate [file_id")  # not a row for every line
+
+
+def test_exported_values_are_parsed_once(spark):
+    from quotelake.operators.topics import exported_bronze_rows
+
+    values = ['{"buy_rate":1.5,"bond_class":"IPCA","updated_at":1000}', '{"buy_rate":"1.5"}', "[1]", "{} {}", "null", None, "{}"]
+    records = spark.createDataFrame([("quotes.bronze.pre", 0, i, v) for i, v in enumerate(values)],
+                                    "topic string, partition int, offset long, value string")
+    rows = exported_bronze_rows(records)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert sorted((r.buy_rate or 0, r.bond_class or "") for r in rows.collect()) == [(0, ""), (0, ""), (1.5, "IPCA")]
