@@ -131,3 +131,19 @@ def test_export_writes_each_topic_by_itself(spark, scratch_dir, monkeypatch):
     gold = GOLD_TOPIC_BY_CLASS["IPCA"]
     assert written == {ipca: [ipca] * 2, pre: [pre], gold: [gold] * 3, GOLD_TOPIC_BY_CLASS["PRE-FIXADOS"]: []}
     assert sorted(r.topic for r in lake_rows.collect()) == sorted([ipca] * 2 + [pre] + [gold] * 3)
+
+
+def test_compaction_reads_each_small_file_once(spark, scratch_dir, monkeypatch):
+    root, read, n_read = f"{scratch_dir}/lake", lake.small_files.read_small_files, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    recs = spark.createDataFrame([("t", f'{{"i":{i}}}') for i in range(40)], "topic string, value string")
+    lake.write_json_lake(recs, root, max_records_per_file=2)
+    monkeypatch.setattr(lake.small_files, "read_small_files",
+                        lambda files: read(files).mapInArrow(counted, "topic string, value string, file string"))
+    lake.compact_lake(spark, root)
+    assert n_read.value == 40
