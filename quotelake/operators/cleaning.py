@@ -36,10 +36,11 @@ def dedup_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """One row per distinct combination of ``subset`` (all columns by default).
 
     Grouping treats null as equal to null and NaN as equal to NaN; text is
-    compared exactly.  The aggregate is partial, so exact copies collapse
-    on the map side before the shuffle.
+    compared exactly.  A task keeps its distinct rows in memory, and a scanned
+    part of a well compressed table can hold tens of millions of them.  So the
+    rows are dealt out first, into parts of the size that Spark aims at.
     """
-    return df.dropDuplicates(subset) if subset else df.distinct()
+    return df.hint("rebalance", *(subset or df.columns)).dropDuplicates(subset)
 
 
 def derive_base_date(df: DataFrame, ts_col: str = "updated_at") -> DataFrame:

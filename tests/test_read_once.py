@@ -110,3 +110,13 @@ def test_exported_values_are_parsed_once(spark):
     rows = exported_bronze_rows(records)
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
     assert sorted((r.buy_rate or 0, r.bond_class or "") for r in rows.collect()) == [(0, ""), (0, ""), (1.5, "IPCA")]
+
+
+def test_rows_are_dealt_out_before_copies_are_sought(spark):
+    from quotelake.operators.cleaning import dedup_rows
+
+    rows = spark.createDataFrame([(i % 3, float("nan")) for i in range(9)] + [(None, None)] * 2, "a int, b double")
+    distinct = dedup_rows(rows)
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE" in plan[plan.rindex("Aggregate("):]
+    assert distinct.count() == 4
